@@ -24,3 +24,127 @@ def top_reactions(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:
     """The ``limit`` most used emoji, one reaction row per listed reactor (T2)."""
     counts = reaction_counts(reaction_events(load_kept(spark, root)))
     return top_k(counts, limit, [F.desc("count"), F.asc("name")]).select("rank", "name", "count")
+
+
+def _dated_reaction_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Reaction rows with the message's month; null times and names left out."""
+    kept = load_kept(spark, root, time=True)
+    return (
+        reaction_events(kept, keep=("time",))
+        .where(F.col("time").isNotNull() & F.col("name").isNotNull())
+        .withColumn("month", F.date_format("time", "yyyy-MM"))
+    )
+
+
+def emoji_use_over_time(spark: SparkSession, root: str) -> DataFrame:
+    """Reaction rows per (month, emoji)."""
+    return _dated_reaction_rows(spark, root).groupBy("month", "name").agg(F.count(F.lit(1)).alias("count"))
+
+
+EMOJI_USE_OVER_TIME_SQL = "WITH" + KEPT_CTE + "," + REACTION_EVENTS_CTE + """
+SELECT strftime(time, '%Y-%m') AS month, name, count(*) AS count
+FROM events WHERE time IS NOT NULL AND name IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def monthly_top_emoji(spark: SparkSession, root: str, limit: int = 3) -> DataFrame:
+    """The ``limit`` most used emoji of each month, ranked (ties by name)."""
+    from murmur.operators.ranking import top_k_per_group
+
+    counts = emoji_use_over_time(spark, root)
+    ranked = top_k_per_group(counts, limit, ["month"], [F.desc("count"), F.asc("name")])
+    return ranked.select("month", F.col("rank").cast("int"), "name", "count")
+
+
+MONTHLY_TOP_EMOJI_SQL = "WITH" + KEPT_CTE + "," + REACTION_EVENTS_CTE + """,
+c AS (SELECT strftime(time, '%Y-%m') AS month, name, count(*) AS count
+      FROM events WHERE time IS NOT NULL AND name IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY count DESC, name) AS INTEGER) AS rank,
+             name, count FROM c)
+SELECT month, rank, name, count FROM r WHERE rank <= 3
+"""
+
+
+def approx_top_emoji(spark: SparkSession, root: str, counters: int = 100, report_share: float = 0.04) -> DataFrame:
+    """Heavy-hitter emoji per month from bounded Misra-Gries summaries.
+
+    Each partition keeps at most ``counters`` counters per month, so memory
+    is bounded whatever the number of distinct emoji; summaries are then
+    merged per month.  A counter undercounts by at most N / (counters + 1)
+    and never overcounts, so with 100 counters the error is under 1% of the
+    month's reaction rows.  An emoji is reported when its estimate reaches
+    ``report_share`` of the month's rows: every emoji with at least 5% is
+    reported and none with under 4%.
+    """
+    from murmur.operators.sketches import heavy_hitters
+
+    rows = _dated_reaction_rows(spark, root).select("month", "name")
+    return heavy_hitters(rows, "month", "name", counters, report_share)
+
+
+def emoji_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """Unordered pairs of emoji on the same message, with the number of messages.
+
+    Messages are first grouped by their sorted set of emoji; pairs are formed
+    once per distinct set and weighted by the messages holding it.
+    """
+    kept = load_kept(spark, root)
+    names = F.array_sort(
+        F.array_distinct(
+            F.transform(
+                F.filter(
+                    F.coalesce(F.col("reactions"), F.array()),
+                    lambda r: r.isNotNull() & r["name"].isNotNull() & (F.coalesce(F.size(r["users"]), F.lit(0)) > 0),
+                ),
+                lambda r: r["name"],
+            )
+        )
+    )
+    sets = kept.select(names.alias("names")).where(F.size("names") >= 2).groupBy("names").agg(F.count(F.lit(1)).alias("w"))
+    return (
+        sets.select("w", "names", F.posexplode("names").alias("i", "first"))
+        .select("w", "first", F.explode(F.slice("names", F.col("i") + 2, F.lit(1 << 30))).alias("second"))
+        .groupBy("first", "second")
+        .agg(F.sum("w").cast("bigint").alias("messages"))
+    )
+
+
+EMOJI_COOCCURRENCE_SQL = "WITH" + KEPT_CTE + """,
+k AS (SELECT row_number() OVER () AS rid, reactions FROM kept),
+e AS (SELECT DISTINCT rid, r.name AS name FROM (SELECT rid, unnest(reactions) AS r FROM k)
+      WHERE r IS NOT NULL AND r.name IS NOT NULL AND COALESCE(len(r.users), 0) > 0)
+SELECT a.name AS first, b.name AS second, count(*) AS messages
+FROM e a JOIN e b ON a.rid = b.rid AND a.name < b.name GROUP BY 1, 2
+"""
+
+
+def reaction_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """One row per (message, emoji) with the declared count and listed reactors (X1)."""
+    from murmur.operators.reactions import reaction_summaries as summaries
+
+    return summaries(load_kept(spark, root)).select(
+        "client_msg_id", "user", "channel_name", "name", "count", "users", "listed"
+    )
+
+
+REACTION_SUMMARIES_SQL = "WITH" + KEPT_CTE + """
+SELECT client_msg_id, "user", channel_name, r.name AS name, r.count AS count, r.users AS users,
+       CAST(COALESCE(len(r.users), 0) AS INTEGER) AS listed
+FROM (SELECT client_msg_id, "user", channel_name, unnest(reactions) AS r FROM kept) WHERE r IS NOT NULL
+"""
+
+
+def reaction_count_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Reaction elements whose declared count is null or differs from the listed users."""
+    rows = reaction_summaries(spark, root)
+    return rows.where(F.col("count").isNull() | (F.col("count") != F.col("listed"))).select(
+        "client_msg_id", "channel_name", "name", "count", "listed"
+    )
+
+
+REACTION_COUNT_MISMATCH_SQL = "WITH" + KEPT_CTE + """,
+s AS (SELECT client_msg_id, channel_name, r.name AS name, r.count AS count,
+             CAST(COALESCE(len(r.users), 0) AS INTEGER) AS listed
+      FROM (SELECT client_msg_id, channel_name, unnest(reactions) AS r FROM kept) WHERE r IS NOT NULL)
+SELECT * FROM s WHERE count IS NULL OR count <> listed
+"""
