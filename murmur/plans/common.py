@@ -44,3 +44,14 @@ events AS (
   SELECT client_msg_id, channel_name, msg_owner, time, r.name AS name, unnest(r.users) AS msg_reactor
   FROM elems WHERE r IS NOT NULL
 )"""
+
+# Message text cleaning in DuckDB's dialect, mirroring murmur.functions.text.clean_text.
+CLEAN_TEXT_SQL = r"""trim(
+  regexp_replace(regexp_replace(regexp_replace(
+    translate(translate(replace(translate(text, chr(160) || chr(8226), ' -'), chr(10) || chr(10), chr(10)),
+                        '''' || '`', ''), chr(10), ' '),
+    '(?s)<@.+?>', '', 'g'), '(?s)<http.+?\|.+?>', '', 'g'), '(?s)<http.+?>', '', 'g'),
+  chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || ' ' ||
+  chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) ||
+  chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) ||
+  chr(8239) || chr(8287) || chr(12288))"""

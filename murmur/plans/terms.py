@@ -18,7 +18,7 @@ from murmur.operators.terms import (
     term_counts,
     with_row_id,
 )
-from murmur.plans.common import KEPT_CTE, load_kept
+from murmur.plans.common import CLEAN_TEXT_SQL, KEPT_CTE, load_kept
 from murmur.sources import tables
 
 TOP_TERMS = 200
@@ -109,21 +109,10 @@ def term_trends_monthly(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL for the term reports.  The cleaning steps mirror
-# murmur.functions.text.clean_text in DuckDB's dialect.
-_CLEAN = r"""trim(
-  regexp_replace(regexp_replace(regexp_replace(
-    translate(translate(replace(translate(text, chr(160) || chr(8226), ' -'), chr(10) || chr(10), chr(10)),
-                        '''' || '`', ''), chr(10), ' '),
-    '(?s)<@.+?>', '', 'g'), '(?s)<http.+?\|.+?>', '', 'g'), '(?s)<http.+?>', '', 'g'),
-  chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || ' ' ||
-  chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) ||
-  chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) ||
-  chr(8239) || chr(8287) || chr(12288))"""
-
+# Reference SQL for the term reports.
 _TOKENS_CTE = "WITH" + KEPT_CTE + f""",
 roots AS (SELECT row_number() OVER () AS rid, client_msg_id, time, text,
-                 regexp_extract_all(lower({_CLEAN}), '[\\p{{L}}\\p{{N}}_]+') AS toks
+                 regexp_extract_all(lower({CLEAN_TEXT_SQL}), '[\\p{{L}}\\p{{N}}_]+') AS toks
           FROM kept WHERE parent_user_id IS NULL),
 toks AS (SELECT rid, unnest(toks) AS token, generate_subscripts(toks, 1) AS pos FROM roots),
 lem AS (SELECT t.rid, t.pos, COALESCE(f.lemma, t.token) AS lemma
