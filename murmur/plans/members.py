@@ -184,3 +184,27 @@ FROM refs
 WHERE member_id NOT IN (SELECT id FROM chat_members WHERE id IS NOT NULL)
 GROUP BY member_id
 """
+
+
+NAMESAKE_MEMBERS_SQL = """
+WITH h AS (
+  SELECT DISTINCT trim(name, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) ||
+                  chr(31) || ' ' || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) ||
+                  chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) ||
+                  chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)) AS handle, id
+  FROM chat_members WHERE id IS NOT NULL AND id <> 'id'
+)
+SELECT handle, count(*) AS ids, list(id ORDER BY id) AS member_ids
+FROM h WHERE handle IS NOT NULL AND handle <> '' GROUP BY handle HAVING count(*) >= 2
+"""
+
+MEMBER_PROFILES_SQL = """
+SELECT id,
+       struct_pack(id := id, name := name, real_name := real_name) AS identifiers,
+       struct_pack(id := id, tz := tz, tz_label := tz_label, tz_offset := tz_offset) AS location,
+       struct_pack(id := id, deleted := deleted, is_admin := is_admin, is_owner := is_owner,
+                   is_primary_owner := is_primary_owner, is_restricted := is_restricted,
+                   is_ultra_restricted := is_ultra_restricted, is_bot := is_bot,
+                   is_email_confirmed := is_email_confirmed) AS status
+FROM chat_members WHERE id IS NOT NULL
+"""
