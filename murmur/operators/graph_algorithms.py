@@ -1,10 +1,15 @@
 """Iterative graph algorithms as DataFrame loops: components, label propagation, PageRank.
 
-Each round is a join of the edge list with the current per-node values and
-a grouped aggregate; the loop stops when a round changes nothing (or by a
-tolerance).  Every few rounds the current values are checkpointed to the
-session's shared checkpoint folder, so the plan never grows with the number
-of rounds and a lost executor recomputes at most those few rounds.
+Each round joins the edge list with the current per-node values and
+aggregates per node.  A round refers to the previous values more than once,
+so an uncut plan would grow geometrically with the rounds; every round's
+values are therefore checkpointed to the session's shared checkpoint folder
+(computed once into memory, then written from there).  The plan stays one
+round deep, and a lost executor never recomputes earlier rounds.
+
+The per-node table is joined to the edges by broadcast when the node count,
+measured before the loop, is at most ``BROADCAST_NODES``; a larger graph
+uses shuffle joins.
 """
 
 from __future__ import annotations
@@ -14,14 +19,21 @@ from pyspark.sql import functions as F
 
 from murmur.session import shared_dir
 
-CHECKPOINT_EVERY = 4
+# Per-node tables up to this many rows (a few tens of MB) are broadcast.
+BROADCAST_NODES = 2_000_000
 
 
 def _cut(df: DataFrame, round_no: int) -> DataFrame:
-    if round_no % CHECKPOINT_EVERY == 0:
-        shared_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df
+    """Materialise one round's values as a checkpoint and return it."""
+    shared_dir(df.sparkSession)
+    cached = df.persist()
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
+
+
+def _small(df: DataFrame, nodes: int) -> DataFrame:
+    return F.broadcast(df) if nodes <= BROADCAST_NODES else df
 
 
 def connected_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
@@ -32,27 +44,26 @@ def connected_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
     label's label (pointer jumping), which roughly halves the remaining
     distance per round.
     """
-    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.persist()
-    labels = both.select(F.col("a").alias("id")).distinct().withColumn("label", F.col("id"))
+    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().persist()
+    labels = both.select(F.col("a").alias("id")).distinct().withColumn("label", F.col("id")).persist()
+    nodes = labels.count()
     for round_no in range(1, max_rounds + 1):
         via_neighbours = (
-            both.join(labels.withColumnRenamed("id", "b"), "b")
+            both.join(_small(labels.withColumnRenamed("id", "b"), nodes), "b")
             .groupBy(F.col("a").alias("id"))
             .agg(F.min("label").alias("nlabel"))
         )
-        stepped = labels.join(via_neighbours, "id", "left").select(
-            "id", F.least("label", F.coalesce("nlabel", "label")).alias("label")
+        stepped = labels.join(via_neighbours, "id").select(
+            "id", F.col("label").alias("old"), F.least("label", "nlabel").alias("label")
+        )
+        hops = stepped.select(F.col("id").alias("label"), F.col("label").alias("hop"))
+        jumped = stepped.join(_small(hops, nodes), "label").select(
+            "id", "old", F.least("label", "hop").alias("label")
         )
-        jumped = stepped.join(
-            stepped.select(F.col("id").alias("label"), F.col("label").alias("hop")), "label", "left"
-        ).select("id", F.least("label", F.coalesce("hop", "label")).alias("label"))
-        jumped = _cut(jumped, round_no).persist()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old"))
-        done = changed.isEmpty()
-        labels.unpersist()
-        labels = jumped
-        if done:
+        jumped = _cut(jumped, round_no)
+        changed = jumped.agg(F.count_if(F.col("label") != F.col("old"))).first()[0]
+        labels = jumped.select("id", "label")
+        if changed == 0:
             break
     both.unpersist()
     return labels.select("id", F.col("label").alias("component"))
@@ -70,25 +81,30 @@ def label_propagation(weighted: DataFrame, max_rounds: int = 20) -> DataFrame:
         weighted.select(F.col("b").alias("a"), F.col("a").alias("b"), "weight")
     )
     both = both.groupBy("a", "b").agg(F.sum("weight").alias("weight")).persist()
-    labels = both.select(F.col("a").alias("id")).distinct().withColumn("label", F.col("id"))
+    labels = both.select(F.col("a").alias("id")).distinct().withColumn("label", F.col("id")).persist()
+    nodes = labels.count()
     for round_no in range(1, max_rounds + 1):
         scores = (
-            both.join(labels.withColumnRenamed("id", "b"), "b")
+            both.join(_small(labels.withColumnRenamed("id", "b"), nodes), "b")
             .groupBy(F.col("a").alias("id"), "label")
             .agg(F.sum("weight").alias("score"))
         )
-        best = scores.groupBy("id").agg(F.max("score").alias("top"))
-        ranked = scores.join(best, "id").where(F.col("score") == F.col("top"))
-        keep = ranked.join(labels.withColumnRenamed("label", "own"), "id").groupBy("id").agg(
-            F.max(F.when(F.col("label") == F.col("own"), F.col("label"))).alias("own_best"),
+        own = labels.withColumnRenamed("label", "old")
+        best = scores.join(_small(own, nodes), "id").groupBy("id", "old").agg(
+            F.max(F.struct("score", F.col("label") == F.col("old"), -F.hash("label"), "label")).alias("top"),
+            F.max("score").alias("top_score"),
+        )
+        # Among the best-scoring labels: keep the current one if present, else the least label.
+        kept = scores.join(best.select("id", "top_score", "old"), "id").where(F.col("score") == F.col("top_score"))
+        choice = kept.groupBy("id", "old").agg(
+            F.max(F.when(F.col("label") == F.col("old"), F.col("label"))).alias("own_best"),
             F.min("label").alias("least_best"),
         )
-        new = keep.select("id", F.coalesce("own_best", "least_best").alias("label"))
-        new = _cut(new, round_no).persist()
-        done = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).isEmpty()
-        labels.unpersist()
-        labels = new
-        if done:
+        new = choice.select("id", "old", F.coalesce("own_best", "least_best").alias("label"))
+        new = _cut(new, round_no)
+        changed = new.agg(F.count_if(F.col("label") != F.col("old"))).first()[0]
+        labels = new.select("id", "label")
+        if changed == 0:
             break
     both.unpersist()
     return labels.select("id", F.col("label").alias("community"))
@@ -100,20 +116,23 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
     ``edges`` holds directed ``(source, target, weight)``.  rank(v) =
     (1 - d)/n + d * (sum over u->v of rank(u) * w(u,v) / out_weight(u)
     + sum of dangling ranks / n), from 1/n until no rank moves by more than
-    ``tol``.
+    ``tol``.  The dangling mass of a round is carried as a one-row column
+    computed in the same aggregate that tests convergence.
     """
     out_w = edges.groupBy("source").agg(F.sum("weight").alias("out_w"))
     norm = edges.join(out_w, "source").select("source", "target", (F.col("weight") / F.col("out_w")).alias("p")).persist()
-    nodes = edges.select(F.col("source").alias("id")).union(edges.select(F.col("target").alias("id"))).distinct()
-    nodes = nodes.join(out_w.select(F.col("source").alias("id"), F.lit(False).alias("dangling")), "id", "left").select(
-        "id", F.col("dangling").isNull().alias("dangling")
-    ).persist()
-    n = nodes.count()
-    ranks = nodes.select("id", "dangling", F.lit(1.0 / n).alias("rank")).persist()
+    ends = edges.select(F.col("source").alias("id")).union(edges.select(F.col("target").alias("id"))).distinct()
+    nodes_df = ends.join(out_w.select(F.col("source").alias("id"), F.lit(False).alias("has_out")), "id", "left").select(
+        "id", F.col("has_out").isNull().alias("dangling")
+    )
+    ranks = nodes_df.persist()
+    n = ranks.count()
+    ranks = ranks.withColumn("rank", F.lit(1.0 / n))
+    dangling_mass = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
+    base = (1 - damping) / n
     for round_no in range(1, max_rounds + 1):
-        dangling_mass = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0)))
         contrib = (
-            norm.join(ranks.select(F.col("id").alias("source"), "rank"), "source")
+            norm.join(_small(ranks.select(F.col("id").alias("source"), "rank"), n), "source")
             .groupBy(F.col("target").alias("id"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
         )
@@ -121,16 +140,16 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
             "id",
             "dangling",
             "old",
-            (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + dangling_mass.scalar() / n)).alias(
-                "rank"
-            ),
+            (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling_mass / n))).alias("rank"),
         )
-        new = _cut(new, round_no).persist()
-        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        ranks.unpersist()
+        new = _cut(new, round_no)
+        stats = new.agg(
+            F.max(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
+        ).first()
         ranks = new.select("id", "dangling", "rank")
-        if delta is not None and delta <= tol:
+        dangling_mass = stats["dangling"]
+        if stats["delta"] is not None and stats["delta"] <= tol:
             break
     norm.unpersist()
-    nodes.unpersist()
     return ranks.select("id", "rank")

@@ -43,8 +43,20 @@ def drop_system_messages(df: DataFrame, excluded: Sequence[str] = EXCLUDED_SUBTY
     return df.where(F.col("subtype").isNull() | ~F.col("subtype").isin(*excluded))
 
 
-def kept_messages(df: DataFrame, excluded: Sequence[str] = EXCLUDED_SUBTYPES) -> DataFrame:
-    """Rows that count as messages: not empty records and not system subtypes."""
+def kept_messages(
+    df: DataFrame, excluded: Sequence[str] = EXCLUDED_SUBTYPES, require: Sequence[str] | None = None
+) -> DataFrame:
+    """Rows that count as messages: not empty records and not system subtypes.
+
+    ``require`` is for callers that only use rows in which at least one of
+    those message fields is set (a reply edge needs ``parent_user_id``, a
+    reaction row needs ``reactions``).  Such a row is never an empty record,
+    so the emptiness test becomes a test of those fields alone and the scan
+    reads only the columns the caller uses, not the whole row with its text.
+    """
+    if require:
+        present = reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in require])
+        return drop_system_messages(df.where(present), excluded)
     return drop_system_messages(drop_empty_records(df), excluded)
 
 

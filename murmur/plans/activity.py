@@ -26,7 +26,7 @@ EPOCH_TO_MONDAY = 3 * 86400
 
 def activity_over_time(spark: SparkSession, root: str) -> DataFrame:
     """Daily root and reply counts on one date axis (A1, U2)."""
-    kept = load_kept(spark, root, time=True)
+    kept = load_kept(spark, root, time=True, require=("ts",))
     return activity_series(
         {
             "messages_daily": daily_message_counts(kept.where(is_root())),
@@ -45,7 +45,7 @@ GROUP BY 1, 2
 
 def monthly_avg_daily_messages(spark: SparkSession, root: str) -> DataFrame:
     """Mean daily root count per month, over days with a root (A2)."""
-    kept = load_kept(spark, root, time=True)
+    kept = load_kept(spark, root, time=True, require=("ts",))
     return monthly_avg_daily(daily_message_counts(kept.where(is_root())))
 
 
@@ -128,7 +128,7 @@ def local_hour_activity(spark: SparkSession, root: str) -> DataFrame:
     collapses a busy author's rows before the join to member offsets; the
     shift by the author's offset is then applied to those counts.
     """
-    kept = load_kept(spark, root, time=True).where(F.col("user").isNotNull() & F.col("time").isNotNull())
+    kept = load_kept(spark, root, time=True, require=("user",)).where(F.col("user").isNotNull() & F.col("time").isNotNull())
     second_of_week = F.pmod(F.unix_seconds("time") + F.lit(EPOCH_TO_MONDAY), F.lit(SECONDS_PER_WEEK))
     per_second = kept.groupBy(F.col("user").alias("id"), second_of_week.alias("sow")).agg(F.count(F.lit(1)).alias("n"))
     offsets = member_offsets(load_members(spark, root)).where(F.col("tz_offset").isNotNull())
@@ -173,7 +173,7 @@ def monthly_active_members(spark: SparkSession, root: str) -> DataFrame:
     Ids are first reduced to one row per (month, id), so a busy member is
     combined map-side before the final count.
     """
-    kept = load_kept(spark, root, time=True)
+    kept = load_kept(spark, root, time=True, require=("user", "reactions"))
     acts = _activity_ids(kept).where(F.col("time").isNotNull())
     per_id = acts.groupBy(utc_month("time").alias("month"), "id").agg(F.max("w").alias("w"), F.max("r").alias("r"))
     return per_id.groupBy("month").agg(
@@ -198,7 +198,7 @@ FROM acts GROUP BY month
 
 def approx_monthly_active_members(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct active ids per (channel, month), by HyperLogLog++ sketches."""
-    kept = load_kept(spark, root, time=True)
+    kept = load_kept(spark, root, time=True, require=("user", "reactions"))
     acts = _activity_ids(kept).where(F.col("time").isNotNull())
     return acts.groupBy("channel_name", utc_month("time").alias("month")).agg(
         F.approx_count_distinct("id", rsd).alias("active")
@@ -207,7 +207,7 @@ def approx_monthly_active_members(spark: SparkSession, root: str, rsd: float = 0
 
 def member_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per member: roots, replies, reactions given and received, first and last active day."""
-    kept = load_kept(spark, root, time=True)
+    kept = load_kept(spark, root, time=True, require=("user", "reactions"))
     zero = F.lit(0).cast("bigint")
     written = kept.where(F.col("user").isNotNull()).groupBy(F.col("user").alias("member_id")).agg(
         F.count_if(is_root()).alias("roots"),
@@ -276,7 +276,7 @@ FROM t LEFT JOIN lab ON lab.id = t.member_id
 
 def cross_channel_members(spark: SparkSession, root: str, limit: int = 25) -> DataFrame:
     """Members active in the most channels, ties by messages then id."""
-    kept = load_kept(spark, root).where(F.col("user").isNotNull())
+    kept = load_kept(spark, root, require=("user",)).where(F.col("user").isNotNull())
     per_channel = kept.groupBy("user", "channel_name").agg(F.count(F.lit(1)).alias("n"))
     per_member = per_channel.groupBy(F.col("user").alias("member_id")).agg(
         F.count(F.lit(1)).alias("channels"), F.sum("n").cast("bigint").alias("messages")
@@ -302,7 +302,7 @@ def channel_member_overlap(spark: SparkSession, root: str) -> DataFrame:
     once per writer, so the pair step is bounded by the number of distinct
     channel sets.
     """
-    kept = load_kept(spark, root).where(F.col("user").isNotNull())
+    kept = load_kept(spark, root, require=("user",)).where(F.col("user").isNotNull())
     writers = kept.select("user", "channel_name").distinct()
     sizes = writers.groupBy("channel_name").agg(F.count(F.lit(1)).alias("size"))
     signatures = writers.groupBy("user").agg(F.array_sort(F.collect_list("channel_name")).alias("chans"))
@@ -339,7 +339,7 @@ FROM p JOIN s sa ON sa.channel_name = p.channel_a JOIN s sb ON sb.channel_name =
 
 def member_retention_cohorts(spark: SparkSession, root: str, last_month: str = EXPORT_LAST_MONTH) -> DataFrame:
     """Writers by month of first message, and how many write again each later month."""
-    kept = load_kept(spark, root, time=True).where(F.col("user").isNotNull() & F.col("time").isNotNull())
+    kept = load_kept(spark, root, time=True, require=("user",)).where(F.col("user").isNotNull() & F.col("time").isNotNull())
     months = kept.select("user", F.trunc(F.to_date("time"), "month").alias("m")).distinct()
     firsts = months.groupBy("user").agg(F.min("m").alias("cohort_m"))
     cohort_sizes = firsts.groupBy("cohort_m").agg(F.count(F.lit(1)).alias("size"))

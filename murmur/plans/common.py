@@ -9,10 +9,16 @@ from murmur.session import use_utc
 from murmur.sources import tables
 
 
-def load_kept(spark: SparkSession, root: str, time: bool = False) -> DataFrame:
-    """Kept message rows of a workspace, optionally with a ``time`` column."""
+def load_kept(
+    spark: SparkSession, root: str, time: bool = False, require: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Kept message rows of a workspace, optionally with a ``time`` column.
+
+    ``require`` names message fields of which the caller needs at least one
+    set in every row it uses (see ``kept_messages``).
+    """
     use_utc(spark)
-    df = kept_messages(tables.chat_messages(spark, root))
+    df = kept_messages(tables.chat_messages(spark, root), require=require)
     return with_time(df) if time else df
 
 

@@ -22,13 +22,13 @@ LIMIT 10
 
 def top_reactions(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:
     """The ``limit`` most used emoji, one reaction row per listed reactor (T2)."""
-    counts = reaction_counts(reaction_events(load_kept(spark, root)))
+    counts = reaction_counts(reaction_events(load_kept(spark, root, require=("reactions",))))
     return top_k(counts, limit, [F.desc("count"), F.asc("name")]).select("rank", "name", "count")
 
 
 def _dated_reaction_rows(spark: SparkSession, root: str) -> DataFrame:
     """Reaction rows with the message's month; null times and names left out."""
-    kept = load_kept(spark, root, time=True)
+    kept = load_kept(spark, root, time=True, require=("reactions",))
     return (
         reaction_events(kept, keep=("time",))
         .where(F.col("time").isNotNull() & F.col("name").isNotNull())
@@ -88,7 +88,7 @@ def emoji_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     Messages are first grouped by their sorted set of emoji; pairs are formed
     once per distinct set and weighted by the messages holding it.
     """
-    kept = load_kept(spark, root)
+    kept = load_kept(spark, root, require=("reactions",))
     names = F.array_sort(
         F.array_distinct(
             F.transform(
@@ -122,7 +122,7 @@ def reaction_summaries(spark: SparkSession, root: str) -> DataFrame:
     """One row per (message, emoji) with the declared count and listed reactors (X1)."""
     from murmur.operators.reactions import reaction_summaries as summaries
 
-    return summaries(load_kept(spark, root)).select(
+    return summaries(load_kept(spark, root, require=("reactions",))).select(
         "client_msg_id", "user", "channel_name", "name", "count", "users", "listed"
     )
 

@@ -22,7 +22,8 @@ MENTION_ID_PATTERN = r"<@([A-Z0-9]+)>"
 
 def network(spark: SparkSession, root: str, kind: str, min_weight: int = MIN_WEIGHT) -> dict[str, DataFrame]:
     """All tables of one interaction graph: nodes, labelled edges, distribution, graph."""
-    return interaction_network(load_kept(spark, root), load_members(spark, root), kind, min_weight)
+    needs = ("parent_user_id",) if kind == REPLY else ("reactions",)
+    return interaction_network(load_kept(spark, root, require=needs), load_members(spark, root), kind, min_weight)
 
 
 def reply_network(spark: SparkSession, root: str) -> DataFrame:
@@ -89,7 +90,7 @@ def _both_kinds(kept: DataFrame) -> DataFrame:
 
 def member_degree(spark: SparkSession, root: str) -> DataFrame:
     """Each member's in and out degree and weight in the reply and reaction graphs."""
-    edges = _both_kinds(load_kept(spark, root))
+    edges = _both_kinds(load_kept(spark, root, require=("parent_user_id", "reactions")))
     out = edges.groupBy("kind", F.col("source").alias("member_id")).agg(
         F.count(F.lit(1)).alias("out_degree"), F.sum("weight").alias("out_weight")
     )
@@ -128,7 +129,7 @@ def reciprocal_ties(spark: SparkSession, root: str, strong: int = MIN_WEIGHT) ->
     Directed weights are folded onto their unordered pair in one grouped
     aggregate, so no self-join of the edge list is needed.
     """
-    edges = directed_edges(load_kept(spark, root), REPLY)
+    edges = directed_edges(load_kept(spark, root, require=("parent_user_id",)), REPLY)
     lo, hi = F.least("source", "target"), F.greatest("source", "target")
     pairs = edges.groupBy(lo.alias("a"), hi.alias("b")).agg(
         F.sum(F.when(F.col("source") == lo, F.col("weight"))).cast("bigint").alias("a_to_b"),
@@ -155,7 +156,7 @@ def _strong_links(kept: DataFrame, min_weight: int = MIN_WEIGHT) -> DataFrame:
 
 def interaction_communities(spark: SparkSession, root: str) -> DataFrame:
     """Connected components of the strong reply-or-reaction graph, named by least id."""
-    comps = connected_components(_strong_links(load_kept(spark, root)))
+    comps = connected_components(_strong_links(load_kept(spark, root, require=("parent_user_id", "reactions"))))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comps.join(sizes, "component").select(F.col("id").alias("member_id"), "component", "size")
 
@@ -167,7 +168,7 @@ def label_propagation_communities(spark: SparkSession, root: str, max_rounds: in
     between them in both directions; each member repeatedly adopts the label
     that weighs most among its neighbours.
     """
-    edges = _both_kinds(load_kept(spark, root))
+    edges = _both_kinds(load_kept(spark, root, require=("parent_user_id", "reactions")))
     weighted = edges.groupBy(F.least("source", "target").alias("a"), F.greatest("source", "target").alias("b")).agg(
         F.sum("weight").alias("weight")
     )
@@ -178,13 +179,13 @@ def label_propagation_communities(spark: SparkSession, root: str, max_rounds: in
 
 def member_pagerank(spark: SparkSession, root: str) -> DataFrame:
     """PageRank of members in the weighted reply graph (damping 0.85, tolerance 1e-10)."""
-    edges = directed_edges(load_kept(spark, root), REPLY)
+    edges = directed_edges(load_kept(spark, root, require=("parent_user_id",)), REPLY)
     return pagerank(edges).select(F.col("id").alias("member_id"), "rank")
 
 
 def mention_network(spark: SparkSession, root: str) -> DataFrame:
     """Directed mention counts from a message's author to each id it mentions."""
-    kept = load_kept(spark, root).where(F.col("user").isNotNull())
+    kept = load_kept(spark, root, require=("user",)).where(F.col("user").isNotNull())
     mentions = kept.select(
         F.col("user").alias("source"), F.explode(F.regexp_extract_all("text", F.lit(MENTION_ID_PATTERN), 1)).alias("target")
     )
@@ -208,7 +209,7 @@ def zone_interaction_affinity(spark: SparkSession, root: str) -> DataFrame:
     Interactions are counted per directed pair first, so only the pair list
     meets the member offsets.
     """
-    edges = _both_kinds(load_kept(spark, root))
+    edges = _both_kinds(load_kept(spark, root, require=("parent_user_id", "reactions")))
     offsets = member_offsets(load_members(spark, root)).where(F.col("tz_offset").isNotNull())
     src = offsets.select(F.col("id").alias("source"), F.col("tz_offset").alias("so"))
     dst = offsets.select(F.col("id").alias("target"), F.col("tz_offset").alias("to"))

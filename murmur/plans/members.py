@@ -154,7 +154,7 @@ def namesake_members(spark: SparkSession, root: str) -> DataFrame:
 
 def unknown_authors(spark: SparkSession, root: str) -> DataFrame:
     """Ids that write, are replied to or react but are missing from the member list."""
-    kept = load_kept(spark, root)
+    kept = load_kept(spark, root, require=("user", "parent_user_id", "reactions"))
     one, zero = F.lit(1), F.lit(0)
     wrote = kept.where(F.col("user").isNotNull()).select(F.col("user").alias("member_id"), one.alias("m"), zero.alias("p"), zero.alias("r"))
     parent = kept.where(F.col("parent_user_id").isNotNull()).select(

@@ -102,7 +102,7 @@ def reply_outcome(spark: SparkSession, kept: DataFrame, model_dir: str, holdout_
 
 def reply_outcome_model(spark: SparkSession, root: str) -> DataFrame:
     """Will a root message get a reply: a logistic model trained on earlier roots, scoring every root."""
-    scores, _ = reply_outcome(spark, load_kept(spark, root, time=True), new_run_dir(spark, "reply-model"))
+    scores, _ = reply_outcome(spark, load_kept(spark, root, time=True, require=("client_msg_id", "parent_user_id")), new_run_dir(spark, "reply-model"))
     return scores
 
 
@@ -134,5 +134,5 @@ def topic_model(roots: DataFrame, lemmas: DataFrame, stops: DataFrame, model_dir
 
 def message_topic_model(spark: SparkSession, root: str) -> DataFrame:
     """Main LDA topic of every root message of the workspace."""
-    roots = load_kept(spark, root).where(is_root())
+    roots = load_kept(spark, root, require=("text",)).where(is_root())
     return topic_model(roots, tables.lemma_forms(spark, root), tables.stop_terms(spark, root), new_run_dir(spark, "topics"))

@@ -172,7 +172,7 @@ LINK_HOST_PATTERN = r"<https?://([^/|>:]*)"
 
 def link_domains(spark: SparkSession, root: str) -> DataFrame:
     """Web hosts linked in message text: link occurrences and distinct messages per host."""
-    kept = load_kept(spark, root)
+    kept = load_kept(spark, root, require=("text",))
     hosts = kept.select(
         "channel_name", "ts", "user", F.explode(F.regexp_extract_all("text", F.lit(LINK_HOST_PATTERN), 1)).alias("host")
     ).withColumn("host", F.lower("host"))

@@ -24,8 +24,8 @@ from murmur.sources import tables
 TOP_TERMS = 200
 
 
-def _roots(spark: SparkSession, root: str, time: bool = False) -> DataFrame:
-    return with_row_id(load_kept(spark, root, time=time).where(is_root()))
+def _roots(spark: SparkSession, root: str, time: bool = False, require: tuple[str, ...] | None = None) -> DataFrame:
+    return with_row_id(load_kept(spark, root, time=time, require=require).where(is_root()))
 
 
 def _dictionaries(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -47,7 +47,8 @@ def _content_rows(spark: SparkSession, root: str, time: bool = False) -> DataFra
     """Lemmas of root rows with every stop list, short lemmas and numbers dropped."""
     lemmas, stops = _dictionaries(spark, root)
     carry = ("time",) if time else ()
-    return lemma_rows(_roots(spark, root, time), lemmas, stops, stop_lists=None, drop_numbers=True, carry=carry)
+    roots = _roots(spark, root, time, require=("text",))
+    return lemma_rows(roots, lemmas, stops, stop_lists=None, drop_numbers=True, carry=carry)
 
 
 def term_frequencies(spark: SparkSession, root: str) -> DataFrame:
