@@ -61,3 +61,29 @@ CLEAN_TEXT_SQL = r"""trim(
   chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) ||
   chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) ||
   chr(8239) || chr(8287) || chr(12288))"""
+
+
+def run_all(actions, workers: int = 4) -> None:
+    """Run independent Spark actions as concurrent jobs and wait for all of them.
+
+    Jobs submitted from several driver threads share the executors, so a
+    small job's idle cores serve the others; an error in any job is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for future in [pool.submit(a) for a in actions]:
+            future.result()
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when a scan yields fewer splits than the cluster has.
+
+    For CPU-heavy row work (text cleaning, tokenising) over a source of few
+    large row groups.  A source of many files already has at least as many
+    splits as cores and is left as it is, so nothing is shuffled at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -17,6 +17,7 @@ from murmur.operators.ranking import top_k
 from murmur.operators.reactions import reaction_counts, reaction_events
 from murmur.operators.users import clean_users
 from murmur.plans import terms
+from murmur.plans.common import run_all
 from murmur.plans.members import timezone_counts
 from murmur.session import new_run_dir, use_utc
 from murmur.sources import tables
@@ -56,19 +57,17 @@ def dashboard_frames(spark: SparkSession, root: str, kept: DataFrame, members: D
 
 
 def build_dashboard(spark: SparkSession, root: str, out: str) -> dict[str, str]:
-    """Write the eight datasets as Parquet under ``out``; returns dataset -> path."""
+    """Write the eight datasets as Parquet under ``out`` as concurrent jobs; returns dataset -> path.
+
+    Each dataset's plan reads only the columns it uses from the shared
+    tables; the jobs run side by side on the same executors.
+    """
     use_utc(spark)
-    kept = kept_messages(tables.chat_messages(spark, root)).persist()
-    members = tables.chat_members(spark, root).persist()
-    paths = {}
-    try:
-        for name, df in dashboard_frames(spark, root, kept, members).items():
-            path = f"{out}/{name}"
-            df.write.mode("overwrite").parquet(path)
-            paths[name] = path
-    finally:
-        kept.unpersist()
-        members.unpersist()
+    kept = kept_messages(tables.chat_messages(spark, root))
+    members = tables.chat_members(spark, root)
+    paths = {name: f"{out}/{name}" for name in DATASETS}
+    frames = dashboard_frames(spark, root, kept, members)
+    run_all([lambda n=n: frames[n].write.mode("overwrite").parquet(paths[n]) for n in DATASETS], workers=8)
     return paths
 
 
