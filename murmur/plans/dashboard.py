@@ -2,7 +2,7 @@
 
 Activity over time, the largest time zones, the most used emoji, the top
 terms, the reply and reaction graphs and their weight distributions.  The
-kept message rows are read once and persisted for all eight.
+eight are written as concurrent jobs over the same tables.
 """
 
 from __future__ import annotations

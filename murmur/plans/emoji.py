@@ -148,3 +148,23 @@ s AS (SELECT client_msg_id, channel_name, r.name AS name, r.count AS count,
       FROM (SELECT client_msg_id, channel_name, unnest(reactions) AS r FROM kept) WHERE r IS NOT NULL)
 SELECT * FROM s WHERE count IS NULL OR count <> listed
 """
+
+
+def emoji_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Reaction rows per channel and emoji, with the emoji's share of the channel's reaction rows.
+
+    One reaction row per listed reactor of each reaction element of a kept
+    message; null names are left out.
+    """
+    from pyspark.sql import Window
+
+    events = reaction_events(load_kept(spark, root, require=("reactions",))).where(F.col("name").isNotNull())
+    counts = events.groupBy("channel_name", "name").agg(F.count(F.lit(1)).alias("count"))
+    per_channel = Window.partitionBy("channel_name")
+    return counts.withColumn("share", F.col("count") / F.sum("count").over(per_channel))
+
+
+EMOJI_BY_CHANNEL_SQL = "WITH" + KEPT_CTE + "," + REACTION_EVENTS_CTE + """,
+c AS (SELECT channel_name, name, count(*) AS count FROM events WHERE name IS NOT NULL GROUP BY 1, 2)
+SELECT channel_name, name, count, count / sum(count) OVER (PARTITION BY channel_name) AS share FROM c
+"""

@@ -21,7 +21,7 @@ from murmur.functions.tokens import tokenize
 from murmur.operators.messages import is_root
 from murmur.operators.terms import lemma_rows, lemma_sequences, with_row_id
 from murmur.plans.common import load_kept
-from murmur.session import new_run_dir
+from murmur.session import materialize, new_run_dir
 from murmur.sources import tables
 
 HOLDOUT_START = "2022-01-01"
@@ -88,6 +88,13 @@ def reply_outcome(spark: SparkSession, kept: DataFrame, model_dir: str, holdout_
     ``holdout_start`` on and also saved beside the model.
     """
     data = root_features(labelled_roots(kept)).persist()
+    try:
+        return _fit_and_score(spark, data, model_dir, holdout_start)
+    finally:
+        data.unpersist()
+
+
+def _fit_and_score(spark: SparkSession, data: DataFrame, model_dir: str, holdout_start: str) -> tuple[DataFrame, float]:
     cut = F.lit(holdout_start).cast("timestamp")
     model = reply_model_pipeline().fit(data.where(F.col("time") < cut))
     model.write().overwrite().save(f"{model_dir}/model")
@@ -97,7 +104,10 @@ def reply_outcome(spark: SparkSession, kept: DataFrame, model_dir: str, holdout_
     spark.createDataFrame([(holdout_start, float(auc))], "holdout_start string, auc double").write.mode("overwrite").json(
         f"{model_dir}/metrics"
     )
-    return scored.select("channel_name", "client_msg_id", "answered", "probability"), auc
+    scored.select("channel_name", "client_msg_id", "answered", "probability").write.mode("overwrite").parquet(
+        f"{model_dir}/scores"
+    )
+    return spark.read.parquet(f"{model_dir}/scores"), auc
 
 
 def reply_outcome_model(spark: SparkSession, root: str) -> DataFrame:
@@ -114,7 +124,7 @@ def topic_model(roots: DataFrame, lemmas: DataFrame, stops: DataFrame, model_dir
     """
     rows = lemma_rows(with_row_id(roots), lemmas, stops, stop_lists=None, drop_numbers=True, keep_empty=True,
                       carry=("client_msg_id", "channel_name"))
-    docs = lemma_sequences(rows, carry=("client_msg_id", "channel_name")).persist()
+    docs = materialize(lemma_sequences(rows, carry=("client_msg_id", "channel_name")))
     vectorizer = CountVectorizer(inputCol="lemmas", outputCol="counts", vocabSize=5000, minDF=2.0)
     lda = LDA(featuresCol="counts", k=topics, maxIter=15, optimizer="online", seed=7)
     model = Pipeline(stages=[vectorizer, lda]).fit(docs)

@@ -19,6 +19,7 @@ from murmur.operators.terms import (
     with_row_id,
 )
 from murmur.plans.common import CLEAN_TEXT_SQL, KEPT_CTE, load_kept
+from murmur.session import materialize
 from murmur.sources import tables
 
 TOP_TERMS = 200
@@ -58,7 +59,7 @@ def term_frequencies(spark: SparkSession, root: str) -> DataFrame:
 
 def term_collocations(spark: SparkSession, root: str) -> DataFrame:
     """Adjacent lemma pairs whose log-likelihood ratio exceeds 30 (N6)."""
-    rows = _content_rows(spark, root).persist()
+    rows = materialize(_content_rows(spark, root))
     counts = term_counts(rows)
     total = rows.agg(F.count(F.lit(1))).scalar()
     pairs = adjacent_pairs(lemma_sequences(rows))
@@ -72,7 +73,7 @@ def top_terms(spark: SparkSession, root: str, limit: int = TOP_TERMS) -> DataFra
     becomes a term of its own and its count is taken off both words (as
     folded), dropping words left at zero or below.
     """
-    rows = _content_rows(spark, root).persist()
+    rows = materialize(_content_rows(spark, root))
     raw = term_counts(rows)
     folding = fold_plurals(raw).select("term", "folded_into")
     folded = folded_counts(raw)
@@ -88,7 +89,7 @@ def top_terms(spark: SparkSession, root: str, limit: int = TOP_TERMS) -> DataFra
     scored = pc.join(u1, "w1").join(u2, "w2").withColumn(
         "score", collocation_score(F.col("pair_count"), F.col("c1"), F.col("c2"), total)
     )
-    strong = scored.where(F.col("score") > COLLOCATION_THRESHOLD).persist()
+    strong = scored.where(F.col("score") > COLLOCATION_THRESHOLD)
     discount = strong.select(F.col("w1").alias("term"), "pair_count").unionByName(
         strong.select(F.col("w2").alias("term"), "pair_count")
     ).groupBy("term").agg(F.sum("pair_count").alias("taken"))

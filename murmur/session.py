@@ -39,3 +39,17 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder, unique to one run of ``job``."""
     return f"{shared_dir(spark)}/murmur/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once and keep it as a checkpoint in the shared folder.
+
+    The result no longer depends on its lineage: later plans read the
+    checkpoint files, a lost executor does not recompute the inputs, and no
+    cache stays pinned in executor memory after the call.
+    """
+    shared_dir(df.sparkSession)
+    cached = df.persist()
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
