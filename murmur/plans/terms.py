@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.functions.time import utc_month
-from murmur.operators.messages import is_root
+from murmur.operators.messages import is_root, kept_messages, with_time
 from murmur.operators.ranking import top_k
 from murmur.operators.terms import (
     adjacent_pairs,
@@ -18,15 +18,20 @@ from murmur.operators.terms import (
     term_counts,
     with_row_id,
 )
-from murmur.plans.common import CLEAN_TEXT_SQL, KEPT_CTE, load_kept
-from murmur.session import materialize
+from murmur.plans.common import CLEAN_TEXT_SQL, KEPT_CTE, spread
+from murmur.session import materialize, use_utc
 from murmur.sources import tables
 
 TOP_TERMS = 200
 
 
 def _roots(spark: SparkSession, root: str, time: bool = False, require: tuple[str, ...] | None = None) -> DataFrame:
-    return with_row_id(load_kept(spark, root, time=time, require=require).where(is_root()))
+    use_utc(spark)
+    raw = spread(tables.chat_messages(spark, root))
+    kept = kept_messages(raw, require=require)
+    if time:
+        kept = with_time(kept)
+    return with_row_id(kept.where(is_root()))
 
 
 def _dictionaries(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:

@@ -42,14 +42,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df):
-    """Compute ``df`` once and keep it as a checkpoint in the shared folder.
+    """Compute ``df`` once, write it as a Parquet table in the shared folder, and read it back.
 
     The result no longer depends on its lineage: later plans read the
-    checkpoint files, a lost executor does not recompute the inputs, and no
+    written files, a lost executor does not recompute the inputs, and no
     cache stays pinned in executor memory after the call.
     """
-    shared_dir(df.sparkSession)
-    cached = df.persist()
-    saved = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return saved
+    path = new_run_dir(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
