@@ -74,35 +74,28 @@ def term_collocations(spark: SparkSession, root: str) -> DataFrame:
 def top_terms(spark: SparkSession, root: str, limit: int = TOP_TERMS) -> DataFrame:
     """The ``limit`` most discussed terms, word pairs included, weighted by the largest count (T3).
 
-    Words are folded to singulars; a pair scoring above the threshold
-    becomes a term of its own and its count is taken off both words (as
-    folded), dropping words left at zero or below.
+    Lemmas are folded to their singulars first; adjacent folded lemmas whose
+    log-likelihood ratio exceeds the threshold become a term ``"a b"`` of
+    their own, and the pair's count is taken off both words, dropping words
+    left at zero or below.
     """
     rows = materialize(_content_rows(spark, root))
-    raw = term_counts(rows)
-    folding = fold_plurals(raw).select("term", "folded_into")
-    folded = folded_counts(raw)
+    folding = fold_plurals(term_counts(rows)).select(F.col("term").alias("lemma"), "folded_into")
+    folded_rows = rows.join(folding, "lemma").select("rid", "pos", F.col("folded_into").alias("lemma"))
+    words = term_counts(folded_rows)
     total = rows.agg(F.count(F.lit(1))).scalar()
-    pairs = adjacent_pairs(lemma_sequences(rows))
-    f1 = folding.select(F.col("term").alias("first"), F.col("folded_into").alias("w1"))
-    f2 = folding.select(F.col("term").alias("second"), F.col("folded_into").alias("w2"))
-    pc = pairs.groupBy("first", "second").agg(F.count(F.lit(1)).alias("pair_count")).join(f1, "first").join(f2, "second")
-    u1 = folded.select(F.col("term").alias("w1"), F.col("count").alias("c1"))
-    u2 = folded.select(F.col("term").alias("w2"), F.col("count").alias("c2"))
-    from murmur.operators.terms import COLLOCATION_THRESHOLD, collocation_score
-
-    scored = pc.join(u1, "w1").join(u2, "w2").withColumn(
-        "score", collocation_score(F.col("pair_count"), F.col("c1"), F.col("c2"), total)
+    strong = collocations(adjacent_pairs(lemma_sequences(folded_rows)), words, total)
+    taken = (
+        strong.select(F.col("first").alias("term"), "pair_count")
+        .unionByName(strong.select(F.col("second").alias("term"), "pair_count"))
+        .groupBy("term")
+        .agg(F.sum("pair_count").alias("taken"))
     )
-    strong = scored.where(F.col("score") > COLLOCATION_THRESHOLD)
-    discount = strong.select(F.col("w1").alias("term"), "pair_count").unionByName(
-        strong.select(F.col("w2").alias("term"), "pair_count")
-    ).groupBy("term").agg(F.sum("pair_count").alias("taken"))
-    words = folded.join(discount, "term", "left").select(
+    unigrams = words.join(taken, "term", "left").select(
         "term", (F.col("count") - F.coalesce("taken", F.lit(0))).cast("bigint").alias("count")
     )
     bigrams = strong.select(F.concat_ws(" ", "first", "second").alias("term"), F.col("pair_count").cast("bigint").alias("count"))
-    terms = words.unionByName(bigrams).groupBy("term").agg(F.max("count").alias("count")).where(F.col("count") > 0)
+    terms = unigrams.unionByName(bigrams).where(F.col("count") > 0)
     top = top_k(terms, limit, [F.desc("count"), F.asc("term")])
     biggest = top.agg(F.max("count"))
     return top.select("term", "count", (F.col("count") / biggest.scalar()).alias("weight"))
@@ -174,3 +167,35 @@ sc AS (
 )
 SELECT first, second, c12 AS pair_count, score FROM sc WHERE score > 30
 """
+
+TOP_TERMS_SQL = _TOKENS_CTE + _CONTENT + """,
+c AS (SELECT lemma AS term, count(*) AS n FROM content GROUP BY 1),
+fold AS (SELECT c.term, CASE WHEN c.term LIKE '%s' AND c.term NOT LIKE '%ss'
+                              AND EXISTS (SELECT 1 FROM c s WHERE s.term = left(c.term, length(c.term) - 1))
+                         THEN left(c.term, length(c.term) - 1) ELSE c.term END AS w FROM c),
+fc AS (SELECT x.rid, x.pos, f.w AS lemma FROM content x JOIN fold f ON f.term = x.lemma),
+seq AS (SELECT rid, lemma, row_number() OVER (PARTITION BY rid ORDER BY pos) AS k FROM fc),
+pairs AS (SELECT a.lemma AS first, b.lemma AS second FROM seq a JOIN seq b ON a.rid = b.rid AND b.k = a.k + 1),
+pc AS (SELECT first, second, count(*) AS c12 FROM pairs GROUP BY 1, 2),
+uc AS (SELECT lemma AS term, count(*) AS n FROM fc GROUP BY 1),
+tot AS (SELECT CAST(count(*) AS DOUBLE) AS n FROM content),
+s AS (SELECT pc.first, pc.second, pc.c12, u1.n AS c1, u2.n AS c2, tot.n AS n
+      FROM pc JOIN uc u1 ON u1.term = pc.first JOIN uc u2 ON u2.term = pc.second, tot),
+sc AS (
+  SELECT first, second, c12,
+    CASE WHEN n <= c1 OR n <= c2 THEN 0.0 ELSE 2 * (
+        c12 * ln(greatest(c12 / c1, 1e-10)) + (c1 - c12) * ln(greatest(1 - c12 / c1, 1e-10))
+      + (c2 - c12) * ln(greatest((c2 - c12) / (n - c1), 1e-10)) + (n - c1 - c2 + c12) * ln(greatest(1 - (c2 - c12) / (n - c1), 1e-10))
+      - c12 * ln(greatest(c2 / n, 1e-10)) - (c1 - c12) * ln(greatest(1 - c2 / n, 1e-10))
+      - (c2 - c12) * ln(greatest(c2 / n, 1e-10)) - (n - c1 - c2 + c12) * ln(greatest(1 - c2 / n, 1e-10))) END AS score
+  FROM s
+),
+strong AS (SELECT * FROM sc WHERE score > 30),
+taken AS (SELECT term, sum(c12) AS t FROM (SELECT first AS term, c12 FROM strong UNION ALL SELECT second, c12 FROM strong) GROUP BY 1),
+terms AS (
+  SELECT uc.term, CAST(uc.n - COALESCE(taken.t, 0) AS BIGINT) AS count FROM uc LEFT JOIN taken USING (term)
+  UNION ALL SELECT first || ' ' || second, c12 FROM strong
+),
+top AS (SELECT term, count FROM terms WHERE count > 0 ORDER BY count DESC, term LIMIT 200)
+SELECT term, count, count / (SELECT max(count) FROM top) AS weight FROM top
+"""

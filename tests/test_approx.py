@@ -1,6 +1,5 @@
 """Approximate reports against exact counts, within their stated error bounds."""
 
-import duckdb
 
 from murmur.plans import activity, emoji, threads
 from oracle import duck

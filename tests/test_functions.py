@@ -1,10 +1,5 @@
 """Column functions on hand-made values, including odd ones."""
 
-import datetime as dt
-
-import pytest
-from pyspark.sql import functions as F
-
 from murmur.functions import clean_text, epoch_seconds, epoch_to_string, tokenize
 
 # Made-up message bodies with chat markup, and the text each cleans to.

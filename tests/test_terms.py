@@ -8,6 +8,7 @@ CASES = [
     (terms.term_frequencies, terms.TERM_FREQUENCIES_SQL),
     (terms.term_trends_monthly, terms.TERM_TRENDS_MONTHLY_SQL),
     (terms.term_collocations, terms.TERM_COLLOCATIONS_SQL),
+    (terms.top_terms, terms.TOP_TERMS_SQL),
 ]
 
 
