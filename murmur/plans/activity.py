@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from murmur.functions.time import utc_month
@@ -374,17 +374,28 @@ FROM grid g LEFT JOIN r ON r.c = g.c AND r.k = g.months_after
 def member_sessions(spark: SparkSession, root: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Runs of a member's messages separated by gaps longer than ``gap_seconds``.
 
-    Uses Spark's session windows: each message opens a window of
-    ``gap_seconds`` and a message starting at or before the current window's
-    end joins it, so messages exactly ``gap_seconds`` apart stay in one
-    session.  Sessions are merged within each partition before the shuffle,
-    so a very busy member's rows are reduced to sessions map-side.
+    Sessions are found in two steps so that a very busy member is never
+    sorted in one task.  First, within each (member, UTC day), Spark's session
+    windows merge messages no more than ``gap_seconds`` apart (a message
+    starting at or before the current window's end joins it).  Then the
+    day pieces of each member, far fewer than its messages, are chained in
+    time order, and a piece starting within ``gap_seconds`` of the previous
+    piece's end continues its session.
     """
     kept = load_kept(spark, root, time=True)
     rows = kept.distinct().where(F.col("user").isNotNull() & F.col("time").isNotNull())
     gap = f"{gap_seconds} seconds"
-    return rows.groupBy(F.col("user").alias("member_id"), F.session_window("time", gap)).agg(
-        F.min("time").alias("session_start"), F.max("time").alias("session_end"), F.count(F.lit(1)).alias("messages")
+    pieces = rows.groupBy(
+        F.col("user").alias("member_id"), F.to_date("time").alias("day"), F.session_window("time", gap)
+    ).agg(F.min("time").alias("start"), F.max("time").alias("end"), F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("member_id").orderBy("start")
+    prev_end = F.lag("end").over(w)
+    opens = F.when(prev_end.isNull() | (F.unix_seconds("start") - F.unix_seconds(prev_end) > gap_seconds), 1).otherwise(0)
+    numbered = pieces.withColumn("opens", opens).withColumn(
+        "session", F.sum("opens").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    return numbered.groupBy("member_id", "session").agg(
+        F.min("start").alias("session_start"), F.max("end").alias("session_end"), F.sum("n").cast("bigint").alias("messages")
     ).select("member_id", "session_start", "session_end", "messages")
 
 
