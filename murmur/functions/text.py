@@ -17,7 +17,7 @@ of earlier ones:
 Null text stays null.  Channel links, ``<!here>``, mail links, HTML entities
 and ``:emoji:`` codes are left alone.  Note that the labelled-link pattern may
 start at a bare link and run on to a later labelled one, removing the prose
-between them; this is the behaviour of the original load and is kept.
+between them; cleaned texts from earlier loads depend on this, so it is kept.
 """
 
 from __future__ import annotations

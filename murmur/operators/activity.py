@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from murmur.functions.time import utc_day, utc_month
+from murmur.functions.time import utc_day
 
 
 def daily_message_counts(messages: DataFrame, time: str = "time") -> DataFrame:
@@ -54,7 +54,3 @@ def rolling_daily_totals(
     filled = grid.join(daily, [group, "date"], "left").withColumn("messages", F.coalesce("messages", F.lit(0)).cast("bigint"))
     w = Window.partitionBy(group).orderBy(F.unix_date("date")).rangeBetween(-(days - 1), 0)
     return filled.withColumn("last_7_days", F.sum("messages").over(w).cast("bigint"))
-
-
-def month_of(time: str = "time"):
-    return utc_month(time)

@@ -17,15 +17,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from murmur.session import materialize
+from murmur.session import shared_dir
 
 # Per-node tables up to this many rows (a few tens of MB) are broadcast.
 BROADCAST_NODES = 2_000_000
 
 
-def _cut(df: DataFrame, round_no: int) -> DataFrame:
-    """Materialise one round's values as a checkpoint and return it."""
-    return materialize(df)
+def _cut(df: DataFrame, round_no: int = 0) -> DataFrame:
+    """Materialise one round's values as a checkpoint and return it.
+
+    The values are computed once into memory and written from there to the
+    shared checkpoint folder; the returned frame reads the checkpoint.
+    """
+    shared_dir(df.sparkSession)
+    cached = df.persist()
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
 
 
 def _small(df: DataFrame, nodes: int) -> DataFrame:
@@ -41,7 +49,7 @@ def connected_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
     distance per round.
     """
     both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().persist()
-    labels = materialize(both.select(F.col("a").alias("id")).distinct().withColumn("label", F.col("id")))
+    labels = _cut(both.select(F.col("a").alias("id")).distinct().withColumn("label", F.col("id")))
     nodes = labels.count()
     for round_no in range(1, max_rounds + 1):
         via_neighbours = (
@@ -77,7 +85,7 @@ def label_propagation(weighted: DataFrame, max_rounds: int = 20) -> DataFrame:
         weighted.select(F.col("b").alias("a"), F.col("a").alias("b"), "weight")
     )
     both = both.groupBy("a", "b").agg(F.sum("weight").alias("weight")).persist()
-    labels = materialize(both.select(F.col("a").alias("id")).distinct().withColumn("label", F.col("id")))
+    labels = _cut(both.select(F.col("a").alias("id")).distinct().withColumn("label", F.col("id")))
     nodes = labels.count()
     for round_no in range(1, max_rounds + 1):
         scores = (
@@ -121,7 +129,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
     nodes_df = ends.join(out_w.select(F.col("source").alias("id"), F.lit(False).alias("has_out")), "id", "left").select(
         "id", F.col("has_out").isNull().alias("dangling")
     )
-    ranks = materialize(nodes_df)
+    ranks = _cut(nodes_df)
     n = ranks.count()
     ranks = ranks.withColumn("rank", F.lit(1.0 / n))
     dangling_mass = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from murmur.operators.ranking import top_k
+from murmur.operators.ranking import top_k, top_k_per_group
 from murmur.operators.reactions import reaction_counts, reaction_events
+from murmur.operators.reactions import reaction_summaries as summarize_reactions
+from murmur.operators.sketches import heavy_hitters
 from murmur.plans.common import KEPT_CTE, REACTION_EVENTS_CTE, load_kept
 
 # The ten most used emoji: reaction rows per name, ties by name.
@@ -49,8 +51,6 @@ FROM events WHERE time IS NOT NULL AND name IS NOT NULL GROUP BY 1, 2
 
 def monthly_top_emoji(spark: SparkSession, root: str, limit: int = 3) -> DataFrame:
     """The ``limit`` most used emoji of each month, ranked (ties by name)."""
-    from murmur.operators.ranking import top_k_per_group
-
     counts = emoji_use_over_time(spark, root)
     ranked = top_k_per_group(counts, limit, ["month"], [F.desc("count"), F.asc("name")])
     return ranked.select("month", F.col("rank").cast("int"), "name", "count")
@@ -76,8 +76,6 @@ def approx_top_emoji(spark: SparkSession, root: str, counters: int = 100, report
     ``report_share`` of the month's rows: every emoji with at least 5% is
     reported and none with under 4%.
     """
-    from murmur.operators.sketches import heavy_hitters
-
     rows = _dated_reaction_rows(spark, root).select("month", "name")
     return heavy_hitters(rows, "month", "name", counters, report_share)
 
@@ -120,9 +118,7 @@ FROM e a JOIN e b ON a.rid = b.rid AND a.name < b.name GROUP BY 1, 2
 
 def reaction_summaries(spark: SparkSession, root: str) -> DataFrame:
     """One row per (message, emoji) with the declared count and listed reactors (X1)."""
-    from murmur.operators.reactions import reaction_summaries as summaries
-
-    return summaries(load_kept(spark, root, require=("reactions",))).select(
+    return summarize_reactions(load_kept(spark, root, require=("reactions",))).select(
         "client_msg_id", "user", "channel_name", "name", "count", "users", "listed"
     )
 
@@ -156,8 +152,6 @@ def emoji_by_channel(spark: SparkSession, root: str) -> DataFrame:
     One reaction row per listed reactor of each reaction element of a kept
     message; null names are left out.
     """
-    from pyspark.sql import Window
-
     events = reaction_events(load_kept(spark, root, require=("reactions",))).where(F.col("name").isNotNull())
     counts = events.groupBy("channel_name", "name").agg(F.count(F.lit(1)).alias("count"))
     per_channel = Window.partitionBy("channel_name")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.functions.time import epoch_to_string, epoch_to_timestamp
-from murmur.operators.messages import is_root
+from murmur.operators.messages import drop_empty_records, is_root, with_time
 from murmur.plans.common import KEPT_CTE, load_kept
 from murmur.schemas import MESSAGES_COLUMNS, ROOT_MESSAGES_COLUMNS
 from murmur.session import new_run_dir, use_utc
@@ -131,8 +131,6 @@ SELECT client_msg_id, ts, ts_time, strftime(ts_time, '%Y-%m-%d %H:%M:%S') AS ts_
 def late_message_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows filed on a later day than their message time, by channel, file month and days late."""
     use_utc(spark)
-    from murmur.operators.messages import drop_empty_records, with_time
-
     rows = with_time(drop_empty_records(tables.chat_messages(spark, root))).where(F.col("time").isNotNull())
     file_day = F.to_date(F.regexp_replace("file_name", r"\.json$", ""), "yyyy-MM-dd")
     late = rows.select(
