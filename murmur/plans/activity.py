@@ -349,9 +349,9 @@ def member_retention_cohorts(spark: SparkSession, root: str, last_month: str = E
         .agg(F.count(F.lit(1)).alias("members"))
     )
     end = F.to_date(F.lit(f"{last_month}-01"))
-    grid = cohort_sizes.select(
-        "cohort_m", F.explode(F.sequence(F.lit(0), F.months_between(end, "cohort_m").cast("int"))).alias("months_after")
-    )
+    span = F.months_between(end, "cohort_m").cast("int")
+    offsets = F.when(span >= 0, F.sequence(F.lit(0), span)).otherwise(F.array().cast("array<int>"))
+    grid = cohort_sizes.select("cohort_m", F.explode(offsets).alias("months_after"))
     return grid.join(returns, ["cohort_m", "months_after"], "left").select(
         F.date_format("cohort_m", "yyyy-MM").alias("cohort"),
         "months_after",

@@ -132,7 +132,7 @@ def late_message_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows filed on a later day than their message time, by channel, file month and days late."""
     use_utc(spark)
     rows = with_time(drop_empty_records(tables.chat_messages(spark, root))).where(F.col("time").isNotNull())
-    file_day = F.to_date(F.regexp_replace("file_name", r"\.json$", ""), "yyyy-MM-dd")
+    file_day = F.to_date(F.try_to_timestamp(F.regexp_replace("file_name", r"\.json$", ""), F.lit("yyyy-MM-dd")))
     late = rows.select(
         "channel_name",
         F.substring("file_name", 1, 7).alias("file_month"),
