@@ -56,3 +56,16 @@ def test_history_extends(spark, odd_root):
     extended = curation.extend_history(curation.extend_history(None, export.where(F.col("updated") < 1609459200)), export)
     assert once.exceptAll(extended).count() == 0 and extended.exceptAll(once).count() == 0
     assert once.where("is_current").groupBy("id").count().where("count > 1").count() == 0
+
+
+def test_dashboard_writes_all_eight_datasets(spark, data_root):
+    from murmur.plans import dashboard
+
+    out = tempfile.mkdtemp(prefix="murmur-dash-")
+    paths = dashboard.build_dashboard(spark, data_root, out)
+    assert set(paths) == set(dashboard.DATASETS)
+    counts = {n: spark.read.parquet(p).count() for n, p in paths.items()}
+    assert counts["top_reactions"] == 10 and counts["top_terms"] == 200
+    assert counts["activity"] > 0 and counts["top_timezones"] > 0
+    series = {r.series for r in spark.read.parquet(paths["activity"]).select("series").distinct().collect()}
+    assert series == {"messages_daily", "thread_replies_daily"}
