@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from murmur.functions.time import utc_month
 from murmur.operators.activity import activity_series, daily_message_counts, monthly_avg_daily, rolling_daily_totals
 from murmur.operators.messages import is_root
-from murmur.operators.ranking import top_k
+from murmur.operators.ranking import top_k, top_k_per_group
 from murmur.operators.reactions import reaction_events
 from murmur.operators.users import member_labels, member_offsets
 from murmur.plans.common import KEPT_CTE, REACTION_EVENTS_CTE, load_kept, load_members
@@ -409,3 +409,27 @@ n AS (SELECT u, time, sum(s) OVER (PARTITION BY u ORDER BY time ROWS UNBOUNDED P
 SELECT u AS member_id, min(time) AS session_start, max(time) AS session_end, count(*) AS messages
 FROM n GROUP BY u, sid
 """
+
+
+def channel_peak_hours(spark: SparkSession, root: str, limit: int = 3) -> DataFrame:
+    """Per channel, the ``limit`` busiest (UTC weekday, hour) slots of the week by kept messages.
+
+    Weekday 1 is Monday; ties are broken by weekday then hour.
+    """
+    kept = load_kept(spark, root, time=True, require=("ts",)).where(F.col("time").isNotNull())
+    slots = kept.groupBy(
+        "channel_name",
+        F.weekday("time").cast("int").alias("weekday0"),
+        F.hour("time").cast("int").alias("hour"),
+    ).agg(F.count(F.lit(1)).alias("messages"))
+    slots = slots.withColumn("weekday", F.col("weekday0") + 1).drop("weekday0")
+    ranked = top_k_per_group(slots, limit, ["channel_name"], [F.desc("messages"), F.asc("weekday"), F.asc("hour")])
+    return ranked.select("channel_name", F.col("rank").cast("int"), "weekday", "hour", "messages")
+
+
+CHANNEL_PEAK_HOURS_SQL = "WITH" + KEPT_CTE + """,
+s AS (SELECT channel_name, CAST(isodow(time) AS INTEGER) AS weekday, CAST(hour(time) AS INTEGER) AS hour, count(*) AS messages
+      FROM kept WHERE time IS NOT NULL GROUP BY 1, 2, 3),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY channel_name ORDER BY messages DESC, weekday, hour) AS INTEGER) AS rank FROM s)
+SELECT channel_name, rank, weekday, hour, messages FROM r WHERE rank <= 3
+"""

@@ -58,3 +58,26 @@ def test_approx_response_quantiles_bounds(spark, data_root_mid):
             hi = sum(1 for x in values if x <= v)
             target = q * n
             assert lo - 0.01 * n <= target <= hi + 0.01 * n, (ch, q, v)
+
+
+def test_member_reply_latency_median_bounds(spark, data_root_mid):
+    con = duck(data_root_mid)
+    sql = threads.FIRST_RESPONSE_TIME_SQL.replace(
+        "SELECT channel_name, client_msg_id, root_user, first_sec - root_sec AS response_seconds, responder FROM j",
+        "SELECT p.u AS member_id, min(p.sec) - r.root_sec AS s FROM roots r JOIN replies p ON p.channel_name = r.channel_name "
+        "AND p.thread_ts = r.root_ts AND p.u <> r.root_user AND p.sec IS NOT NULL "
+        "GROUP BY r.channel_name, r.client_msg_id, r.root_sec, p.u",
+    )
+    per = {}
+    for member, s in con.execute(sql).fetchall():
+        per.setdefault(member, []).append(s)
+    got = {r.member_id: r for r in threads.member_reply_latency(spark, data_root_mid).collect()}
+    assert set(got) == set(per)
+    for member, values in per.items():
+        values.sort()
+        n = len(values)
+        assert got[member].answered == n
+        v = got[member].median_seconds
+        lo = sum(1 for x in values if x < v)
+        hi = sum(1 for x in values if x <= v)
+        assert lo - 0.01 * n - 1 <= 0.5 * n <= hi + 0.01 * n + 1, (member, v)
