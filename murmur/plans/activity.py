@@ -371,23 +371,40 @@ FROM grid g LEFT JOIN r ON r.c = g.c AND r.k = g.months_after
 """
 
 
+def distinct_multiplicity(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``(*keys, m)``: how many distinct whole rows share each key.
+
+    Exact repeats can only occur among rows with equal keys.  Rows are first
+    counted per key from the key columns alone; only keys held by more than
+    one row have their rows compared whole.  So the whole-row comparison, the
+    expensive part, covers the few candidate rows rather than the table.
+    """
+    per_key = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("c"))
+    shared = per_key.where(F.col("c") > 1).select(*keys)
+    exact = rows.join(shared, keys, "left_semi").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("d"))
+    return per_key.join(exact, keys, "left").select(
+        *keys, F.when(F.col("c") > 1, F.col("d")).otherwise(F.lit(1)).cast("bigint").alias("m")
+    )
+
+
 def member_sessions(spark: SparkSession, root: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Runs of a member's messages separated by gaps longer than ``gap_seconds``.
 
-    Sessions are found in two steps so that a very busy member is never
-    sorted in one task.  First, within each (member, UTC day), Spark's session
-    windows merge messages no more than ``gap_seconds`` apart (a message
-    starting at or before the current window's end joins it).  Then the
-    day pieces of each member, far fewer than its messages, are chained in
-    time order, and a piece starting within ``gap_seconds`` of the previous
-    piece's end continues its session.
+    Exact repeated rows count once.  Sessions are found in two steps so that
+    a very busy member is never sorted in one task.  First, within each
+    (member, UTC day), Spark's session windows merge messages no more than
+    ``gap_seconds`` apart (a message starting at or before the current
+    window's end joins it).  Then the day pieces of each member, far fewer
+    than its messages, are chained in time order, and a piece starting within
+    ``gap_seconds`` of the previous piece's end continues its session.
     """
-    kept = load_kept(spark, root, time=True)
-    rows = kept.distinct().where(F.col("user").isNotNull() & F.col("time").isNotNull())
+    kept = load_kept(spark, root, time=True, require=("user",))
+    rows = kept.where(F.col("user").isNotNull() & F.col("time").isNotNull())
+    times = distinct_multiplicity(rows, ["user", "time"])
     gap = f"{gap_seconds} seconds"
-    pieces = rows.groupBy(
+    pieces = times.groupBy(
         F.col("user").alias("member_id"), F.to_date("time").alias("day"), F.session_window("time", gap)
-    ).agg(F.min("time").alias("start"), F.max("time").alias("end"), F.count(F.lit(1)).alias("n"))
+    ).agg(F.min("time").alias("start"), F.max("time").alias("end"), F.sum("m").alias("n"))
     w = Window.partitionBy("member_id").orderBy("start")
     prev_end = F.lag("end").over(w)
     opens = F.when(prev_end.isNull() | (F.unix_seconds("start") - F.unix_seconds(prev_end) > gap_seconds), 1).otherwise(0)
