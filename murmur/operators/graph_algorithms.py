@@ -23,13 +23,22 @@ from murmur.session import shared_dir
 BROADCAST_NODES = 2_000_000
 
 
-def _cut(df: DataFrame, round_no: int = 0) -> DataFrame:
+# Rows per partition of a round's checkpointed per-node table.
+NODES_PER_PARTITION = 200_000
+
+
+def _cut(df: DataFrame, nodes: int | None = None) -> DataFrame:
     """Materialise one round's values as a checkpoint and return it.
 
     The values are computed once into memory and written from there to the
-    shared checkpoint folder; the returned frame reads the checkpoint.
+    shared checkpoint folder; the returned frame reads the checkpoint.  When
+    the node count is known the table is first packed into partitions of
+    about ``NODES_PER_PARTITION`` rows, so a small graph is not spread over
+    hundreds of near-empty partitions every round.
     """
     shared_dir(df.sparkSession)
+    if nodes is not None:
+        df = df.coalesce(max(1, -(-nodes // NODES_PER_PARTITION)))
     cached = df.persist()
     saved = cached.checkpoint(eager=True)
     cached.unpersist()
@@ -64,7 +73,7 @@ def connected_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
         jumped = stepped.join(_small(hops, nodes), "label").select(
             "id", "old", F.least("label", "hop").alias("label")
         )
-        jumped = _cut(jumped, round_no)
+        jumped = _cut(jumped, nodes)
         changed = jumped.agg(F.count_if(F.col("label") != F.col("old"))).first()[0]
         labels = jumped.select("id", "label")
         if changed == 0:
@@ -105,7 +114,7 @@ def label_propagation(weighted: DataFrame, max_rounds: int = 20) -> DataFrame:
             F.min("label").alias("least_best"),
         )
         new = choice.select("id", "old", F.coalesce("own_best", "least_best").alias("label"))
-        new = _cut(new, round_no)
+        new = _cut(new, nodes)
         changed = new.agg(F.count_if(F.col("label") != F.col("old"))).first()[0]
         labels = new.select("id", "label")
         if changed == 0:
@@ -146,7 +155,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
             "old",
             (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling_mass / n))).alias("rank"),
         )
-        new = _cut(new, round_no)
+        new = _cut(new, n)
         stats = new.agg(
             F.max(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
             F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
