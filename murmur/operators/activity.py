@@ -9,7 +9,7 @@ from murmur.functions.time import utc_day
 
 
 def daily_message_counts(messages: DataFrame, time: str = "time") -> DataFrame:
-    """Rows per UTC day ``yyyy-MM-dd``; rows without a time are left out (A1)."""
+    """Rows per UTC day ``yyyy-MM-dd``; rows without a time are left out."""
     return (
         messages.where(F.col(time).isNotNull())
         .groupBy(utc_day(time).alias("date"))
@@ -18,14 +18,14 @@ def daily_message_counts(messages: DataFrame, time: str = "time") -> DataFrame:
 
 
 def monthly_avg_daily(daily: DataFrame) -> DataFrame:
-    """Mean of daily counts per month, over active days only (A2)."""
+    """Mean of daily counts per month, over active days only."""
     return daily.groupBy(F.substring("date", 1, 7).alias("month")).agg(
         F.count(F.lit(1)).alias("active_days"), F.avg("events").alias("avg_daily")
     )
 
 
 def activity_series(series: dict[str, DataFrame]) -> DataFrame:
-    """Several daily series on one date axis, tagged by name (U2)."""
+    """Several daily series on one date axis, tagged by name."""
     frames = [df.select(F.lit(name).alias("series"), "date", "events") for name, df in series.items()]
     out = frames[0]
     for f in frames[1:]:

@@ -39,7 +39,7 @@ def drop_empty_records(df: DataFrame) -> DataFrame:
 
 
 def drop_system_messages(df: DataFrame, excluded: Sequence[str] = EXCLUDED_SUBTYPES) -> DataFrame:
-    """Drop system subtypes; a null subtype (an ordinary message) is kept (P1)."""
+    """Drop system subtypes; a null subtype (an ordinary message) is kept."""
     return df.where(F.col("subtype").isNull() | ~F.col("subtype").isin(*excluded))
 
 
@@ -71,12 +71,12 @@ def with_month_from_file(df: DataFrame) -> DataFrame:
 
 
 def tag_channel(df: DataFrame, channel: str) -> DataFrame:
-    """Set ``channel_name`` to a fixed channel (P2)."""
+    """Set ``channel_name`` to a fixed channel."""
     return df.withColumn("channel_name", F.lit(channel))
 
 
 def project_messages(df: DataFrame) -> DataFrame:
-    """The cleaned messages table: text cleaned, columns of the messages table (P3, F4)."""
+    """The cleaned messages table: text cleaned, columns of the messages table."""
     if "month" not in df.columns:
         df = with_month_from_file(df)
     return df.withColumn("text", clean_text("text")).select(*MESSAGES_COLUMNS)
@@ -88,7 +88,7 @@ def is_root() -> Column:
 
 
 def root_messages(messages: DataFrame) -> DataFrame:
-    """Roots of the messages table, ``ts`` formatted, thread columns dropped (P4)."""
+    """Roots of the messages table, ``ts`` formatted, thread columns dropped."""
     return (
         messages.where(is_root())
         .withColumn("ts", epoch_to_string("ts"))
@@ -97,7 +97,7 @@ def root_messages(messages: DataFrame) -> DataFrame:
 
 
 def thread_replies(messages: DataFrame) -> DataFrame:
-    """Replies of the messages table, ``ts`` and ``thread_ts`` formatted (P5)."""
+    """Replies of the messages table, ``ts`` and ``thread_ts`` formatted."""
     return (
         messages.where(~is_root())
         .withColumn("ts", epoch_to_string("ts"))

@@ -22,7 +22,7 @@ MIN_WEIGHT = 10
 
 
 def interaction_pairs(kept: DataFrame, kind: str) -> DataFrame:
-    """``(source, target)`` rows: replier to thread owner, or reactor to message owner (P11)."""
+    """``(source, target)`` rows: replier to thread owner, or reactor to message owner."""
     if kind == REPLY:
         return kept.where(F.col("parent_user_id").isNotNull()).select(
             F.col("user").alias("source"), F.col("parent_user_id").alias("target")
@@ -33,17 +33,17 @@ def interaction_pairs(kept: DataFrame, kind: str) -> DataFrame:
 
 
 def drop_self_interactions(pairs: DataFrame) -> DataFrame:
-    """Drop rows whose ends are equal; a null end is dropped too (P12)."""
+    """Drop rows whose ends are equal; a null end is dropped too."""
     return pairs.where(F.col("source") != F.col("target"))
 
 
 def edge_weights(pairs: DataFrame) -> DataFrame:
-    """Directed ``(target, source, weight)``: interactions per pair (A6)."""
+    """Directed ``(target, source, weight)``: interactions per pair."""
     return pairs.groupBy("target", "source").agg(F.count(F.lit(1)).alias("weight"))
 
 
 def strong_edges(edges: DataFrame, min_weight: int = MIN_WEIGHT) -> DataFrame:
-    """Directed edges with ``weight >= min_weight`` (P13)."""
+    """Directed edges with ``weight >= min_weight``."""
     return edges.where(F.col("weight") >= min_weight)
 
 
@@ -53,7 +53,7 @@ def directed_edges(kept: DataFrame, kind: str) -> DataFrame:
 
 
 def label_edges(edges: DataFrame, identities: DataFrame) -> DataFrame:
-    """``target, source, weight, target_name, source_name`` by two left joins (J1).
+    """``target, source, weight, target_name, source_name`` by two left joins.
 
     An end with several identity rows repeats the edge once per row, as a
     plain left join does.
@@ -67,26 +67,26 @@ def label_edges(edges: DataFrame, identities: DataFrame) -> DataFrame:
 
 
 def weight_distribution(labelled: DataFrame) -> DataFrame:
-    """Edges per weight (A7)."""
+    """Edges per weight."""
     return labelled.groupBy("weight").agg(F.count(F.lit(1)).alias("distribution"))
 
 
 def graph_nodes(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Distinct ends of the edges, numbered in ascending id order, with a label (U1, W1)."""
+    """Distinct ends of the edges, numbered in ascending id order, with a label."""
     ends = edges.select(F.col("source").alias("id")).union(edges.select(F.col("target").alias("id"))).distinct()
     numbered = dense_index(ends, "id", "node")
     return numbered.join(labels, "id", "left").select("node", "id", "label")
 
 
 def undirected_edges(edges: DataFrame) -> DataFrame:
-    """One edge per unordered pair, keeping the larger directed weight (A8)."""
+    """One edge per unordered pair, keeping the larger directed weight."""
     return edges.groupBy(
         F.least("source", "target").alias("id_a"), F.greatest("source", "target").alias("id_b")
     ).agg(F.max("weight").alias("weight"))
 
 
 def index_edges(undirected: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Undirected edges with node numbers and labels on both ends (J2)."""
+    """Undirected edges with node numbers and labels on both ends."""
     a = nodes.select(F.col("id").alias("id_a"), F.col("node").alias("node_a"), F.col("label").alias("label_a"))
     b = nodes.select(F.col("id").alias("id_b"), F.col("node").alias("node_b"), F.col("label").alias("label_b"))
     return undirected.join(a, "id_a").join(b, "id_b").select(
@@ -97,7 +97,7 @@ def index_edges(undirected: DataFrame, nodes: DataFrame) -> DataFrame:
 def interaction_network(
     kept: DataFrame, members: DataFrame, kind: str, min_weight: int = MIN_WEIGHT
 ) -> dict[str, DataFrame]:
-    """The whole graph job for one kind (L4): nodes, labelled edges, distribution, undirected graph."""
+    """The whole graph job for one kind: nodes, labelled edges, distribution, undirected graph."""
     strong = strong_edges(directed_edges(kept, kind), min_weight)
     ident = identities(members)
     labelled = label_edges(strong, ident)

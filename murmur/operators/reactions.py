@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 
 def reaction_summaries(messages: DataFrame, keep: tuple[str, ...] = ("client_msg_id", "user", "channel_name")) -> DataFrame:
-    """One row per reaction element: ``name``, declared ``count``, ``users``, ``listed`` (X1)."""
+    """One row per reaction element: ``name``, declared ``count``, ``users``, ``listed``."""
     return (
         messages.select(*keep, F.explode("reactions").alias("r"))
         .where(F.col("r").isNotNull())
@@ -27,7 +27,7 @@ def reaction_summaries(messages: DataFrame, keep: tuple[str, ...] = ("client_msg
 
 
 def reaction_events(messages: DataFrame, keep: tuple[str, ...] = ("client_msg_id", "channel_name")) -> DataFrame:
-    """One row per listed reactor: ``msg_owner`` (message author), ``name``, ``msg_reactor`` (X2).
+    """One row per listed reactor: ``msg_owner`` (message author), ``name``, ``msg_reactor``.
 
     ``keep`` names further message columns to carry along (for example a
     time or month column).
@@ -40,5 +40,5 @@ def reaction_events(messages: DataFrame, keep: tuple[str, ...] = ("client_msg_id
 
 
 def reaction_counts(events: DataFrame) -> DataFrame:
-    """Reaction rows per emoji, null names left out (A4)."""
+    """Reaction rows per emoji, null names left out."""
     return events.where(F.col("name").isNotNull()).groupBy("name").agg(F.count(F.lit(1)).alias("count"))

@@ -27,12 +27,12 @@ HEADER_ID = "id"
 
 
 def clean_users(users: DataFrame) -> DataFrame:
-    """Drop nested and display-only fields and rows without an id (P6)."""
+    """Drop nested and display-only fields and rows without an id."""
     return users.drop(*[c for c in USER_DROPPED_FIELDS if c in users.columns]).where(F.col("id").isNotNull())
 
 
 def drop_blank_users(users: DataFrame, fields: Sequence[str] = ("name", "real_name", "tz", "tz_label")) -> DataFrame:
-    """Keep rows where none of ``fields`` is the empty string; null is kept (P7).
+    """Keep rows where none of ``fields`` is the empty string; null is kept.
 
     Only text fields are tested, so booleans are never compared with text.
     """
@@ -43,12 +43,12 @@ def drop_blank_users(users: DataFrame, fields: Sequence[str] = ("name", "real_na
 
 
 def identities(users: DataFrame) -> DataFrame:
-    """Identity rows: id not null and not the header value (P10)."""
+    """Identity rows: id not null and not the header value."""
     return users.where(F.col("id").isNotNull() & (F.col("id") != HEADER_ID))
 
 
 def user_subsets(users: DataFrame) -> dict[str, DataFrame]:
-    """Identity, location and status subsets, each keyed by ``id`` (P8)."""
+    """Identity, location and status subsets, each keyed by ``id``."""
     return {
         "users_identity": users.select("id", *USER_IDENTITY_FIELDS),
         "users_location": users.select("id", *USER_LOCATION_FIELDS),
@@ -57,7 +57,7 @@ def user_subsets(users: DataFrame) -> dict[str, DataFrame]:
 
 
 def nest_user_profile(users: DataFrame) -> DataFrame:
-    """Group each member into identifiers, location and status records (P9).
+    """Group each member into identifiers, location and status records.
 
     Missing values stay typed nulls.
     """

@@ -25,7 +25,7 @@ EPOCH_TO_MONDAY = 3 * 86400
 
 
 def activity_over_time(spark: SparkSession, root: str) -> DataFrame:
-    """Daily root and reply counts on one date axis (A1, U2)."""
+    """Daily root and reply counts on one date axis."""
     kept = load_kept(spark, root, time=True, require=("ts",))
     return activity_series(
         {
@@ -44,7 +44,7 @@ GROUP BY 1, 2
 
 
 def monthly_avg_daily_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Mean daily root count per month, over days with a root (A2)."""
+    """Mean daily root count per month, over days with a root."""
     kept = load_kept(spark, root, time=True, require=("ts",))
     return monthly_avg_daily(daily_message_counts(kept.where(is_root())))
 

@@ -1,4 +1,4 @@
-"""The eight datasets behind the community dashboard, produced in one run (L5).
+"""The eight datasets behind the community dashboard, produced in one run.
 
 Activity over time, the largest time zones, the most used emoji, the top
 terms, the reply and reaction graphs and their weight distributions.  The

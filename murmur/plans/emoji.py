@@ -23,7 +23,7 @@ LIMIT 10
 
 
 def top_reactions(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:
-    """The ``limit`` most used emoji, one reaction row per listed reactor (T2)."""
+    """The ``limit`` most used emoji, one reaction row per listed reactor."""
     counts = reaction_counts(reaction_events(load_kept(spark, root, require=("reactions",))))
     return top_k(counts, limit, [F.desc("count"), F.asc("name")]).select("rank", "name", "count")
 
@@ -117,7 +117,7 @@ FROM e a JOIN e b ON a.rid = b.rid AND a.name < b.name GROUP BY 1, 2
 
 
 def reaction_summaries(spark: SparkSession, root: str) -> DataFrame:
-    """One row per (message, emoji) with the declared count and listed reactors (X1)."""
+    """One row per (message, emoji) with the declared count and listed reactors."""
     return summarize_reactions(load_kept(spark, root, require=("reactions",))).select(
         "client_msg_id", "user", "channel_name", "name", "count", "users", "listed"
     )

@@ -25,7 +25,7 @@ STATUS_ORDER = ("updated", "deleted", "name")
 
 
 def timezone_counts(users: DataFrame) -> DataFrame:
-    """Members per (tz, tz_label); rows with a null in either are left out (A3)."""
+    """Members per (tz, tz_label); rows with a null in either are left out."""
     return (
         users.where(F.col("tz").isNotNull() & F.col("tz_label").isNotNull())
         .groupBy("tz", "tz_label")
@@ -34,7 +34,7 @@ def timezone_counts(users: DataFrame) -> DataFrame:
 
 
 def top_timezones(spark: SparkSession, root: str, limit: int = 30) -> DataFrame:
-    """The ``limit`` largest time-zone groups of member rows (T1)."""
+    """The ``limit`` largest time-zone groups of member rows."""
     counts = timezone_counts(clean_users(load_members(spark, root)))
     order = [F.desc("count"), F.asc("tz"), F.asc("tz_label")]
     return top_k(counts, limit, order).select("rank", "tz", "tz_label", "count")
@@ -52,7 +52,7 @@ LIMIT 30
 
 
 def complete_members(spark: SparkSession, root: str) -> DataFrame:
-    """Member rows whose text fields are all non-empty (the optional blank filter, P7)."""
+    """Member rows whose text fields are all non-empty (the optional blank filter)."""
     return drop_blank_users(clean_users(load_members(spark, root))).select(*COMPLETE_MEMBER_COLUMNS)
 
 
@@ -66,7 +66,7 @@ WHERE id IS NOT NULL
 
 
 def member_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """Each member row as identifiers, location and status records (P9)."""
+    """Each member row as identifiers, location and status records."""
     return nest_user_profile(clean_users(load_members(spark, root)))
 
 

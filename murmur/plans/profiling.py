@@ -15,7 +15,7 @@ from murmur.sources.json_export import read_json_inferred as read_inferred
 
 
 def distinct_values(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct values, null included, of subtype, type and reaction names, with row counts (A5)."""
+    """Distinct values, null included, of subtype, type and reaction names, with row counts."""
     use_utc(spark)
     raw = tables.chat_messages(spark, root)
     subtype = raw.groupBy(F.col("subtype").alias("value")).agg(F.count(F.lit(1)).alias("rows"))
@@ -40,7 +40,7 @@ UNION ALL SELECT 'reaction_name', r.name, count(*) FROM (SELECT unnest(reactions
 
 
 def null_columns(df: DataFrame, table_name: str) -> DataFrame:
-    """``(table_name, column_name)`` for every top-level column with no non-null value (A10).
+    """``(table_name, column_name)`` for every top-level column with no non-null value.
 
     One aggregate counts the non-null values of every column in a single
     scan; the counts are then unpivoted and the zeros kept.  An empty table
@@ -60,7 +60,7 @@ def all_null_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_date_range(spark: SparkSession, root: str) -> DataFrame:
-    """First and last day, files and months of each channel's export, from file names (A11)."""
+    """First and last day, files and months of each channel's export, from file names."""
     use_utc(spark)
     files = tables.chat_messages(spark, root).select("channel_name", "file_name").distinct()
     day = F.regexp_replace("file_name", r"\.json$", "")
@@ -81,7 +81,7 @@ FROM chat_messages GROUP BY channel_name
 
 
 def message_table_shape(spark: SparkSession, root: str) -> DataFrame:
-    """Row and column counts of the messages, root messages and thread replies tables (A9)."""
+    """Row and column counts of the messages, root messages and thread replies tables."""
     kept = load_kept(spark, root)
     counts = kept.agg(F.count(F.lit(1)).alias("all"), F.count_if(is_root()).alias("roots"))
     return counts.select(
@@ -103,7 +103,7 @@ UNION ALL SELECT 'thread_replies', count(*), 9 FROM kept WHERE parent_user_id IS
 
 
 def message_timestamps(spark: SparkSession, root: str) -> DataFrame:
-    """Message epochs as whole-second UTC timestamps and ``yyyy-MM-dd HH:mm:ss`` text (F5, F6)."""
+    """Message epochs as whole-second UTC timestamps and ``yyyy-MM-dd HH:mm:ss`` text."""
     use_utc(spark)
     raw = tables.chat_messages(spark, root)
     return raw.select(
@@ -191,7 +191,7 @@ def schema_fields(df: DataFrame) -> list[tuple[str, str, bool]]:
 
 
 def read_json_inferred(spark: SparkSession, root: str) -> DataFrame:
-    """Write both exports as raw JSON records, read them back without a schema, report what Spark finds (S3).
+    """Write both exports as raw JSON records, read them back without a schema, report what Spark finds.
 
     The inferred schema is metadata of bounded size; only it passes through
     the driver.

@@ -39,7 +39,7 @@ def _dictionaries(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
 
 
 def normalized_corpus(spark: SparkSession, root: str) -> DataFrame:
-    """Each root message as its content lemmas in order, joined by spaces (N1-N4)."""
+    """Each root message as its content lemmas in order, joined by spaces."""
     lemmas, stops = _dictionaries(spark, root)
     roots = _roots(spark, root).withColumn("no_text", F.col("text").isNull())
     rows = lemma_rows(roots, lemmas, stops, keep_empty=True, carry=("client_msg_id", "no_text"))
@@ -58,12 +58,12 @@ def _content_rows(spark: SparkSession, root: str, time: bool = False) -> DataFra
 
 
 def term_frequencies(spark: SparkSession, root: str) -> DataFrame:
-    """Every term's count after stop words, numbers and plural folding (N5)."""
+    """Every term's count after stop words, numbers and plural folding."""
     return folded_counts(term_counts(_content_rows(spark, root)))
 
 
 def term_collocations(spark: SparkSession, root: str) -> DataFrame:
-    """Adjacent lemma pairs whose log-likelihood ratio exceeds 30 (N6)."""
+    """Adjacent lemma pairs whose log-likelihood ratio exceeds 30."""
     rows = materialize(_content_rows(spark, root))
     counts = term_counts(rows)
     total = rows.agg(F.count(F.lit(1))).scalar()
@@ -72,7 +72,7 @@ def term_collocations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_terms(spark: SparkSession, root: str, limit: int = TOP_TERMS) -> DataFrame:
-    """The ``limit`` most discussed terms, word pairs included, weighted by the largest count (T3).
+    """The ``limit`` most discussed terms, word pairs included, weighted by the largest count.
 
     Lemmas are folded to their singulars first; adjacent folded lemmas whose
     log-likelihood ratio exceeds the threshold become a term ``"a b"`` of

@@ -22,7 +22,7 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table of the workspace (S4: read a clean table back)."""
+    """Read one table of the workspace (also used to read a clean table back)."""
     return spark.read.parquet(table_path(root, name))
 
 
