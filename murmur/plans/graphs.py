@@ -14,7 +14,8 @@ from murmur.operators.network import (
     interaction_network,
 )
 from murmur.operators.users import member_offsets
-from murmur.plans.common import KEPT_CTE, REACTION_EVENTS_CTE, load_kept, load_members
+from murmur.plans.common import KEPT_CTE, REACTION_EVENTS_CTE, load_kept, load_members, run_all
+from murmur.session import new_run_dir
 
 # Mentions in raw text: '<@' + an id of upper-case letters and digits + '>'.
 MENTION_ID_PATTERN = r"<@([A-Z0-9]+)>"
@@ -26,14 +27,31 @@ def network(spark: SparkSession, root: str, kind: str, min_weight: int = MIN_WEI
     return interaction_network(load_kept(spark, root, require=needs), load_members(spark, root), kind, min_weight)
 
 
+def write_network(spark: SparkSession, root: str, kind: str, out: str, min_weight: int = MIN_WEIGHT) -> dict[str, str]:
+    """Write one graph's tables under ``out`` as concurrent jobs: nodes ``(node, id, label)``,
+    labelled directed edges ``(target, source, weight, target_name, source_name)``, the weight
+    distribution, and the numbered undirected graph.  Returns table -> path.
+    """
+    frames = network(spark, root, kind, min_weight)
+    paths = {name: f"{out}/{name}" for name in frames}
+    run_all([lambda n=n: frames[n].write.mode("overwrite").parquet(paths[n]) for n in frames])
+    return paths
+
+
 def reply_network(spark: SparkSession, root: str) -> DataFrame:
-    """Undirected graph of strong reply ties, with node numbers and labels."""
-    return network(spark, root, REPLY)["graph"]
+    """Undirected graph of strong reply ties, with node numbers and labels.
+
+    The nodes, labelled edges and weight distribution are written beside it.
+    """
+    return spark.read.parquet(write_network(spark, root, REPLY, new_run_dir(spark, "reply-network"))["graph"])
 
 
 def reaction_network(spark: SparkSession, root: str) -> DataFrame:
-    """Undirected graph of strong reaction ties, with node numbers and labels."""
-    return network(spark, root, REACTION)["graph"]
+    """Undirected graph of strong reaction ties, with node numbers and labels.
+
+    The nodes, labelled edges and weight distribution are written beside it.
+    """
+    return spark.read.parquet(write_network(spark, root, REACTION, new_run_dir(spark, "reaction-network"))["graph"])
 
 
 def reply_weight_distribution(spark: SparkSession, root: str) -> DataFrame:

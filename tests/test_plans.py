@@ -15,10 +15,18 @@ def _plan(df) -> str:
     return buf.getvalue()
 
 
+def reply_graph(spark, root):
+    return graphs.network(spark, root, graphs.REPLY)["graph"]
+
+
+def reaction_graph(spark, root):
+    return graphs.network(spark, root, graphs.REACTION)["graph"]
+
+
 NARROW = [
     emoji.top_reactions,
-    graphs.reply_network,
-    graphs.reaction_network,
+    reply_graph,
+    reaction_graph,
     graphs.member_degree,
     activity.monthly_active_members,
     activity.local_hour_activity,
