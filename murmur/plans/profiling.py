@@ -205,3 +205,11 @@ def read_json_inferred(spark: SparkSession, root: str) -> DataFrame:
         inferred = read_inferred(spark, path)
         fields += [(name, i, *f) for i, f in enumerate(schema_fields(inferred))]
     return spark.createDataFrame(fields, "table_name string, position int, field string, type string, nullable boolean")
+
+
+ALL_NULL_COLUMNS_SQL = """
+WITH m AS (UNPIVOT (SELECT count(COLUMNS(*)) FROM chat_messages) ON COLUMNS(*) INTO NAME column_name VALUE n),
+u AS (UNPIVOT (SELECT count(COLUMNS(*)) FROM chat_members) ON COLUMNS(*) INTO NAME column_name VALUE n)
+SELECT 'chat_messages' AS table_name, column_name FROM m WHERE n = 0
+UNION ALL SELECT 'chat_members', column_name FROM u WHERE n = 0
+"""
