@@ -23,6 +23,8 @@ from murmur.session import shared_dir
 BROADCAST_NODES = 2_000_000
 
 
+# PageRank rounds between checkpoints (its plan grows by one round at a time).
+PAGERANK_CHECKPOINT_EVERY = 5
 # Rows per partition of a round's checkpointed per-node table.
 NODES_PER_PARTITION = 200_000
 
@@ -129,40 +131,59 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
     ``edges`` holds directed ``(source, target, weight)``.  rank(v) =
     (1 - d)/n + d * (sum over u->v of rank(u) * w(u,v) / out_weight(u)
     + sum of dangling ranks / n), from 1/n until no rank moves by more than
-    ``tol``.  The dangling mass of a round is carried as a one-row column
-    computed in the same aggregate that tests convergence.
+    ``tol``.
+
+    Every node also gets a zero-weight edge to itself, which carries its
+    previous rank and dangling flag through the same join and aggregate as
+    its incoming contributions.  A round therefore reads the previous ranks
+    once, its plan grows by one round at a time, and it is enough to
+    checkpoint every ``PAGERANK_CHECKPOINT_EVERY`` rounds; in between, each
+    round is held in memory, fully computed by the aggregate that measures
+    convergence and the dangling mass.
     """
     out_w = edges.groupBy("source").agg(F.sum("weight").alias("out_w"))
-    norm = edges.join(out_w, "source").select("source", "target", (F.col("weight") / F.col("out_w")).alias("p")).persist()
+    weighted = edges.join(out_w, "source").select(
+        "source", "target", (F.col("weight") / F.col("out_w")).alias("p"), F.lit(False).alias("self")
+    )
     ends = edges.select(F.col("source").alias("id")).union(edges.select(F.col("target").alias("id"))).distinct()
     nodes_df = ends.join(out_w.select(F.col("source").alias("id"), F.lit(False).alias("has_out")), "id", "left").select(
         "id", F.col("has_out").isNull().alias("dangling")
     )
     ranks = _cut(nodes_df)
     n = ranks.count()
+    loops = ranks.select(F.col("id").alias("source"), F.col("id").alias("target"), F.lit(0.0).alias("p"), F.lit(True).alias("self"))
+    links = _cut(weighted.unionByName(loops))
     ranks = ranks.withColumn("rank", F.lit(1.0 / n))
     dangling_mass = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
     base = (1 - damping) / n
+    held = None
     for round_no in range(1, max_rounds + 1):
-        contrib = (
-            norm.join(_small(ranks.select(F.col("id").alias("source"), "rank"), n), "source")
-            .groupBy(F.col("target").alias("id"))
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
+        flow = links.join(
+            _small(ranks.select(F.col("id").alias("source"), "rank", "dangling"), n), "source"
+        ).groupBy(F.col("target").alias("id")).agg(
+            F.sum(F.when(~F.col("self"), F.col("rank") * F.col("p"))).alias("c"),
+            F.max(F.when(F.col("self"), F.col("rank"))).alias("old"),
+            F.max(F.when(F.col("self"), F.col("dangling"))).alias("dangling"),
         )
-        new = ranks.select("id", "dangling", F.col("rank").alias("old")).join(contrib, "id", "left").select(
+        new = flow.select(
             "id",
             "dangling",
             "old",
             (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling_mass / n))).alias("rank"),
         )
-        new = _cut(new, n)
+        if round_no % PAGERANK_CHECKPOINT_EVERY == 0:
+            new = _cut(new, n)
+        else:
+            new = new.persist()
         stats = new.agg(
             F.max(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
             F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
         ).first()
+        if held is not None:
+            held.unpersist()
+        held = new if round_no % PAGERANK_CHECKPOINT_EVERY else None
         ranks = new.select("id", "dangling", "rank")
         dangling_mass = stats["dangling"]
         if stats["delta"] is not None and stats["delta"] <= tol:
             break
-    norm.unpersist()
     return ranks.select("id", "rank")
