@@ -105,10 +105,7 @@ def label_propagation(weighted: DataFrame, max_rounds: int = 20) -> DataFrame:
             .agg(F.sum("weight").alias("score"))
         )
         own = labels.withColumnRenamed("label", "old")
-        best = scores.join(_small(own, nodes), "id").groupBy("id", "old").agg(
-            F.max(F.struct("score", F.col("label") == F.col("old"), -F.hash("label"), "label")).alias("top"),
-            F.max("score").alias("top_score"),
-        )
+        best = scores.join(_small(own, nodes), "id").groupBy("id", "old").agg(F.max("score").alias("top_score"))
         # Among the best-scoring labels: keep the current one if present, else the least label.
         kept = scores.join(best.select("id", "top_score", "old"), "id").where(F.col("score") == F.col("top_score"))
         choice = kept.groupBy("id", "old").agg(
