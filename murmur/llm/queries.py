@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm import decontamination, language_model, mixing, pii, quality_classifier, quality_rules, token_files, toxicity
+from murmur.llm import decontamination, language_model, line_dedup, mixing, near_duplicates, pii, quality_classifier, quality_rules, token_files, toxicity
 from murmur.llm.texts import is_held_out
 from murmur.session import materialize, new_run_dir
 from murmur.sources.tables import read_table
@@ -101,3 +101,15 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", is_held_out(fold=1).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
     )
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: how many shingles it has, and the smallest id that links lead to."""
+    groups = materialize(near_duplicates.shingle_groups(read_table(spark, root, "documents")))
+    least = groups.filter("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("least"))
+    return groups.join(least, "group", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+
+
+def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its text without lines that an earlier line repeats but for one word."""
+    return line_dedup.drop_repeated_lines(read_table(spark, root, "documents").select("doc_id", "text"))
