@@ -33,7 +33,7 @@ MARK = b"\xff"
 # A word or trie node is frequent if it is at least one in so many; so no more of them can be.
 FREQUENT = 4_000_000
 # Different words held at once while counting, different words cut up at once, and bytes scored at once.
-MOST_WORDS, SLICE_WORDS, RUN_BYTES = 1_000_000, 200_000, 12_000_000
+MOST_WORDS, SLICE_WORDS, RUN_BYTES = 400_000, 100_000, 4_000_000
 
 
 def word_keys(words: list[bytes]) -> np.ndarray:
