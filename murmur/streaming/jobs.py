@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +13,8 @@ from murmur.plans.loads import message_tables
 # A row counts towards its UTC day only if its file was written at most this
 # long after the day started (the day itself plus two days).
 ARRIVAL_HORIZON = "72 hours"
-# Event-time watermark for the daily counts' state.  It trails the latest
-# message time by more than the arrival horizon, so no row that passes the
-# horizon rule is dropped as late while files arrive in order.
-STATE_WATERMARK = "7 days"
+
+PUBLISHED = "channel_name string, date string, messages bigint, through string"
 
 
 def _run(query, timeout: float | None = None) -> None:
@@ -69,30 +68,48 @@ def read_upserts(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
 
 
 def daily_counts(source: DataFrame, out: str, checkpoint: str, trigger_once: bool = True) -> None:
-    """Maintain per (channel, UTC day) message counts, ignoring rows filed too late.
+    """Count messages per (channel, UTC day), ignoring rows filed too late.
 
-    A row counts only if its file was modified within ``ARRIVAL_HORIZON``
-    of the start of its day; rows without a time are dropped.  State is kept
-    per day in the checkpoint and expires by an event-time watermark.
+    A row counts only if its file was modified within ``ARRIVAL_HORIZON`` of
+    the start of its day; rows without a time are dropped.  Every micro-batch
+    writes the counts of its own rows under its batch id, so files may come in
+    any order and a replay replaces what it wrote.  ``publish_days`` adds them up.
     """
     kept = with_time(kept_messages(source)).where(F.col("time").isNotNull())
-    day_start = F.date_trunc("day", "time")
-    timely = kept.where(F.col("file_modified") < day_start + F.expr(f"INTERVAL {ARRIVAL_HORIZON}"))
-    counts = (
-        timely.withWatermark("time", STATE_WATERMARK)
-        .groupBy("channel_name", F.window("time", "1 day").alias("day"))
-        .agg(F.count(F.lit(1)).alias("messages"))
-        .select("channel_name", F.date_format("day.start", "yyyy-MM-dd").alias("date"), "messages")
-    )
-    writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert_by_batch(out))
-    )
+    timely = kept.where(F.col("file_modified") < F.date_trunc("day", "time") + F.expr(f"INTERVAL {ARRIVAL_HORIZON}"))
+    rows = timely.select("channel_name", F.date_format("time", "yyyy-MM-dd").alias("date"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("channel_name", "date").agg(F.count(F.lit(1)).alias("messages"))
+        counts.write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id:012d}")
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 minute")
     _run(writer.start())
 
 
+def publish_days(spark: SparkSession, out: str, through: str) -> DataFrame:
+    """Publish each day's final count, once, and return all published days.
+
+    ``through`` (``yyyy-MM-dd HH:mm:ss``, UTC) says that every file modified
+    before it has been counted.  Days whose arrival horizon ended by then, and
+    that no earlier call published, are added; a repeated call changes nothing.
+    """
+    published = f"{out}/published"
+    try:
+        last = spark.read.schema(PUBLISHED).parquet(published).agg(F.max("through")).first()[0]
+    except AnalysisException:  # nothing has been published
+        last = None
+    closed = F.date_format(F.to_timestamp("date") + F.expr(f"INTERVAL {ARRIVAL_HORIZON}"), "yyyy-MM-dd HH:mm:ss")
+    if last is None or last < through:
+        counts = spark.read.parquet(f"{out}/counts").groupBy("channel_name", "date").agg(F.sum("messages").alias("messages"))
+        days = counts.where((closed <= through) & (closed > (last or "")))
+        # The row without a day remembers the call when no day was due.
+        mark = spark.createDataFrame([(None, None, None, through)], PUBLISHED)
+        days.withColumn("through", F.lit(through)).unionByName(mark).coalesce(1).write.mode("append").parquet(published)
+    return spark.read.schema(PUBLISHED).parquet(published).where("date IS NOT NULL").drop("through")
+
+
 def emoji_totals(source: DataFrame, out: str, checkpoint: str, trigger_once: bool = True) -> None:
     """Maintain running reaction totals per emoji as message files arrive."""
     events = reaction_events(kept_messages(source)).where(F.col("name").isNotNull())

@@ -69,3 +69,16 @@ def test_dashboard_writes_all_eight_datasets(spark, data_root):
     assert counts["activity"] > 0 and counts["top_timezones"] > 0
     series = {r.series for r in spark.read.parquet(paths["activity"]).select("series").distinct().collect()}
     assert series == {"messages_daily", "thread_replies_daily"}
+
+
+def test_quarantine_keeps_earlier_months_and_takes_clean_batches(spark, odd_root):
+    lake = _lake()
+    raw = tables.chat_messages(spark, odd_root)
+    clean = curation.classify_messages(raw).where("reason IS NULL").drop("reason")
+    curation.quarantine(spark, loads.select_range(clean, None, "2021-01", "2021-01"), lake)
+    assert curation.read_quarantine(spark, lake).count() == 0
+    months = ("2021-02", "2021-03")
+    for month in (*months, months[0]):
+        curation.quarantine(spark, loads.select_range(raw, None, month, month), lake)
+    expected = curation.classify_messages(loads.select_range(raw, None, *months)).where("reason IS NOT NULL").count()
+    assert curation.read_quarantine(spark, lake).count() == expected > 0

@@ -57,8 +57,26 @@ def test_ingest_daily_counts_and_emoji_totals_across_a_restart(spark):
     assert streamed.select(*cols).exceptAll(batch).count() == 0 and batch.exceptAll(streamed.select(*cols)).count() == 0
     assert {r.client_msg_id: r.month for r in streamed.collect()} == {"m1": "2022-01", "m3": "2022-01", "m4": "2022-02", "m5": "2022-02"}
 
-    daily = {(r.channel_name, r.date): r.messages for r in jobs.read_upserts(spark, f"{base}/daily", ["channel_name", "date"]).collect()}
+    daily = {(r.channel_name, r.date): r.messages for r in jobs.publish_days(spark, f"{base}/daily", "2022-03-01 00:00:00").collect()}
     assert daily == {("general", "2022-01-31"): 2, ("general", "2022-02-01"): 1}
 
     emoji = {r.name: r["count"] for r in jobs.read_upserts(spark, f"{base}/emoji", ["name"]).collect()}
     assert emoji == {"+1": 3, "eyes": 1}
+
+
+def test_daily_counts_take_files_in_any_order_and_publish_each_day_once(spark):
+    base = tempfile.mkdtemp(prefix="murmur-stream-")
+    landing, out = f"{base}/landing", f"{base}/daily"
+    # Made-up messages, one a day for forty days; the newest file lands first.
+    first = dt.datetime(2022, 1, 1, 12, tzinfo=UTC)
+    days = [first + dt.timedelta(days=n) for n in range(40)]
+    rows = [_row(f"m{n}", "U1", f"{int(d.timestamp())}.000001", f"{d:%Y-%m-%d}.json", d) for n, d in enumerate(days)]
+    for row in reversed(rows):
+        spark.createDataFrame([row], LANDED_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    jobs.daily_counts(landed_messages(spark, landing, 7), out, f"{base}/checkpoint")
+
+    early = jobs.publish_days(spark, out, "2022-01-11 00:00:00").collect()
+    assert sorted(r.date for r in early) == [f"2022-01-{d:02d}" for d in range(1, 9)]
+    for _ in range(2):
+        every = jobs.publish_days(spark, out, "2022-12-31 00:00:00").collect()
+        assert sorted((r.date, r.messages) for r in every) == [(f"{d:%Y-%m-%d}", 1) for d in days]
