@@ -82,3 +82,32 @@ def test_quarantine_keeps_earlier_months_and_takes_clean_batches(spark, odd_root
         curation.quarantine(spark, loads.select_range(raw, None, month, month), lake)
     expected = curation.classify_messages(loads.select_range(raw, None, *months)).where("reason IS NOT NULL").count()
     assert curation.read_quarantine(spark, lake).count() == expected > 0
+
+
+def test_registered_tables_show_months_loaded_later(spark, data_root):
+    lake, database = _lake(), "later_months"
+    raw = tables.chat_messages(spark, data_root)
+    loads.backfill(spark, raw, lake, first_month="2021-01", last_month="2021-02", database=database)
+    names = loads.register_message_tables(spark, lake, database)
+    before = spark.table(names["root_messages"]).count()
+    loads.backfill(spark, raw, lake, first_month="2021-03", last_month="2021-03", database=database)
+    after = spark.table(names["root_messages"])
+    assert after.count() == read_lake_table(spark, f"{lake}/root_messages").count() > before
+    assert {r.month for r in after.select("month").distinct().collect()} == {"2021-01", "2021-02", "2021-03"}
+
+
+def test_numeric_channel_names_stay_text(spark, data_root):
+    lake, database = _lake(), "numeric_channels"
+    raw = tables.chat_messages(spark, data_root).withColumn("channel_name", F.lit("007"))
+    assert {r.channel_name for r in loads.backfill(spark, raw, lake).select("channel_name").distinct().collect()} == {"007"}
+    roots = spark.table(loads.register_message_tables(spark, lake, database)["root_messages"])
+    assert roots.count() == roots.where("channel_name = '007'").count() > 0
+    assert roots.first().channel_name == "007"
+
+
+def test_dashboard_reads_text_for_terms_only(spark, data_root):
+    from murmur.plans import dashboard
+
+    for name, frame in dashboard.dashboard_frames(spark, data_root).items():
+        scanned = frame._jdf.queryExecution().executedPlan().toString()
+        assert name == "top_terms" or "text:string" not in scanned, name
