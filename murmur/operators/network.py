@@ -98,7 +98,11 @@ def interaction_network(
     kept: DataFrame, members: DataFrame, kind: str, min_weight: int = MIN_WEIGHT
 ) -> dict[str, DataFrame]:
     """The whole graph job for one kind: nodes, labelled edges, distribution, undirected graph."""
-    strong = strong_edges(directed_edges(kept, kind), min_weight)
+    return network_tables(strong_edges(directed_edges(kept, kind), min_weight), members)
+
+
+def network_tables(strong: DataFrame, members: DataFrame) -> dict[str, DataFrame]:
+    """The four tables of a graph from its strong directed edges."""
     ident = identities(members)
     labelled = label_edges(strong, ident)
     nodes = graph_nodes(strong, member_labels(members))

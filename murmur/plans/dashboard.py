@@ -11,16 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.operators.activity import activity_series, daily_message_counts
-from murmur.operators.messages import is_root, kept_messages, with_time
-from murmur.operators.network import REACTION, REPLY, interaction_network
+from murmur.operators.messages import is_root
+from murmur.operators.network import REACTION, REPLY, network_tables
 from murmur.operators.ranking import top_k
 from murmur.operators.reactions import reaction_counts, reaction_events
 from murmur.operators.users import clean_users
 from murmur.plans import terms
-from murmur.plans.common import run_all
+from murmur.plans.common import load_kept, load_members, run_all
+from murmur.plans.graphs import written_edges
 from murmur.plans.members import timezone_counts
-from murmur.session import new_run_dir, use_utc
-from murmur.sources import tables
+from murmur.session import new_run_dir
 
 DATASETS = (
     "activity",
@@ -34,11 +34,15 @@ DATASETS = (
 )
 
 
-def dashboard_frames(spark: SparkSession, root: str, kept: DataFrame, members: DataFrame) -> dict[str, DataFrame]:
-    """The eight dashboard datasets as lazy DataFrames over shared inputs."""
-    timed = with_time(kept)
-    replies = interaction_network(kept, members, REPLY)
-    reactions = interaction_network(kept, members, REACTION)
+def dashboard_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The eight dashboard datasets; each reads only the message columns it uses.
+
+    The strong edges of both graphs are computed and written here, once.
+    """
+    members = load_members(spark, root)
+    timed = load_kept(spark, root, time=True, require=("ts",))
+    replies = network_tables(written_edges(spark, root, REPLY), members)
+    reactions = network_tables(written_edges(spark, root, REACTION), members)
     return {
         "activity": activity_series(
             {
@@ -47,7 +51,7 @@ def dashboard_frames(spark: SparkSession, root: str, kept: DataFrame, members: D
             }
         ),
         "top_timezones": top_k(timezone_counts(clean_users(members)), 30, [F.desc("count"), F.asc("tz"), F.asc("tz_label")]),
-        "top_reactions": top_k(reaction_counts(reaction_events(kept)), 10, [F.desc("count"), F.asc("name")]),
+        "top_reactions": top_k(reaction_counts(reaction_events(load_kept(spark, root, require=("reactions",)))), 10, [F.desc("count"), F.asc("name")]),
         "top_terms": terms.top_terms(spark, root),
         "reply_network": replies["graph"],
         "reaction_network": reactions["graph"],
@@ -57,16 +61,9 @@ def dashboard_frames(spark: SparkSession, root: str, kept: DataFrame, members: D
 
 
 def build_dashboard(spark: SparkSession, root: str, out: str) -> dict[str, str]:
-    """Write the eight datasets as Parquet under ``out`` as concurrent jobs; returns dataset -> path.
-
-    Each dataset's plan reads only the columns it uses from the shared
-    tables; the jobs run side by side on the same executors.
-    """
-    use_utc(spark)
-    kept = kept_messages(tables.chat_messages(spark, root))
-    members = tables.chat_members(spark, root)
+    """Write the eight datasets as Parquet under ``out`` as concurrent jobs; returns dataset -> path."""
     paths = {name: f"{out}/{name}" for name in DATASETS}
-    frames = dashboard_frames(spark, root, kept, members)
+    frames = dashboard_frames(spark, root)
     run_all([lambda n=n: frames[n].write.mode("overwrite").parquet(paths[n]) for n in DATASETS], workers=8)
     return paths
 

@@ -12,10 +12,12 @@ from murmur.operators.network import (
     REPLY,
     directed_edges,
     interaction_network,
+    network_tables,
+    strong_edges,
 )
 from murmur.operators.users import member_offsets
 from murmur.plans.common import KEPT_CTE, REACTION_EVENTS_CTE, load_kept, load_members, run_all
-from murmur.session import new_run_dir
+from murmur.session import materialize, new_run_dir
 
 # Mentions in raw text: '<@' + an id of upper-case letters and digits + '>'.
 MENTION_ID_PATTERN = r"<@([A-Z0-9]+)>"
@@ -27,12 +29,18 @@ def network(spark: SparkSession, root: str, kind: str, min_weight: int = MIN_WEI
     return interaction_network(load_kept(spark, root, require=needs), load_members(spark, root), kind, min_weight)
 
 
+def written_edges(spark: SparkSession, root: str, kind: str, min_weight: int = MIN_WEIGHT) -> DataFrame:
+    """Strong directed edges, counted once and read back, for jobs that derive several tables from them."""
+    needs = ("parent_user_id",) if kind == REPLY else ("reactions",)
+    return materialize(strong_edges(directed_edges(load_kept(spark, root, require=needs), kind), min_weight))
+
+
 def write_network(spark: SparkSession, root: str, kind: str, out: str, min_weight: int = MIN_WEIGHT) -> dict[str, str]:
     """Write one graph's tables under ``out`` as concurrent jobs: nodes ``(node, id, label)``,
     labelled directed edges ``(target, source, weight, target_name, source_name)``, the weight
     distribution, and the numbered undirected graph.  Returns table -> path.
     """
-    frames = network(spark, root, kind, min_weight)
+    frames = network_tables(written_edges(spark, root, kind, min_weight), load_members(spark, root))
     paths = {name: f"{out}/{name}" for name in frames}
     run_all([lambda n=n: frames[n].write.mode("overwrite").parquet(paths[n]) for n in frames])
     return paths
