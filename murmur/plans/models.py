@@ -11,9 +11,9 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, HashingTF, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from murmur.functions.text import clean_text
@@ -27,6 +27,7 @@ from murmur.sources import tables
 HOLDOUT_START = "2022-01-01"
 TEXT_FEATURES = 1 << 12
 TOPICS = 10
+TOPIC_FEATURES = 1 << 16
 
 
 def labelled_roots(kept: DataFrame) -> DataFrame:
@@ -50,13 +51,12 @@ def labelled_roots(kept: DataFrame) -> DataFrame:
 
 
 def root_features(roots: DataFrame) -> DataFrame:
-    """Columns a model may use: the root's own words, channel, author, hour and weekday, and text shape."""
+    """Columns a model may use: the root's own words, channel, hour and weekday, and text shape."""
     raw = F.coalesce(F.col("text"), F.lit(""))
     text = clean_text(raw)
     return roots.select(
         "*",
         tokenize(text).alias("words"),
-        F.coalesce(F.col("user"), F.lit("")).alias("author"),
         F.hour("time").cast("double").alias("hour"),
         F.dayofweek("time").cast("double").alias("weekday"),
         F.log1p(F.length(text)).alias("log_length"),
@@ -120,29 +120,34 @@ def topic_model(roots: DataFrame, lemmas: DataFrame, stops: DataFrame, model_dir
     """Fit LDA over root-message content lemmas and give each root its main topic.
 
     Returns ``(client_msg_id, channel_name, topic, topic_weight)`` per root
-    row; the fitted model and its top terms per topic are saved.
+    row, with a null topic for a root without content lemmas.  Lemmas are
+    hashed, so none is left out and the model's size does not grow with the
+    vocabulary.  The fitted model and each topic's ten most frequent lemmas
+    are saved.
     """
-    rows = lemma_rows(with_row_id(roots), lemmas, stops, stop_lists=None, drop_numbers=True, keep_empty=True,
+    rows = lemma_rows(with_row_id(roots.withColumn("text", F.coalesce("text", F.lit("")))), lemmas, stops, stop_lists=None, drop_numbers=True, keep_empty=True,
                       carry=("client_msg_id", "channel_name"))
     docs = materialize(lemma_sequences(rows, carry=("client_msg_id", "channel_name")))
-    vectorizer = CountVectorizer(inputCol="lemmas", outputCol="counts", vocabSize=5000, minDF=2.0)
+    vectorizer = HashingTF(inputCol="lemmas", outputCol="counts", numFeatures=TOPIC_FEATURES)
     lda = LDA(featuresCol="counts", k=topics, maxIter=15, optimizer="online", seed=7)
     model = Pipeline(stages=[vectorizer, lda]).fit(docs)
     model.write().overwrite().save(f"{model_dir}/model")
-    described = model.stages[1].describeTopics(10)
-    described.write.mode("overwrite").parquet(f"{model_dir}/topics")
-    dist = vector_to_array("topicDistribution")
-    scored = model.transform(docs).withColumn("d", dist)
+    known = F.size("lemmas") > 0
     best = F.array_max("d")
-    return scored.select(
+    scored = materialize(model.transform(docs).withColumn("d", vector_to_array("topicDistribution")).select(
         "client_msg_id",
         "channel_name",
-        (F.array_position("d", best) - 1).cast("int").alias("topic"),
-        best.alias("topic_weight"),
-    )
+        F.when(known, F.array_position("d", best) - 1).cast("int").alias("topic"),
+        F.when(known, best).alias("topic_weight"),
+        "lemmas",
+    ))
+    counts = scored.select("topic", F.explode("lemmas").alias("lemma")).groupBy("topic", "lemma").count()
+    place = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("count"), "lemma"))
+    counts.withColumn("place", place).where("place <= 10").write.mode("overwrite").parquet(f"{model_dir}/topics")
+    return scored.drop("lemmas")
 
 
 def message_topic_model(spark: SparkSession, root: str) -> DataFrame:
     """Main LDA topic of every root message of the workspace."""
-    roots = load_kept(spark, root, require=("text",)).where(is_root())
+    roots = load_kept(spark, root).where(is_root())
     return topic_model(roots, tables.lemma_forms(spark, root), tables.stop_terms(spark, root), new_run_dir(spark, "topics"))
