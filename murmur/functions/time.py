@@ -19,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An epoch value: optional sign, digits, optional fraction.
-EPOCH_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+EPOCH_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 

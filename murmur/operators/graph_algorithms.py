@@ -14,6 +14,8 @@ uses shuffle joins.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +49,10 @@ def _cut(df: DataFrame, nodes: int | None = None) -> DataFrame:
     return saved
 
 
+def _warn_unsettled(what: str, rounds: int) -> None:
+    warnings.warn(f"{what} had not settled after {rounds} rounds; the result is that of the last one", stacklevel=3)
+
+
 def _small(df: DataFrame, nodes: int) -> DataFrame:
     return F.broadcast(df) if nodes <= BROADCAST_NODES else df
 
@@ -80,6 +86,8 @@ def connected_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
         labels = jumped.select("id", "label")
         if changed == 0:
             break
+    else:
+        _warn_unsettled("connected components", max_rounds)
     both.unpersist()
     return labels.select("id", F.col("label").alias("component"))
 
@@ -118,6 +126,8 @@ def label_propagation(weighted: DataFrame, max_rounds: int = 20) -> DataFrame:
         labels = new.select("id", "label")
         if changed == 0:
             break
+    else:
+        _warn_unsettled("label propagation", max_rounds)
     both.unpersist()
     return labels.select("id", F.col("label").alias("community"))
 
@@ -148,6 +158,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
     )
     ranks = _cut(nodes_df)
     n = ranks.count()
+    if n == 0:
+        return ranks.select("id", F.lit(0.0).alias("rank"))
     loops = ranks.select(F.col("id").alias("source"), F.col("id").alias("target"), F.lit(0.0).alias("p"), F.lit(True).alias("self"))
     links = _cut(weighted.unionByName(loops))
     ranks = ranks.withColumn("rank", F.lit(1.0 / n))
@@ -183,4 +195,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
         dangling_mass = stats["dangling"]
         if stats["delta"] is not None and stats["delta"] <= tol:
             break
+    else:
+        _warn_unsettled("PageRank", max_rounds)
+    if held is not None:
+        ranks = _cut(ranks, n)
+        held.unpersist()
     return ranks.select("id", "rank")

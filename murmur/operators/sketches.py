@@ -5,8 +5,8 @@ N / (k + 1) and never overcounts.  Summaries merge by adding counters and
 subtracting the (k + 1)-th largest value (Agarwal et al., "Mergeable
 Summaries", 2012), which keeps the same bound for the union.  Spark builds
 one summary per partition and group in a single pass (``mapInPandas``), then
-merges the summaries of each group (``applyInPandas``); a group's merge sees
-at most ``k`` rows per input partition.
+merges each group's summaries (``applyInPandas``) in steps of ``FAN_IN``, so a
+merge sees at most ``FAN_IN * (k + 1)`` rows however many partitions there are.
 """
 
 from __future__ import annotations
@@ -14,9 +14,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Summaries that one task merges.
+FAN_IN = 64
+
 
 def _reduce(counts: dict, k: int) -> dict:
     """Keep at most ``k`` counters: subtract the (k + 1)-th largest and drop non-positive ones."""
@@ -43,19 +47,27 @@ def heavy_hitters(rows: DataFrame, group: str, item: str, k: int, share: float)
                 totals[g] = totals.get(g, 0) + int(c)
             for g in list(summaries):
                 summaries[g] = _reduce(summaries[g], k)
-        out = [(g, key, c, 0) for g, s in summaries.items() for key, c in s.items()]
-        out += [(g, None, 0, n) for g, n in totals.items()]
-        yield pd.DataFrame(out, columns=[group, item, "count", "total"])
-
-    partial = rows.mapInPandas(summarize, f"{group} string, {item} string, count long, total long")
+        part = TaskContext.get().partitionId()
+        out = [(g, key, c, 0, part) for g, s in summaries.items() for key, c in s.items()]
+        out += [(g, None, 0, n, part) for g, n in totals.items()]
+        yield pd.DataFrame(out, columns=columns)
 
     def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        total = int(pdf["total"].sum())
+        g, part = pdf[group].iloc[0], int(pdf["part"].iloc[0]) // FAN_IN
         items = pdf[pdf[item].notna()].groupby(item)["count"].sum().to_dict()
         merged = _reduce({key: int(c) for key, c in items.items()}, k)
-        keep = [(pdf[group].iloc[0], key, c) for key, c in merged.items() if c >= share * total]
-        return pd.DataFrame(keep, columns=[group, item, "count"])
+        out = [(g, key, c, 0, part) for key, c in merged.items()] + [(g, None, 0, int(pdf["total"].sum()), part)]
+        return pd.DataFrame(out, columns=columns)
 
-    return partial.groupBy(group).applyInPandas(merge, f"{group} string, {item} string, count long").select(
-        group, item, F.col("count").cast("bigint")
-    )
+    columns = [group, item, "count", "total", "part"]
+    schema = f"{group} string, {item} string, count long, total long, part long"
+    merged, left = rows.mapInPandas(summarize, schema), rows.rdd.getNumPartitions()
+    while True:
+        merged = merged.groupBy(group, F.floor(F.col("part") / FAN_IN)).applyInPandas(merge, schema)
+        left = -(-left // FAN_IN)
+        if left <= 1:
+            break
+    rows_of_group = F.max("total").over(Window.partitionBy(group))
+    return merged.withColumn("rows", rows_of_group).where(
+        F.col(item).isNotNull() & (F.col("count") >= share * F.col("rows"))
+    ).select(group, item, "count")

@@ -1,6 +1,7 @@
 """Approximate reports against exact counts, within their stated error bounds."""
 
 
+from murmur.operators.sketches import heavy_hitters
 from murmur.plans import activity, emoji, threads
 from oracle import duck
 
@@ -81,3 +82,11 @@ def test_member_reply_latency_median_bounds(spark, data_root_mid):
         lo = sum(1 for x in values if x < v)
         hi = sum(1 for x in values if x <= v)
         assert lo - 0.01 * n - 1 <= 0.5 * n <= hi + 0.01 * n + 1, (member, v)
+
+
+def test_heavy_hitters_over_many_partitions(spark):
+    # Made-up rows: one item with half of all rows, the rest spread thin, over more partitions than one merge takes.
+    rows = spark.range(0, 20_000, 1, 150).selectExpr("'g' AS grp", "if(id % 2 = 0, 'often', concat('x', id)) AS item")
+    found = heavy_hitters(rows, "grp", "item", 20, 0.2).collect()
+    assert [r.item for r in found] == ["often"]
+    assert 10_000 - 20_000 / 21 <= found[0]["count"] <= 10_000

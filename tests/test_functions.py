@@ -34,6 +34,7 @@ TIME_CASES = [
     ("1643723999.999900", 1643723999, "2022-02-01 13:59:59"),
     ("1643673600", 1643673600, "2022-02-01 00:00:00"),
     ("-0.5", -1, "1969-12-31 23:59:59"),
+    ("1643673599.999999\n", None, None),
     ("abc", None, None),
     ("", None, None),
     ("1.6e9", None, None),

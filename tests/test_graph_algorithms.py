@@ -80,3 +80,13 @@ def test_dense_index_numbers_in_key_order(spark):
     df = spark.createDataFrame([(i,) for i in ids], "id string").repartition(7)
     got = {r.id: r.node for r in dense_index(df, "id", partitions=5).collect()}
     assert got == {v: i for i, v in enumerate(sorted(ids))}
+
+
+def test_pagerank_without_edges_is_empty(spark):
+    assert pagerank(spark.createDataFrame([], "source string, target string, weight long")).collect() == []
+
+
+def test_unsettled_labels_are_reported(spark):
+    path = spark.createDataFrame([(f"n{i}", f"n{i + 1}") for i in range(9)], "a string, b string")
+    with pytest.warns(UserWarning, match="not settled after 1 rounds"):
+        connected_components(path, max_rounds=1)
