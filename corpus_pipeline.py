@@ -27,8 +27,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group whose members share nine tenths of their runs of five words."""
-    return near_duplicates.drop_near_duplicates(docs, width=5)
+    """One document of every group whose members share four fifths of their runs of five words."""
+    return near_duplicates.drop_near_duplicates(docs, percent=80, width=5)
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

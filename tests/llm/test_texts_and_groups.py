@@ -38,11 +38,12 @@ def folded(text):
     return (text or "").encode().lower().split()
 
 
-def test_near_duplicates_match_all_pairs(docs, rows):
-    sets = [{tuple(w[i : i + 3]) for i in range(max(len(w) - 2, 1))} if (w := folded(r[1])) else set() for r in rows]
+@pytest.mark.parametrize(("percent", "width"), [(90, 3), (80, 5)])
+def test_near_duplicates_match_all_pairs(docs, rows, percent, width):
+    sets = [{tuple(w[i : i + width]) for i in range(max(len(w) - width + 1, 1))} if (w := folded(r[1])) else set() for r in rows]
     group = list(range(len(rows)))
     for i, j in itertools.combinations(range(len(rows)), 2):
-        if sets[i] and 100 * len(sets[i] & sets[j]) >= 90 * len(sets[i] | sets[j]):
+        if sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
             old, new = group[j], group[i]
             group = [new if g == old else g for g in group]
     expected = collections.defaultdict(list)
@@ -50,10 +51,10 @@ def test_near_duplicates_match_all_pairs(docs, rows):
         if s:
             expected[g].append(str(r[0]))
     found = collections.defaultdict(list)
-    for r in near_duplicates.shingle_groups(docs).filter("group IS NOT NULL").collect():
+    for r in near_duplicates.shingle_groups(docs, percent=percent, width=width).filter("group IS NOT NULL").collect():
         found[r.group].append(str(r.doc_id))
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected.values()))
-    kept = near_duplicates.drop_near_duplicates(docs)
+    kept = near_duplicates.drop_near_duplicates(docs, percent=percent, width=width)
     assert kept.columns == docs.columns
     without_words = len({r[:2] for r, s in zip(rows, sets, strict=True) if not s})
     assert kept.count() == len(expected) + without_words
