@@ -1,13 +1,17 @@
 """N-gram Jaccard join: documents whose word shingles overlap enough, by a prefix tree of ordered sets.
 
-Equal sets are one set from the start.  A set may miss only few shingles of a
-similar one.  So most of its shingles must occur in other sets; a sample of
-them, taken by hash, tells which sets can have a partner at all.  These sets
-are put in one global order, rarest shingle first.  Similar ones then share a
-shingle among their first few, and rare shingles lead to small groups that
-contain every link; passages that many texts quote come last and lead nowhere.
-
-A group's sets are stored in a tree in that order; a search walks it with the
+Equal sets are one set from the start.  Two searches lead to small groups that
+contain every link; the similarity asked for decides which one runs:
+
+* From ``PARTS_FROM`` %, similar sets differ in few shingles.  Cut into more
+  parts than that, by hash, they have a part in common, and its seven or so
+  shingles tell texts apart.  At lower similarities the parts become too small.
+* Below, most of a set's shingles must still occur in other sets; a sample of
+  them, taken by hash, tells which sets can have a partner at all.  These are
+  put in one global order, rarest shingle first.  Similar ones then share a
+  shingle among their first few; passages that many texts quote come last.
+
+A group's sets are stored in a tree, rarest shingle first; a search walks it with the
 misses so far and leaves a branch once they exceed what the sizes allow.  The
 members of a large group are dealt into blocks, and a task joins two blocks,
 so its memory has a bound.
@@ -28,6 +32,10 @@ from murmur.llm.texts import batch_texts, measure_texts
 from murmur.operators.graph_algorithms import connected_components
 from murmur.session import materialize
 
+# Least similarity in % for the search by equal parts.
+PARTS_FROM = 90
+# Sizes of one class differ by at most this factor; classes share their number of parts.
+CLASS_RATIO = 1.25
 # Sets in a block.
 BLOCK = 2_000
 
@@ -52,6 +60,36 @@ def shingle_set(text: bytes, width: int = 3) -> np.ndarray:
     return np.unique(runs)
 
 
+def part_keys(shingles: np.ndarray, percent: int) -> list[int]:
+    """Hashes of the set's parts, such that sets similar by ``percent`` have one in common.
+
+    A set of ``n`` shingles and a larger similar one differ in at most
+    ``n * (100 - percent) / percent`` of them.  Nearly empty parts say little;
+    as many as there are parts to spare are left out.
+    """
+    n, mixed = len(shingles), _mix(shingles)
+    own = int(np.log(n) / np.log(CLASS_RATIO) + 1e-9)
+    keys: list[int] = []
+    for size_class in (own, own - 1):
+        largest = int(CLASS_RATIO ** (size_class + 1))
+        if size_class < 0 or n * percent > 100 * largest:
+            continue
+        apart = largest * (100 - percent) // percent
+        spare = (2 + apart // 20) if apart else 0
+        parts = apart + 1 + spare
+        part = (shingles >> np.uint64(20)) % np.uint64(parts)
+        order = np.argsort(part, kind="stable")
+        found, starts, sizes = np.unique(part[order], return_index=True, return_counts=True)
+        sums = np.add.reduceat(mixed[order], starts)
+        if parts - len(found) + int((sizes < 2).sum()) <= spare:
+            found, sums = found[sizes > 1], sums[sizes > 1]
+        elif len(found) < parts:  # empty parts count as equal ones
+            empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), found)
+            found, sums = np.concatenate([found, empty]), np.concatenate([sums, np.zeros(len(empty), np.uint64)])
+        keys.extend(_mix(sums + _mix(found + np.uint64(size_class << 32))).view(np.int64).tolist())
+    return keys
+
+
 def sampled(shingles: np.ndarray, percent: int) -> np.ndarray:
     """The shingles whose hash falls into a fixed share: half as many again as a similar set may miss."""
     return shingles[(shingles >> np.uint64(20)) % np.uint64(1000) < max(15 * (100 - percent), 10)]
@@ -130,26 +168,57 @@ def shingle_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     Repeated rows and equal texts are in one group; null ids are allowed.
     """
 
+    by_parts = percent >= PARTS_FROM
+
     def sign(batch: pa.RecordBatch) -> list[list]:
-        sizes, names, samples = [], [], []
+        sizes, names, keys, seen = [], [], [], set()
         for t in batch_texts(batch, "_text"):
             shingles = shingle_set(t, width)
             name = int(_mix(np.add.reduce(_mix(shingles), keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0]) if len(shingles) else None
             sizes.append(len(shingles))
             names.append(name)
-            samples.append(sampled(shingles, percent).view(np.int64))
-        return [sizes, names, samples]
+            if by_parts:
+                keys.append([] if name is None or name in seen else part_keys(shingles, percent))
+            else:
+                keys.append(sampled(shingles, percent).view(np.int64))
+            seen.add(name)
+        return [sizes, names, keys]
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("_text"), F.xxhash64(doc_id, text).alias("row"))
-    signed = materialize(measure_texts(rows, ["_text"], ["row", "doc_id"], "n_shingles bigint, name bigint, shingles array<bigint>", lambda: sign))
-
-    sets = _sets_with_partners(rows, signed, percent, width)
-    candidates = connected_components(materialize(_rare_links(sets, percent))).select(F.col("id").alias("name"), "component")
-    links = _join_candidates(sets, candidates, percent)
-    groups = connected_components(materialize(links)).select(F.col("id").alias("name"), "component")
+    signed = materialize(measure_texts(rows, ["_text"], ["row", "doc_id"], "n_shingles bigint, name bigint, keys array<bigint>", lambda: sign))
+
+    if by_parts:
+        members = _in_blocks(_key_links(signed.select("name", F.explode("keys").alias("key"))))
+        one = signed.groupBy("name").agg(F.min("row").alias("row")).join(members, "name")
+        sets = _read_sets(rows, one, width)
+    else:
+        likely = _sets_with_partners(rows, signed, percent, width)
+        sets = likely.join(_in_blocks(_key_links(_rare_shingles(likely, percent))), "name")
+    groups = connected_components(materialize(_join_blocks(sets, percent))).select(F.col("id").alias("name"), "component")
     return signed.join(groups, "name", "left").select("row", "doc_id", "n_shingles", F.coalesce("component", "name").alias("group"))
 
 
+def _key_links(keyed: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` that connect all sets with an equal key, from ``(name, key)``."""
+    leads = keyed.groupBy("key").agg(F.min("name").alias("lead"), F.max("name").alias("last")).filter("lead < last")
+    return keyed.join(leads, "key").filter("name <> lead").select(F.col("name").alias("a"), F.col("lead").alias("b")).distinct()
+
+
+def _in_blocks(maybe: DataFrame) -> DataFrame:
+    """``(name, component, blocks, block)``: the group of each set in the links ``maybe``, and its place there."""
+    candidates = connected_components(materialize(maybe)).select(F.col("id").alias("name"), "component")
+    blocks = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    return candidates.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int"))
+
+
+def _read_sets(rows: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
+    """``chosen`` and the ``shingles`` of its rows, whose texts are read again."""
+    return measure_texts(
+        rows.select("row", "_text").join(chosen, "row"), ["_text"], [c for c in chosen.columns if c != "row"], "shingles array<bigint>",
+        lambda: lambda batch: [[shingle_set(t, width).view(np.int64) for t in batch_texts(batch, "_text")]],
+    )
+
+
 def _common_shingles(sets: DataFrame) -> DataFrame:
     """``(name, shingle, often)`` of the shingles that several of the ``(name, shingles)`` have."""
     each = sets.select("name", F.explode("shingles").alias("shingle"))
@@ -163,40 +232,35 @@ def _misses(size: Column, percent: int) -> Column:
 
 def _sets_with_partners(rows: DataFrame, signed: DataFrame, percent: int, width: int) -> DataFrame:
     """``(name, shingles)`` of the different sets whose sampled shingles do not rule out a similar one."""
-    samples = signed.filter("name IS NOT NULL").dropDuplicates(["name"])
+    samples = signed.filter("name IS NOT NULL").withColumnRenamed("keys", "shingles").dropDuplicates(["name"])
     common = _common_shingles(samples).groupBy("name").agg(F.count("*").alias("common"))
     lacking = F.size("shingles") - F.coalesce("common", F.lit(0))
     likely = samples.join(common, "name", "left").filter(lacking <= _misses(F.col("n_shingles"), percent)).select("row", "name")
-    sets = measure_texts(
-        rows.select("row", "_text").join(likely, "row"), ["_text"], ["name"], "shingles array<bigint>",
-        lambda: lambda batch: [[shingle_set(t, width).view(np.int64) for t in batch_texts(batch, "_text")]],
-    )
-    return materialize(sets.dropDuplicates(["name"]))  # repeated rows count once
+    return materialize(_read_sets(rows, likely, width).dropDuplicates(["name"]))
 
 
-def _rare_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(a, b)`` that connect all sets with an equal shingle among their rarest, one more than they may miss."""
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``(name, key)``: the rarest shingles of each set, one more than it may miss, without those that it has alone."""
     common = _common_shingles(sets).groupBy("name").agg(F.sort_array(F.collect_list(F.struct("often", "shingle"))).alias("common"))
     size = F.size("shingles")
     first = _misses(size, percent) + 1 - (size - F.size("common"))  # shingles of this set alone come before all others
-    rare = sets.join(common, "name").select("name", F.explode(F.slice("common", 1, F.greatest(first, F.lit(0)).cast("int"))["shingle"]).alias("shingle"))
-    leads = rare.groupBy("shingle").agg(F.min("name").alias("lead"), F.max("name").alias("last")).filter("lead < last")
-    return rare.join(leads, "shingle").filter("name <> lead").select(F.col("name").alias("a"), F.col("lead").alias("b")).distinct()
+    rarest = F.slice("common", 1, F.greatest(first, F.lit(0)).cast("int"))["shingle"]
+    return sets.join(common, "name").select("name", F.explode(rarest).alias("key"))
 
 
-def _join_candidates(sets: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
-    """Links ``(a, b)`` within the candidate groups."""
-    blocks = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    chosen = candidates.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int"))
+def _join_blocks(sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` within the candidate groups, two blocks at a time."""
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    tasks = sets.join(chosen, "name").withColumn("other", other).select(
+    tasks = sets.withColumn("other", other).select(
         "name", "shingles", "block", "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")
     )
 
     def join(table: pa.Table) -> pa.Table:
-        sets = [s.values.to_numpy().view(np.uint64) for s in table["shingles"]]
-        sides = None if table["i"][0] == table["j"][0] else [int(b == table["j"][0]) for b in table["block"]]
-        links = similar_sets(table["name"].to_pylist(), sets, percent, sides)
+        first = {name: k for k, name in enumerate(table["name"].to_pylist())}  # repeated rows count once
+        chosen = table.take(list(first.values()))
+        sets = [s.values.to_numpy().view(np.uint64) for s in chosen["shingles"]]
+        sides = None if table["i"][0] == table["j"][0] else [int(b == table["j"][0]) for b in chosen["block"]]
+        links = similar_sets(list(first), sets, percent, sides)
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     return tasks.groupBy("component", "i", "j").applyInArrow(join, "a bigint, b bigint")
