@@ -148,7 +148,7 @@ def test_personal_data_patterns(spark):
     }
 
 
-def test_word_scores_match_the_formula_and_probabilities_sum_to_one(docs, rows):
+def test_word_scores_match_the_formula_and_probabilities_sum_to_one(spark, docs, rows):
     counted = language_model.count_corpus(docs)
     model = language_model.fit_language_model(counted)
     tokens = [[*folded(r[1]), b""] for r in rows]
@@ -157,10 +157,49 @@ def test_word_scores_match_the_formula_and_probabilities_sum_to_one(docs, rows):
     expected = sorted(sum(math.log10((counts[w] + 0.5) / (n + 0.5 * (kinds + 1))) for w in t) for t in tokens)
     scored = language_model.score_texts(docs, model, counted, ["doc_id"]).toPandas()
     assert np.allclose(sorted(scored.base_score), expected)
-    windows, _ = language_model.byte_windows([b"w12"])
-    for context in windows.tolist():
-        every = (context & ~255) | np.arange(256)
-        assert np.exp(model.log_probabilities(every)).sum() == pytest.approx(1)
+    windows, _ = language_model.byte_windows([[b"w12"], [b"w1", b"w2"], ["\u6f22".encode(), b"q"]])
+    every = np.unique((windows & ~255)[:, None] | np.arange(256))
+    found = model.window_scores(spark.createDataFrame([(int(w),) for w in every], "key bigint")).toPandas()
+    sums = (10**found.score).groupby(found.key.astype(np.int64) // 256).sum()
+    assert len(found) == len(every)
+    assert np.allclose(sums, 1)
+
+
+def byte_score(text, corpus, order=6):
+    """log10 probability by partial matching, straight from the texts' counts."""
+    shown = lambda t: b"\xff" * order + b"".join(w + b" " for w in folded(t)) + b"\xff"
+    followers = collections.defaultdict(collections.Counter)
+    for t in map(shown, corpus):
+        for i in range(order, len(t)):
+            for k in range(order + 1):
+                followers[t[i - k : i]][t[i]] += 1
+    size = followers[b""].total()
+
+    def chance(context, byte):
+        seen = followers.get(context, {})
+        if not context:
+            return (seen.get(byte, 0) + 0.5) / (size + 128)
+        if byte in seen:
+            return (seen[byte] - 0.5) / seen.total()
+        if not seen:
+            return chance(context[1:], byte)
+        return 0.5 * len(seen) / seen.total() / (1 - sum(chance(context[1:], b) for b in seen)) * chance(context[1:], byte)
+
+    t = shown(text)
+    return sum(math.log10(chance(t[i - order : i], t[i])) for i in range(order, len(t)))
+
+
+@pytest.mark.parametrize("frequent", [16_000_000, 100, 1])  # all windows in memory, some, and none
+def test_byte_scores_follow_word_order_and_keep_rare_contexts(spark, monkeypatch, frequent):
+    monkeypatch.setattr(language_model, "FREQUENT_WINDOW", frequent)
+    corpus = ["the cat sat on the mat", "The dog sat on\n the log", "a cat and a dog", "", None]
+    texts = ["the cat sat on the log", "log the on sat cat the", "zebras q\u6f22", "", None]
+    learned, scored = (spark.createDataFrame(list(enumerate(t)), "doc_id bigint, text string") for t in (corpus, texts))
+    counted = language_model.count_corpus(learned)
+    found = language_model.score_texts(scored, language_model.fit_language_model(counted), counted, ["doc_id"]).toPandas()
+    score = found.set_index("doc_id").score.sort_index().to_list()
+    assert np.allclose(score, [byte_score(t, corpus) for t in texts])
+    assert score[0] > score[1] + 3
 
 
 def test_quality_rules_count_and_keep(docs, rows):
