@@ -12,6 +12,9 @@ its pairs.  A single edit leaves the first or the last half of a line as it
 was.  Lines that share neither half with another line have no neighbour and
 emit nothing; a bit table of fixed size, which can only err by emitting more,
 tells which they are.
+
+Short lines often differ in one word by chance, so only their exact repeats
+count.
 """
 
 from __future__ import annotations
@@ -50,9 +53,8 @@ def variants(words: list[bytes]) -> list[tuple[int, int]]:
     return list(dict.fromkeys(found))
 
 
-def long_lines(text: bytes, least_words: int) -> list[tuple[int, list[bytes]]]:
-    split = [(i, line.split()) for i, line in enumerate(text.lower().split(b"\n"))]
-    return [(i, words) for i, words in split if len(words) >= least_words]
+def lines_with_words(text: bytes) -> list[tuple[int, list[bytes]]]:
+    return [(i, words) for i, line in enumerate(text.lower().split(b"\n")) if (words := line.split())]
 
 
 def repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", least_words: int = 5) -> DataFrame:
@@ -60,14 +62,15 @@ def repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
     Documents come in the order of their id, null last, then of a hash;
     ``row`` is a hash of id and text, and repeated rows count once.  Lines
-    under ``least_words`` words are never redundant.
+    under ``least_words`` words are redundant only if an earlier one has the
+    same words; lines without words never are.
     """
     rows = docs.select(F.col(doc_id).alias("_doc"), F.col(text).alias("_text"), F.xxhash64(doc_id, text).alias("row"))
 
     def half_keys(batch: pa.RecordBatch) -> list[list]:
         seen: dict[tuple[bytes, ...], None] = {}
         for t in batch_texts(batch, "_text"):
-            seen.update(dict.fromkeys(tuple(words) for _, words in long_lines(t, least_words)))
+            seen.update(dict.fromkeys(tuple(words) for _, words in lines_with_words(t) if len(words) >= least_words))
         pairs = [{"half": h, "hash": _hash(words)} for words in seen for h in halves(list(words))]
         return [[pairs] + [None] * (batch.num_rows - 1)]
 
@@ -82,7 +85,7 @@ def repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     def lines(batch: pa.RecordBatch) -> list[list]:
         has = lambda h: int(table[(h % (1 << BITS)) >> 6]) >> (h % 64) & 1
         return [[
-            [(i, _hash(words), variants(words) if any(map(has, halves(words))) else []) for i, words in long_lines(t, least_words)]
+            [(i, _hash(words), variants(words) if len(words) >= least_words and any(map(has, halves(words))) else []) for i, words in lines_with_words(t)]
             for t in batch_texts(batch, "_text")
         ]]
 

@@ -64,9 +64,11 @@ def test_repeated_lines_match_all_pairs(docs, rows):
     order = sorted({(r[0] is None, r[0] or 0, r[1] or "") for r in rows if r[0] != 3})
     docs = docs.filter("doc_id <> 3 OR doc_id IS NULL")
     lines = [(d, i, tuple(line.split())) for d in order for i, line in enumerate(d[2].encode().lower().split(b"\n"))]
-    lines = [x for x in lines if len(x[2]) >= 5]
+    lines = [x for x in lines if x[2]]
 
     def near(a, b):
+        if min(len(a), len(b)) < 5:
+            return False
         if len(a) == len(b):
             return sum(x != y for x, y in zip(a, b, strict=True)) <= 1
         short, long = sorted((a, b), key=len)
@@ -81,6 +83,12 @@ def test_repeated_lines_match_all_pairs(docs, rows):
     assert found == dict(expected)
 
 
+def test_short_lines_are_dropped_only_as_exact_repeats(spark):
+    docs = spark.createDataFrame([(1, "Read more\n\nfirst"), (2, "read  MORE\n\nread less\nsecond")], "doc_id bigint, text string")
+    kept = {r.doc_id: (r.text, r.dropped_lines) for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert kept == {1: ("Read more\n\nfirst", 0), 2: ("\nread less\nsecond", 1)}
+
+
 def test_benchmark_windows_match_a_scan(spark, docs, rows):
     texts = [r[1] for r in rows if r[1]]
     items = [(0, " ".join(texts[0].split()[:20])), (1, "two words"), (1, "two words"), (2, None), (3, "..."), (None, texts[5]), (4, "w1 w2")]
