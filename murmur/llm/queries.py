@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from zlib import crc32
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm import decontamination, language_model, line_dedup, mixing, near_duplicates, pii, quality_classifier, quality_rules, token_files, toxicity
+from murmur.llm import decontamination, language_model, line_dedup, mixing, near_duplicates, packing, pii, quality_classifier, quality_rules, token_alignment, token_files, toxicity, whitening
 from murmur.llm.texts import is_held_out
 from murmur.session import materialize, new_run_dir
 from murmur.sources.tables import read_table
@@ -113,3 +116,66 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its text without lines that an earlier line repeats but for one word."""
     return line_dedup.drop_repeated_lines(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str, components: int = 4) -> DataFrame:
+    """Per embedding and main component: its whitened value, fitted on the distinct vectors in steps of 1/256.
+
+    Rows whose vector is null, or has a null, infinite or undefined entry, are left out.
+    """
+    entry = lambda c: F.floor(F.lit(256.0) * c.cast("double"))
+    usable = F.forall("embedding", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    table = read_table(spark, root, "embeddings").filter(usable)
+    stepped = materialize(table.select("vec_id", F.transform("embedding", entry).alias("x")))
+    distinct = materialize(stepped.select("x").distinct())
+    model = whitening.fit_whitening(distinct, "x", components)
+    sums = [r.s for r in distinct.select(F.posexplode("x")).groupBy("pos").agg(F.sum("col").alias("s")).orderBy("pos").collect()]
+    away = F.aggregate(F.zip_with("x", F.lit(sums), lambda x, s: x * model.n - s), F.lit(0).cast("long"), lambda a, d: a + d * d)
+    error = whitening.identity_error(distinct, "x", model)
+    whitened = whitening.whiten(stepped, "x", model, ["vec_id", "x"]).withColumn("deviation", away)
+    return whitened.select("vec_id", F.lit(model.n).cast("long").alias("n"), "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened",
+        F.get(F.lit(model.explained), F.col("at")).alias("explained"), F.lit(error).alias("identity_error"),
+    )
+
+
+def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Per piece of a document: where it lies in which packed sequence, and a checksum of its ids, read from the sequences."""
+    path = new_run_dir(spark, "sequences")
+    packing.write_sequences(read_table(spark, root, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    reads = ["doc_id", "start", "length", "doc_tokens", "offset"]
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            records, ids = batch.column("records"), batch.column("ids")
+            flat = pa.RecordBatch.from_struct_array(records.flatten())
+            at = records.value_parent_indices().to_numpy()
+            begins = ids.offsets.to_numpy()[at] - ids.offsets[0].as_py() + flat.column("offset").to_numpy()
+            data = memoryview(ids.flatten().to_numpy()).cast("B")
+            checks = [crc32(data[4 * a : 4 * b]) for a, b in zip(begins, begins + flat.column("length").to_numpy(), strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [*(flat.column(c) for c in reads), batch.column("sequence_id").take(pa.array(at)), pa.array(checks, pa.int64())],
+                [*reads, "sequence_id", "ids_crc32"],
+            )
+
+    longs = ", ".join(f"{c} bigint" for c in [*reads, "sequence_id", "ids_crc32"])
+    found = packing.read_sequences(spark, path).mapInArrow(pieces, longs)
+    return found.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: how its tokens of two tokenizers line up, and how usual those pairs are in all documents."""
+    docs, folder = read_table(spark, root, "documents"), os.environ["TOKENIZER_DIR"]
+    found = token_alignment.align_texts(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    ids = lambda side: F.array_join(side.cast("array<string>"), ",")
+    shown = F.array_join(F.transform("groups", lambda g: F.concat(ids(g["a"]), F.lit("|"), ids(g["b"]))), ";")
+    aligned = materialize(found.select(
+        "text_key", "copies", "n_a", "n_b", F.size("groups").cast("long").alias("n_groups"), F.size("link_a").cast("long").alias("n_links"),
+        F.when(F.size("groups") > 0, F.sha2(shown.cast("binary"), 256)).otherwise("").alias("groups_sha256"), "link_a", "link_b",
+    ))
+    scores = token_alignment.score_links(aligned, materialize(token_alignment.count_pairs(aligned)))
+    measures = aligned.drop("copies", "link_a", "link_b").join(scores, "text_key", "left")
+    counts = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    return docs.select("doc_id", token_alignment.text_key().alias("text_key")).join(measures, "text_key").select(
+        "doc_id", *(F.coalesce(c, F.lit(0)).alias(c) for c in counts), "groups_sha256"
+    )
