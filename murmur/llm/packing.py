@@ -25,11 +25,11 @@ from murmur.session import staged
 
 RECORD = {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "doc_tokens": pa.int64(), "offset": pa.int64()}
 RECORDS = "array<struct<doc_id bigint, start bigint, length bigint, doc_tokens bigint, offset bigint>>"
-WINDOWS = f"sequence_id bigint, offset bigint, ids array<int>, records {RECORDS}, whole boolean"
+WINDOWS = f"sequence_id bigint, offset bigint, ids binary, records {RECORDS}, whole boolean"
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """``(part, doc_id, start, ids)``: each document's ids, and how many ids its partition has before it."""
+    """``(part, doc_id, start, ids)``: each document's ids as bytes, and how many ids its partition has before it."""
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,18 +39,17 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, text: str = "
             for at in range(0, len(texts), 500):
                 encoded = encoder.encode(texts[at : at + 500], end)
                 ends = np.cumsum([0, *(len(e) // 4 for e in encoded)])
-                ids = pa.array(np.frombuffer(b"".join(encoded), "<i4"))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(encoded), part, np.int32)), batch.column("doc_id").slice(at, 500), pa.array(before + ends[:-1]),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)], ["part", "doc_id", "start", "ids"],
+                     pa.array(encoded)], ["part", "doc_id", "start", "ids"],
                 )
                 before += int(ends[-1])
 
     rows = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
-    return rows.mapInArrow(encode, "part int, doc_id bigint, start bigint, ids array<int>")
+    return rows.mapInArrow(encode, "part int, doc_id bigint, start bigint, ids binary")
 
 
-def cut_windows(starts: np.ndarray, doc_ids: pa.Array, lengths: np.ndarray, ids: np.ndarray, width: int) -> pa.RecordBatch:
+def cut_windows(starts: np.ndarray, doc_ids: pa.Array, lengths: np.ndarray, ids: bytes, width: int) -> pa.RecordBatch:
     """Windows of a gapless run of documents that begin at ``starts`` in the whole stream; those at its ends may be parts."""
     first, last = int(starts[0]), int(starts[-1] + lengths[-1])
     edges = np.concatenate([[first], np.arange(first // width + 1, -(-last // width)) * width, [last]])
@@ -59,7 +58,7 @@ def cut_windows(starts: np.ndarray, doc_ids: pa.Array, lengths: np.ndarray, ids:
     values = [doc_ids.take(pa.array(doc)), pieces - starts[doc], np.diff(np.append(pieces, last)), lengths[doc], pieces % width]
     records = pa.StructArray.from_arrays([pa.array(v, t) for v, t in zip(values, RECORD.values(), strict=True)], list(RECORD))
     return pa.RecordBatch.from_arrays(
-        [pa.array(edges[:-1] // width), pa.array(edges[:-1] % width), pa.ListArray.from_arrays(pa.array(edges - first, pa.int32()), pa.array(ids)),
+        [pa.array(edges[:-1] // width), pa.array(edges[:-1] % width), pa.array([ids[4 * (a - first) : 4 * (b - first)] for a, b in zip(edges, edges[1:])]),
          pa.ListArray.from_arrays(pa.array(np.searchsorted(pieces, edges), pa.int32()), records), pa.array(np.diff(edges) == width)],
         ["sequence_id", "offset", "ids", "records", "whole"],
     )
@@ -80,15 +79,14 @@ def write_sequences(
         for batch in batches:
             if not batch.num_rows:
                 continue
-            lists = batch.column("ids")
-            starts, lengths = batch.column("start").to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
-            ids, ends = lists.flatten().to_numpy(), np.cumsum(lengths)
+            ids = batch.column("ids").to_pylist()
+            starts, lengths = batch.column("start").to_numpy(), np.array([len(i) // 4 for i in ids])
             breaks = np.flatnonzero(starts[1:] != starts[:-1] + lengths[:-1]) + 1
             for a, b in zip([0, *breaks], [*breaks, len(starts)], strict=True):
-                yield cut_windows(starts[a:b], batch.column("doc_id").slice(a, b - a), lengths[a:b], ids[ends[a] - lengths[a] : ends[b - 1]], width)
+                yield cut_windows(starts[a:b], batch.column("doc_id").slice(a, b - a), lengths[a:b], b"".join(ids[a:b]), width)
 
     with staged(encode_documents(docs, tokenizer, end_id, text, doc_id)) as encoded:
-        totals = encoded.groupBy("part").agg(F.max(F.col("start") + F.size("ids")).alias("n"))
+        totals = encoded.groupBy("part").agg(F.max(F.col("start") + F.length("ids") / 4).cast("long").alias("n"))
         earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
         parts = totals.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
         placed = encoded.join(F.broadcast(parts), "part").select("doc_id", (F.col("before") + F.col("start")).alias("start"), "ids")
@@ -98,11 +96,11 @@ def write_sequences(
 def read_sequences(spark: SparkSession, path: str) -> DataFrame:
     """``(sequence_id, ids, records)`` per sequence.
 
-    A record has a piece's ``doc_id``, its ``start`` in that document, its
+    ``ids`` are little-endian unsigned 32-bit integers.  A record has a piece's ``doc_id``, its ``start`` in that document, its
     ``length``, the document's number of ids, and its ``offset`` in the
     sequence.  Windows written in parts are put together here.
     """
     windows = spark.read.schema(WINDOWS).parquet(path)
     parts = windows.filter("NOT whole").groupBy("sequence_id").agg(F.array_sort(F.collect_list(F.struct("offset", "ids", "records"))).alias("parts"))
-    joined = parts.select("sequence_id", F.flatten("parts.ids").alias("ids"), F.flatten("parts.records").alias("records"))
+    joined = parts.select("sequence_id", F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"), F.flatten("parts.records").alias("records"))
     return windows.filter("whole").select("sequence_id", "ids", "records").unionByName(joined)

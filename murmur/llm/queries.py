@@ -147,12 +147,11 @@ def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            records, ids = batch.column("records"), batch.column("ids")
+            records, ids = batch.column("records"), batch.column("ids").to_pylist()
             flat = pa.RecordBatch.from_struct_array(records.flatten())
             at = records.value_parent_indices().to_numpy()
-            begins = ids.offsets.to_numpy()[at] - ids.offsets[0].as_py() + flat.column("offset").to_numpy()
-            data = memoryview(ids.flatten().to_numpy()).cast("B")
-            checks = [crc32(data[4 * a : 4 * b]) for a, b in zip(begins, begins + flat.column("length").to_numpy(), strict=True)]
+            places = zip(at, flat.column("offset").to_pylist(), flat.column("length").to_pylist(), strict=True)
+            checks = [crc32(ids[i][4 * a : 4 * (a + n)]) for i, a, n in places]
             yield pa.RecordBatch.from_arrays(
                 [*(flat.column(c) for c in reads), batch.column("sequence_id").take(pa.array(at)), pa.array(checks, pa.int64())],
                 [*reads, "sequence_id", "ids_crc32"],

@@ -12,13 +12,16 @@ store, and a lost or repeated task leaves no partial or double data.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -103,30 +106,62 @@ def unpack_ids(packed: bytes, first: int = 0, last: int | None = None) -> np.nda
     return flat[: int(n) - first * BLOCK]
 
 
-class WordEncoder(dict):
-    """Ids of each text's words, as bytes; every distinct word goes through the tokenizer once.
+class WordEncoder:
+    """Ids of each text's words, as bytes; every distinct word is worked out once.
 
-    For tokenizers that treat white space as a boundary and drop it, so that a
-    text's ids are those of its words in turn.  The store is emptied when full.
+    For BPE tokenizers that drop white space, fold case, cut words by one
+    pattern and mark the last token of each piece, so that a text's ids are
+    those of its pieces in turn.  New words are cut together, and only new
+    pieces go through the merges.  Words with other than Latin-1 characters,
+    or with the name of a special token, are encoded whole.  The stores are
+    emptied when full.
     """
 
-    MOST = 1_000_000
+    MOST = 600_000
+    BREAK = b"\xff" * 4
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
+        self.whole = Tokenizer.from_file(path)
+        rules = json.loads(self.whole.to_str())
+        steps = rules["pre_tokenizer"]["pretokenizers"]
+        self.cut = regex.compile(steps[0]["pattern"]["Regex"] + "|\n").findall
+        self.is_odd = re.compile("|".join(["[^\n!-~\xa1-\xff]", *(re.escape(t["content"]) for t in rules["added_tokens"])])).search
+        vocabulary = self.whole.get_vocab()
+        self.is_last = np.array([t.endswith(rules["model"]["end_of_word_suffix"]) for t in sorted(vocabulary, key=vocabulary.get)])
+        rules["normalizer"], steps[0] = None, {"type": "WhitespaceSplit"}
+        self.merges = Tokenizer.from_str(json.dumps(rules))
+        self.words: dict[bytes, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+
+    def learn(self, words: list[bytes]) -> None:
+        text = b"\n".join(words).decode()
+        shown = text.split("\n")
+        odd = [i for i, w in enumerate(shown) if self.is_odd(w)] if self.is_odd(text) else []
+        whole = self.whole.encode_batch_fast([shown[i] for i in odd], add_special_tokens=False)
+        for i in odd:
+            shown[i] = ""
+        found = self.cut(("\n".join(shown) if odd else text).lower())
+        self.pieces["\n"] = self.BREAK
+        new = sorted(set(found).difference(self.pieces))
+        if new:
+            ids = np.array(self.merges.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, "<u4")
+            data, ends = ids.tobytes(), (4 * np.flatnonzero(self.is_last[ids]) + 4).tolist()
+            self.pieces.update(zip(new, [data[a:b] for a, b in zip([0, *ends], ends)], strict=True))
+        self.words.update(zip(words, b"".join(map(self.pieces.__getitem__, found)).split(self.BREAK), strict=True))
+        self.words.update((words[i], np.array(e.ids, "<u4").tobytes()) for i, e in zip(odd, whole, strict=True))
 
     def encode(self, texts: list[bytes], end: bytes) -> list[bytes]:
         """The ids of every text, little-endian u32, each followed by ``end``."""
         split = [t.split() for t in texts]
-        if len(self) > self.MOST:
-            self.clear()
-        new = list(set().union(*split).difference(self))
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in encoded), strict=True))
-        return [b"".join(map(self.__getitem__, words)) + end for words in split]
+        if len(self.words) > self.MOST:
+            self.words.clear()
+            self.pieces.clear()
+        if new := list(set().union(*split).difference(self.words)):
+            self.learn(new)
+        return [b"".join(map(self.words.__getitem__, words)) + end for words in split]
 
 
 @cache

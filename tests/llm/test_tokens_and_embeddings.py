@@ -10,7 +10,8 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from murmur.llm import packing, queries, token_alignment, whitening
+from murmur.llm import packing, queries, token_alignment, token_files, whitening
+from murmur.sources.tables import read_table
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 WORDS = os.path.join(TOKENIZERS, "word_bpe_49k.json")
@@ -46,14 +47,15 @@ def test_sequences_hold_every_id_once(spark, docs, rows, tmp_path, small_batches
     packing.write_sequences(docs, str(tmp_path / "sequences"), WORDS, width=width)
     found = packing.read_sequences(spark, str(tmp_path / "sequences")).orderBy("sequence_id").collect()
     assert [s.sequence_id for s in found] == list(range(len(found)))
-    assert all(len(s.ids) == width for s in found[:-1])
+    assert all(len(s.ids) == 4 * width for s in found[:-1])
     texts, unfinished = collections.Counter(), []
     for s in found:
         assert [r.offset for r in s.records] == list(np.cumsum([0, *(r.length for r in s.records)]))[:-1]
-        assert sum(r.length for r in s.records) == len(s.ids)
+        ids = np.frombuffer(s.ids, "<u4").tolist()
+        assert sum(r.length for r in s.records) == len(ids)
         for r in s.records:
             assert r.start == len(unfinished)
-            unfinished += s.ids[r.offset : r.offset + r.length]
+            unfinished += ids[r.offset : r.offset + r.length]
             if len(unfinished) == r.doc_tokens:
                 texts[r.doc_id, tuple(unfinished)] += 1
                 unfinished = []
@@ -62,6 +64,19 @@ def test_sequences_hold_every_id_once(spark, docs, rows, tmp_path, small_batches
     assert texts == collections.Counter((r[0], (*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, 2)) for r in rows)
 
 
+@pytest.mark.parametrize("most", [0, 600_000])
+def test_word_by_word_ids_are_those_of_whole_texts(spark, rows, odd_root, monkeypatch, most):
+    monkeypatch.setattr(token_files.WordEncoder, "MOST", most)
+    encoder, tokenizer = token_files.WordEncoder(WORDS), Tokenizer.from_file(WORDS)
+    table = read_table(spark, odd_root, "documents").select("text").toPandas()["text"]
+    texts = [r[1] or "" for r in rows] + [t or "" for t in table]
+    texts += ["''s 'stuff ''S 'D", "1²3½ _a_b", "İI Σ σς ǅ ſ", "\x85a\xa0b\x1fc", "A<|STARTOFTEXT|>b<|startoftext|>c", "e\u0301 \u0301"]
+    for at in range(0, len(texts), 100):
+        part = texts[at : at + 100]
+        found = encoder.encode([t.encode() for t in part], b"\1\0\0\0")
+        assert [np.frombuffer(f, "<u4").tolist() for f in found] == [[*tokenizer.encode(t, add_special_tokens=False).ids, 1] for t in part]
+
+
 def test_nothing_to_pack(spark, docs, tmp_path):
     packing.write_sequences(docs.limit(0), str(tmp_path / "sequences"), WORDS)
     assert packing.read_sequences(spark, str(tmp_path / "sequences")).isEmpty()
