@@ -166,15 +166,10 @@ def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Per document: how its tokens of two tokenizers line up, and how usual those pairs are in all documents."""
     docs, folder = read_table(spark, root, "documents"), os.environ["TOKENIZER_DIR"]
     found = token_alignment.align_texts(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
-    ids = lambda side: F.array_join(side.cast("array<string>"), ",")
-    shown = F.array_join(F.transform("groups", lambda g: F.concat(ids(g["a"]), F.lit("|"), ids(g["b"]))), ";")
-    aligned = materialize(found.select(
-        "text_key", "copies", "n_a", "n_b", F.size("groups").cast("long").alias("n_groups"), F.size("link_a").cast("long").alias("n_links"),
-        F.when(F.size("groups") > 0, F.sha2(shown.cast("binary"), 256)).otherwise("").alias("groups_sha256"), "link_a", "link_b",
-    ))
+    aligned = materialize(found.withColumn("groups", F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")))
     scores = token_alignment.score_links(aligned, materialize(token_alignment.count_pairs(aligned)))
-    measures = aligned.drop("copies", "link_a", "link_b").join(scores, "text_key", "left")
+    measures = aligned.drop("copies", "links").join(scores, "text_key", "left")
     counts = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
     return docs.select("doc_id", token_alignment.text_key().alias("text_key")).join(measures, "text_key").select(
-        "doc_id", *(F.coalesce(c, F.lit(0)).alias(c) for c in counts), "groups_sha256"
+        "doc_id", *(F.coalesce(c, F.lit(0)).alias(c) for c in counts), F.col("groups").alias("groups_sha256")
     )

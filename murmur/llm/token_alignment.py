@@ -10,7 +10,8 @@ are linked; where both end at the same byte a group of tokens ends.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -23,12 +24,11 @@ from murmur.session import materialize
 
 # Id pairs that every worker holds in memory, at most; the links of all others are joined.
 MEMORY_PAIRS = 1_000_000
-CHUNK_BYTES = 1 << 20
+# Characters of text that are aligned at a time.
+CHUNK = 1 << 20
 
-ALIGNED = (
-    "text_key binary, copies bigint, n_a bigint, n_b bigint, groups array<struct<a array<int>, b array<int>>>, "
-    "link_a array<int>, link_b array<int>"
-)
+ALIGNED = ["text_key", "copies", "n_a", "n_b", "n_groups", "n_links", "groups", "links"]
+ALIGNED_TYPES = list(zip(ALIGNED, ["binary", "bigint", "bigint", "bigint", "bigint", "bigint", "string", "binary"], strict=True))
 
 
 class ByteLevelTokens:
@@ -70,78 +70,177 @@ class SentencePieces:
         return self.model.encode(texts, num_threads=1)
 
 
-@cache
-def tokens_of(path: str) -> ByteLevelTokens | SentencePieces:
-    """One per worker process: a sentencepiece model by its suffix ``.model``, else a byte-level file."""
-    return SentencePieces(path) if path.endswith(".model") else ByteLevelTokens(path)
-
-
 def text_key(text: str = "text") -> Column:
     """Stands for a text where texts are joined; a null text counts as empty."""
     return F.unhex(F.sha2(F.coalesce(F.col(f"`{text}`"), F.lit("")).cast("binary"), 256))
 
 
-def _lists(values: np.ndarray | pa.Array, ends: np.ndarray) -> pa.Array:
-    """Lists of ``values`` that end at ``ends``."""
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(values))
-
-
-def align(texts: list[bytes], a: ByteLevelTokens | SentencePieces, b: ByteLevelTokens | SentencePieces) -> list[pa.Array]:
-    """Number of tokens of both, groups, and the linked ids, for each text; none where the tokens don't give its bytes back."""
-    shown = [t.decode(errors="replace") for t in texts]
-    encoded = [list(x.encode(shown)) for x in (a, b)]
-    for i, text in enumerate(texts):
-        if not text or any(b"".join(map(x.pieces.__getitem__, ids[i])) != b" " + text for x, ids in zip((a, b), encoded, strict=True)):
-            encoded[0][i] = encoded[1][i] = []
-    sizes = np.cumsum([len(t) + 1 if ids else 0 for t, ids in zip(texts, encoded[0], strict=True)])
-    ends_here = np.zeros((2, int(sizes[-1])), bool)
-    ids, counts = [], []
-    for side, x in enumerate((a, b)):
-        flat = np.fromiter((i for e in encoded[side] for i in e), np.int32)
-        lengths = np.fromiter(map(len, x.pieces), np.int64)
-        ends_here[side, np.cumsum(lengths[flat]) - 1] = True
-        ids.append(flat)
-        counts.append(np.array(list(map(len, encoded[side])), np.int64))
-    cuts = np.flatnonzero(ends_here.any(axis=0))
-    ends = ends_here[:, cuts]
-    passed = np.cumsum(ends, axis=1)  # tokens ended up to and with each cut
-    links = [ids[side][passed[side] - ends[side]] for side in (0, 1)]
-    both = np.flatnonzero(ends.all(axis=0))
-    groups = pa.StructArray.from_arrays([_lists(ids[side], passed[side][both]) for side in (0, 1)], ["a", "b"])
-    links_to = np.searchsorted(cuts, sizes)
-    groups_to = np.searchsorted(cuts[both], sizes)
-    return [*map(pa.array, counts), _lists(groups, groups_to), *(_lists(x, links_to) for x in links)]
+def _spread(counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The places ``start, start + 1, ...`` of each run, one run after the other."""
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
 
 
-def align_texts(docs: DataFrame, a: str, b: str, text: str = "text") -> DataFrame:
-    """Per distinct text: ``text_key``, ``copies``, ``n_a``, ``n_b``, ``groups`` of ids, and the ids ``link_a[i]`` and ``link_b[i]`` of each link.
+class Aligner:
+    """Alignments of texts, put together from those of their words.
 
-    ``a`` and ``b`` are tokenizer files, local on every worker.  Tokens are those
-    of a space and the text.  Null and empty texts, and texts that either
-    tokenizer changes, have no tokens, groups or links.  Other columns are ignored.
+    A space after a mark or letter always starts a new token on both sides, so
+    a text is cut there, and every distinct word is aligned once.  When the store
+    is full, only the words of the texts at hand stay.  Where a tokenizer changes a word, the text is aligned
+    as a whole.
+    """
+
+    MOST = 300_000
+    cut = staticmethod(re.compile(r"(?<=\S) (?!\Z)").split)
+    has_runs = staticmethod(re.compile(r"(?:\A|\s) | \Z").search)
+
+    def __init__(self, a: str, b: str) -> None:
+        self.sides = [SentencePieces(path) if path.endswith(".model") else ByteLevelTokens(path) for path in (a, b)]
+        self.lengths = [np.fromiter(map(len, x.pieces), np.int64) for x in self.sides]
+        most = max(len(x.pieces) for x in self.sides)
+        # An id as shown after another of its group, as a group's first, and as its first on the other side.
+        self.names = [b"%s%d" % (mark, i) for mark in (b",", b";", b"|") for i in range(most)]
+        self.most = most
+        self.places: dict[str, int] = {}
+        self.groups: dict[str, bytes] = {}
+        self.sizes = np.zeros((0, 4), np.int64)  # tokens of both sides, groups and links of each word
+        self.starts = np.zeros(0, np.int64)
+        self.links = np.zeros(0, "<u8")
+
+    def keep(self, words: list[str]) -> None:
+        """Forgets all other words."""
+        at = np.array([self.places[w] for w in words], np.int64)
+        self.places, self.groups = dict(zip(words, range(len(words)))), {w: self.groups[w] for w in words}
+        self.links = self.links[_spread(self.sizes[at, 3], self.starts[at])]
+        self.sizes = self.sizes[at]
+        self.starts = np.cumsum(self.sizes[:, 3]) - self.sizes[:, 3]
+
+    def encode(self, words: list[str]) -> tuple[list[list[int]], np.ndarray]:
+        """Ids of both sides end to end, and each word's bytes with its space; none where a side changes the word."""
+        flat: list[list[int]] = [[], []]
+        sizes = np.array([len(w.encode()) + 1 for w in words])
+        joined = [i for i, w in enumerate(words) if w and not w[-1].isspace()]
+        blocks = [joined[i : i + 1000] for i in range(0, len(joined), 1000)] + [[i] for i in set(range(len(words))).difference(joined)]
+        order = []
+        while blocks:
+            block = blocks.pop()
+            text = " ".join(words[i] for i in block)
+            ids = [x.encode([text])[0] for x in self.sides]
+            if text and all(b"".join(map(x.pieces.__getitem__, found)) == b" " + text.encode() for x, found in zip(self.sides, ids, strict=True)):
+                for side in (0, 1):
+                    flat[side] += ids[side]
+            elif len(block) > 1:
+                blocks += [block[: len(block) // 2], block[len(block) // 2 :]]
+                continue
+            else:
+                sizes[block] = 0
+            order += block
+        words[:] = [words[i] for i in order]
+        return flat, sizes[order]
+
+    def learn(self, words: list[str]) -> None:
+        flat, sizes = self.encode(words)
+        ids, word_ends = [np.array(f, np.int64) for f in flat], np.cumsum(sizes)
+        ends = np.zeros((2, int(word_ends[-1])), bool)
+        for side in (0, 1):
+            ends[side, np.cumsum(self.lengths[side][ids[side]]) - 1] = True
+        cuts = np.flatnonzero(ends.any(axis=0))
+        ends = ends[:, cuts]
+        passed = np.cumsum(ends, axis=1)  # tokens that end at or before each cut
+        link = [ids[side][passed[side] - ends[side]] for side in (0, 1)]
+        both = ends.all(axis=0)
+        groups = np.cumsum(both)
+        # Tokens in the order of their groups, the first side's before the second's.
+        keys = np.concatenate([2 * (groups - both)[ends[side]] + side for side in (0, 1)])
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        first = np.diff(keys, prepend=-1) != 0
+        names = list(map(self.names.__getitem__, (np.concatenate(ids)[order] + self.most * (first * (1 + keys % 2))).tolist()))
+        at = np.searchsorted(cuts, word_ends)
+        totals = np.concatenate([[[0] * 4], np.column_stack([passed.T, groups, np.arange(1, len(cuts) + 1)])])[at]
+        before = len(self.links)
+        new = np.diff(totals, axis=0, prepend=[[0] * 4])
+        name_ends = totals[:, 0] + totals[:, 1]
+        self.places.update(zip(words, range(len(self.sizes), len(self.sizes) + len(words)), strict=True))
+        self.groups.update((w, b"".join(names[s:e])) for w, s, e in zip(words, [0, *name_ends.tolist()], name_ends.tolist()))
+        self.sizes = np.concatenate([self.sizes, new])
+        self.starts = np.concatenate([self.starts, before + totals[:, 3] - new[:, 3]])
+        self.links = np.concatenate([self.links, (link[0] | link[1] << 32).astype("<u8")])
+
+    def align(self, texts: list[str]) -> tuple[np.ndarray, list[bytes], list[bytes]]:
+        """Per text: numbers of tokens of both sides, groups and links; the groups shown; the links as bytes."""
+        split = [self.cut(t) if self.has_runs(t) else t.split(" ") for t in texts]
+        seen = set().union(*split)
+        if len(self.places) > self.MOST:
+            self.keep(list(seen.intersection(self.places)))
+        if new := list(seen.difference(self.places)):
+            self.learn(new)
+        place = self.places.__getitem__
+        words = [np.fromiter(map(place, s), np.int64, len(s)) for s in split]
+        changed = [i for i, w in enumerate(words) if not self.sizes[w, 0].all()]
+        if changed:
+            if new := list({texts[i] for i in changed}.difference(self.places)):
+                self.learn(new)
+            for i in changed:
+                split[i], words[i] = [texts[i]], np.array([place(texts[i])])
+        every = np.concatenate(words)
+        ends = np.cumsum(list(map(len, words)))
+        totals = np.concatenate([[[0] * 4], np.cumsum(self.sizes[every], axis=0)])[np.concatenate([[0], ends])]
+        links = self.links[_spread(self.sizes[every, 3], self.starts[every])].tobytes()
+        to = (8 * totals[:, 3]).tolist()
+        shown = [b"".join(map(self.groups.__getitem__, s))[1:] for s in split]
+        return np.diff(totals, axis=0), shown, [links[s:e] for s, e in zip(to, to[1:])]
+
+
+@cache
+def aligner(a: str, b: str) -> Aligner:
+    """One per worker process, so that its tasks share what it has learned."""
+    return Aligner(a, b)
+
+
+def align_texts(docs: DataFrame, a: str, b: str, text: str = "text") -> DataFrame:
+    """Per distinct text: how the tokens of ``a`` and ``b`` line up.
+
+    ``a`` and ``b`` are tokenizer files, local on every worker: a sentencepiece
+    model by its suffix ``.model``, else a byte-level BPE file.  Tokens are those
+    of a space and the text.  The columns are ``text_key``, ``copies``, the
+    numbers ``n_a``, ``n_b``, ``n_groups`` and ``n_links``, ``groups`` such as
+    ``a1,a2|b1;a3|b2,b3``, and ``links``: the ids ``a`` and ``b`` of each link in turn,
+    as little-endian unsigned 32-bit integers.  Null and empty texts, and texts that
+    either tokenizer changes, have no tokens.  Other columns are ignored.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sides = tokens_of(a), tokens_of(b)
+        pair = aligner(a, b)
         for batch in batches:
-            texts = batch_texts(batch, "text")
-            chunk = np.cumsum([len(t) for t in texts]) // CHUNK_BYTES
-            starts = [0, *(np.flatnonzero(np.diff(chunk)) + 1), len(texts)] if texts else [0]
+            texts = [t.decode(errors="replace") for t in batch_texts(batch, "text")]
+            chunk = np.cumsum(list(map(len, texts))) // CHUNK
+            starts = [0, *(np.flatnonzero(np.diff(chunk)) + 1).tolist(), len(texts)] if texts else []
             for start, end in zip(starts, starts[1:]):
+                sizes, groups, links = pair.align(texts[start:end])
                 kept = [batch.column(c).slice(start, end - start) for c in ("text_key", "copies")]
                 yield pa.RecordBatch.from_arrays(
-                    [*kept, *align(texts[start:end], *sides)], ["text_key", "copies", "n_a", "n_b", "groups", "link_a", "link_b"]
+                    [*kept, *map(pa.array, sizes.T), pa.array(groups, pa.binary()).cast(pa.string()), pa.array(links, pa.binary())], ALIGNED
                 )
 
     whole = docs.select(F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
-    distinct = whole.groupBy("text").agg(F.count(F.lit(1)).alias("copies"))
-    return distinct.withColumn("text_key", text_key()).mapInArrow(run, ALIGNED)
+    distinct = whole.groupBy("text").agg(F.count(F.lit(1)).alias("copies")).withColumn("text_key", text_key())
+    return distinct.mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in ALIGNED_TYPES))
 
 
 def count_pairs(aligned: DataFrame) -> DataFrame:
     """``(a, b, count, best)`` per linked id pair: its links in all copies of all texts, and whether no other ``a`` has more with ``b``."""
-    links = aligned.select("copies", F.explode(F.arrays_zip("link_a", "link_b")).alias("link"))
-    pairs = links.groupBy(F.col("link.link_a").alias("a"), F.col("link.link_b").alias("b")).agg(F.sum("copies").alias("count"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links = batch.column("links").to_pylist()
+            keys, at = np.unique(np.frombuffer(b"".join(links), "<u8"), return_inverse=True)
+            copies = np.repeat(batch.column("copies").to_numpy(), [len(x) // 8 for x in links])
+            counts = np.zeros(len(keys), np.int64)
+            np.add.at(counts, at, copies)
+            yield pa.RecordBatch.from_arrays([pa.array((keys & 0xFFFFFFFF).astype(np.int64)), pa.array((keys >> 32).astype(np.int64)), pa.array(counts)], ["a", "b", "count"])
+
+    parts = aligned.select("copies", "links").mapInArrow(run, "a bigint, b bigint, count bigint")
+    pairs = parts.groupBy("a", "b").agg(F.sum("count").alias("count"))
     return pairs.withColumn("best", F.col("count") == F.max("count").over(Window.partitionBy("b")))
 
 
@@ -153,29 +252,30 @@ def score_links(aligned: DataFrame, pairs: DataFrame, memory_pairs: int = MEMORY
     ``pairs``.  Pass written tables: both are read more than once.
     """
     total = pairs.agg(F.sum("count")).first()[0] or 0
-    key = F.shiftleft(F.col("a").cast("long"), 32) + F.col("b")
+    key = F.col("a") + F.shiftleft("b", 32)
     frequent = F.col("count") * memory_pairs >= total
     known = pairs.filter(frequent).select(key.alias("key"), "count", "best").toPandas().sort_values("key")
     keys, counts, best = known["key"].to_numpy(np.int64), known["count"].to_numpy(np.int64), known["best"].to_numpy(bool)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (batch.column(c) for c in ("link_a", "link_b"))
-            wanted = (a.flatten().to_numpy().astype(np.int64) << 32) + b.flatten().to_numpy()
+            links = batch.column("links").to_pylist()
+            wanted = np.frombuffer(b"".join(links), "<i8")
             at = np.searchsorted(keys, wanted)
             found = np.append(keys, -1)[at] == wanted
-            ends = np.cumsum(a.value_lengths().to_numpy())
+            ends = np.cumsum([len(x) // 8 for x in links])
             sums = []
             for values in (np.append(best, False)[at] & found, np.where(found, np.append(counts, 0)[at], 0), ~found):
                 before = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[np.concatenate([[0], ends])]
                 sums.append(np.diff(before))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("text_key"), pa.array(sums[0]), pa.array(sums[1]), _lists(wanted[~found], np.cumsum(sums[2]))],
+                [batch.column("text_key"), pa.array(sums[0]), pa.array(sums[1]),
+                 pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sums[2])]), pa.int32()), pa.array(wanted[~found]))],
                 ["text_key", "n_best", "count_sum", "rare"],
             )
 
     schema = "text_key binary, n_best bigint, count_sum bigint, rare array<bigint>"
-    scored = materialize(aligned.filter("n_a > 0").select("text_key", "link_a", "link_b").mapInArrow(run, schema))
+    scored = materialize(aligned.filter("n_a > 0").select("text_key", "links").mapInArrow(run, schema))
     others = pairs.filter(~frequent).select(key.alias("key"), F.col("best").cast("long").alias("n_best"), F.col("count").alias("count_sum"))
     joined = scored.select("text_key", F.explode("rare").alias("key")).join(others, "key").select("text_key", "n_best", "count_sum")
     parts = scored.select("text_key", "n_best", "count_sum").unionByName(joined)

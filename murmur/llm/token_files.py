@@ -113,11 +113,11 @@ class WordEncoder:
     pattern and mark the last token of each piece, so that a text's ids are
     those of its pieces in turn.  New words are cut together, and only new
     pieces go through the merges.  Words with other than Latin-1 characters,
-    or with the name of a special token, are encoded whole.  The stores are
-    emptied when full.
+    or with the name of a special token, are encoded whole.  When the stores
+    are full, only the words of the texts at hand stay.
     """
 
-    MOST = 600_000
+    MOST = 200_000
     BREAK = b"\xff" * 4
 
     def __init__(self, path: str) -> None:
@@ -156,10 +156,11 @@ class WordEncoder:
     def encode(self, texts: list[bytes], end: bytes) -> list[bytes]:
         """The ids of every text, little-endian u32, each followed by ``end``."""
         split = [t.split() for t in texts]
+        words = set().union(*split)
         if len(self.words) > self.MOST:
-            self.words.clear()
+            self.words = {w: self.words[w] for w in words.intersection(self.words)}
             self.pieces.clear()
-        if new := list(set().union(*split).difference(self.words)):
+        if new := list(words.difference(self.words)):
             self.learn(new)
         return [b"".join(map(self.words.__getitem__, words)) + end for words in split]
 

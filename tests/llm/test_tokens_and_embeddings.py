@@ -82,12 +82,18 @@ def test_nothing_to_pack(spark, docs, tmp_path):
     assert packing.read_sequences(spark, str(tmp_path / "sequences")).isEmpty()
 
 
-def aligned(text):
-    """Ids and byte ranges of both tokenizers' tokens, by comparing every two of them."""
+@pytest.fixture(scope="module")
+def both():
     plain = Tokenizer.from_file(BYTES)
     plain.encode_special_tokens = True
-    shown, model = " " + (text or ""), SentencePieceProcessor(model_file=PIECES)
-    own = token_alignment.tokens_of(BYTES).pieces, token_alignment.tokens_of(PIECES).pieces
+    pieces = token_alignment.ByteLevelTokens(BYTES).pieces, token_alignment.SentencePieces(PIECES).pieces
+    return plain, SentencePieceProcessor(model_file=PIECES), pieces
+
+
+def aligned(text, both):
+    """Ids and byte ranges of both tokenizers' tokens, by comparing every two of them."""
+    plain, model, own = both
+    shown = " " + (text or "")
     sides = []
     for ids, pieces in zip((plain.encode(shown, add_special_tokens=False).ids, model.encode(text or "")), own, strict=True):
         ends = np.cumsum([len(pieces[i]) for i in ids])
@@ -102,9 +108,9 @@ def aligned(text):
 
 
 @pytest.mark.parametrize("memory_pairs", [1_000_000, 100, 1])  # all pairs in memory, some, and none
-def test_alignment_matches_all_token_pairs(docs, rows, small_batches, memory_pairs):
+def test_alignment_matches_all_token_pairs(docs, rows, both, small_batches, memory_pairs):
     rows = [r for r in rows if len(r[1] or "") < 1000]
-    expected = {r[1] or "": aligned(r[1]) for r in rows}
+    expected = {r[1] or "": aligned(r[1], both) for r in rows}
     copies = collections.Counter(r[1] or "" for r in rows)
     counts = collections.Counter()
     for text, (_, _, links) in expected.items():
@@ -123,16 +129,25 @@ def test_alignment_matches_all_token_pairs(docs, rows, small_batches, memory_pai
     for r in got:
         a, groups, links = expected[keys[r.text_key]]
         assert r.copies == copies[keys[r.text_key]] and r.n_a == len(a)
-        assert [(g.a, g.b) for g in r.groups] == groups
-        assert sorted(zip(r.link_a, r.link_b, strict=True)) == sorted(links)
+        assert r.groups == ";".join("|".join(",".join(map(str, side)) for side in group) for group in groups)
+        assert sorted(map(tuple, np.frombuffer(r.links, "<u4").reshape(-1, 2))) == sorted(links)
+        assert (r.n_groups, r.n_links) == (len(groups), len(links))
     scores = {keys[r.text_key]: (r.n_best, r.count_sum) for r in token_alignment.score_links(found, pairs, memory_pairs).collect()}
     wanted = {t: (sum(counts[x] == most[x[1]] for x in links), sum(counts[x] for x in links)) for t, (_, _, links) in expected.items() if links}
     assert scores == wanted
 
 
+def test_words_are_forgotten_without_a_trace(rows, monkeypatch):
+    monkeypatch.setattr(token_alignment.Aligner, "MOST", 5)
+    few, texts = token_alignment.Aligner(BYTES, PIECES), [r[1] or "" for r in rows if len(r[1] or "") < 1000]
+    for text in texts:
+        assert [list(map(list, x)) for x in few.align([text])] == [list(map(list, x)) for x in token_alignment.aligner(BYTES, PIECES).align([text])]
+    assert len(few.places) < 50
+
+
 def test_texts_that_a_tokenizer_changes_have_no_tokens(docs):
     found = token_alignment.align_texts(docs.filter("text LIKE 'a▁b'"), BYTES, PIECES).first()
-    assert (found.n_a, found.n_b, found.groups, found.link_a) == (0, 0, [], [])
+    assert (found.n_a, found.n_b, found.groups, found.links) == (0, 0, "", b"")
 
 
 def test_nothing_to_align(docs):
