@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from murmur.functions.time import epoch_seconds
 from murmur.operators.ranking import top_k, top_k_per_group
 from murmur.operators.reactions import reaction_counts, reaction_events
 from murmur.operators.reactions import reaction_summaries as summarize_reactions
 from murmur.operators.sketches import heavy_hitters
 from murmur.plans.common import KEPT_CTE, REACTION_EVENTS_CTE, load_kept
+from murmur.sources import tables
 
 # The ten most used emoji: reaction rows per name, ties by name.
 TOP_REACTIONS_SQL = "WITH" + KEPT_CTE + "," + REACTION_EVENTS_CTE + """
@@ -162,3 +167,48 @@ EMOJI_BY_CHANNEL_SQL = "WITH" + KEPT_CTE + "," + REACTION_EVENTS_CTE + """,
 c AS (SELECT channel_name, name, count(*) AS count FROM events WHERE name IS NOT NULL GROUP BY 1, 2)
 SELECT channel_name, name, count, count / sum(count) OVER (PARTITION BY channel_name) AS share FROM c
 """
+
+
+def least_reaching(counts: DataFrame, shares: dict[str, tuple[int, int]], block: int = 3600) -> DataFrame:
+    """Exact quantiles per ``name`` of values given as ``(name, value, n)``: ``n`` times ``value``.
+
+    ``shares`` maps a column name to a fraction, as numerator and denominator;
+    the column holds the least value that at least this share doesn't exceed.
+    Running sums over blocks of ``block`` values find the block first, then
+    the value within it, so no step orders all values of a name.
+    """
+    blocks = counts.groupBy("name", F.floor(F.col("value") / block).alias("block")).agg(F.sum("n").alias("n"))
+    whole = Window.partitionBy("name")
+    running = whole.orderBy("block")
+    blocks = blocks.select("name", "block", F.sum("n").over(whole).alias("total"), (F.sum("n").over(running) - F.col("n")).alias("before"), "n")
+    reaches = lambda upto, share: upto * share[1] >= F.col("total") * share[0]
+    holds = [reaches(F.col("before") + F.col("n"), s) & ~reaches(F.col("before"), s) for s in shares.values()]
+    chosen = blocks.where(reduce(or_, holds)).drop("n")
+    inside = counts.withColumn("block", F.floor(F.col("value") / block)).join(chosen, ["name", "block"])
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("name", "block").orderBy("value"))
+    placed = inside.withColumn("upto", upto)
+    return placed.groupBy("name").agg(
+        F.first("total").alias("total"), *(F.min(F.when(reaches(F.col("upto"), s), F.col("value"))).alias(c) for c, s in shares.items())
+    )
+
+
+def emoji_reaction_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per emoji: reactions, and the seconds within which half and nine tenths of them came."""
+    key = ("channel_name", "message_ts", "name", "user")
+    events = tables.read_table(spark, root, tables.REACTION_EVENTS).dropna(subset=list(key))
+    latency = (epoch_seconds("event_ts") - epoch_seconds("message_ts")).alias("latency")
+    first = events.select(*key, latency).where("latency >= 0").groupBy(*key).agg(F.min("latency").alias("value"))
+    counts = first.groupBy("name", "value").agg(F.count(F.lit(1)).alias("n"))
+    found = least_reaching(counts, {"median_seconds": (1, 2), "p90_seconds": (9, 10)})
+    return found.select("name", F.col("total").alias("reactions"), "median_seconds", "p90_seconds")
+
+
+EMOJI_REACTION_LATENCY_SQL = r"""
+WITH e AS (
+  SELECT *, CASE WHEN regexp_full_match(message_ts, '[+-]?[0-9]+(\.[0-9]+)?') THEN CAST(floor(CAST(message_ts AS DECIMAL(38,12))) AS BIGINT) END AS m,
+         CASE WHEN regexp_full_match(event_ts, '[+-]?[0-9]+(\.[0-9]+)?') THEN CAST(floor(CAST(event_ts AS DECIMAL(38,12))) AS BIGINT) END AS t
+  FROM chat_reaction_events WHERE name IS NOT NULL AND "user" IS NOT NULL
+),
+r AS (SELECT name, min(t - m) AS latency FROM e WHERE t >= m GROUP BY channel_name, message_ts, name, "user")
+SELECT name, count(*) AS reactions, quantile_disc(latency, 0.5) AS median_seconds, quantile_disc(latency, 0.9) AS p90_seconds FROM r GROUP BY name
+"""

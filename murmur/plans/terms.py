@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from murmur.functions.time import utc_month
 from murmur.operators.messages import is_root, kept_messages, with_time
-from murmur.operators.ranking import top_k
+from murmur.operators.ranking import top_k, top_k_per_group
 from murmur.operators.terms import (
     adjacent_pairs,
     collocations,
@@ -109,9 +109,30 @@ def term_trends_monthly(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def topic_experts(spark: SparkSession, root: str, limit: int = 3) -> DataFrame:
+    """For each term, the ``limit`` members who answered the most threads about it.
+
+    A thread is about the terms of its roots.  Both sides of the join are
+    distinct per thread, so repeated rows and several replies count once, and
+    counts are added up before they are shuffled by term.
+    """
+    lemmas, stops = _dictionaries(spark, root)
+    thread = ("channel_name", "thread")
+    kept = kept_messages(tables.chat_messages(use_utc(spark), root), require=("ts", "thread_ts"))
+    roots = kept.where(is_root() & F.col("ts").isNotNull()).withColumn("thread", F.col("ts"))
+    text = with_row_id(roots.select(*thread, "text").distinct())
+    about = lemma_rows(text, lemmas, stops, stop_lists=None, drop_numbers=True, carry=thread).select(*thread, F.col("lemma").alias("term")).distinct()
+    replies = kept.where(~is_root()).select("channel_name", F.col("thread_ts").alias("thread"), F.col("user").alias("member_id"))
+    authors = roots.select(*thread, F.col("user").alias("member_id"))
+    answers = replies.dropna().distinct().join(authors, [*thread, "member_id"], "left_anti")
+    counts = about.join(answers, list(thread)).groupBy("term", "member_id").agg(F.count(F.lit(1)).alias("threads"))
+    best = top_k_per_group(counts, limit, ["term"], [F.desc("threads"), F.asc("member_id")])
+    return best.select("term", "rank", "member_id", "threads")
+
+
 # Reference SQL for the term reports.
 _TOKENS_CTE = "WITH" + KEPT_CTE + f""",
-roots AS (SELECT row_number() OVER () AS rid, client_msg_id, time, text,
+roots AS (SELECT row_number() OVER () AS rid, client_msg_id, channel_name, ts, time, text,
                  regexp_extract_all(lower({CLEAN_TEXT_SQL}), '[\\p{{L}}\\p{{N}}_]+') AS toks
           FROM kept WHERE parent_user_id IS NULL),
 toks AS (SELECT rid, unnest(toks) AS token, generate_subscripts(toks, 1) AS pos FROM roots),
@@ -199,3 +220,12 @@ terms AS (
 top AS (SELECT term, count FROM terms WHERE count > 0 ORDER BY count DESC, term LIMIT 200)
 SELECT term, count, count / (SELECT max(count) FROM top) AS weight FROM top
 """
+
+TOPIC_EXPERTS_SQL = _TOKENS_CTE + _CONTENT + """,
+threads AS (SELECT DISTINCT channel_name, ts, lemma AS term FROM content JOIN roots USING (rid) WHERE ts IS NOT NULL),
+answers AS (SELECT DISTINCT channel_name, thread_ts AS ts, "user" AS member_id FROM kept a WHERE parent_user_id IS NOT NULL AND "user" IS NOT NULL
+            AND NOT EXISTS (SELECT 1 FROM kept r WHERE r.parent_user_id IS NULL AND r.channel_name = a.channel_name AND r.ts = a.thread_ts AND r."user" = a."user")),
+counted AS (SELECT term, member_id, count(*) AS threads FROM threads JOIN answers USING (channel_name, ts) GROUP BY 1, 2),
+ranked AS (SELECT term, CAST(row_number() OVER (PARTITION BY term ORDER BY threads DESC, member_id) AS INT) AS rank, member_id, threads FROM counted)
+SELECT * FROM ranked WHERE rank <= 3
+"""

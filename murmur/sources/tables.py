@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 MESSAGES = "chat_messages"
 MEMBERS = "chat_members"
+REACTION_EVENTS = "chat_reaction_events"
 LEMMAS = "lemma_forms"
 STOP_TERMS = "stop_terms"
 

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("chat_messages", "chat_members", "lemma_forms", "stop_terms")
+TABLES = ("chat_messages", "chat_reaction_events", "chat_members", "lemma_forms", "stop_terms")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
