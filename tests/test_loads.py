@@ -111,3 +111,8 @@ def test_dashboard_reads_text_for_terms_only(spark, data_root):
     for name, frame in dashboard.dashboard_frames(spark, data_root).items():
         scanned = frame._jdf.queryExecution().executedPlan().toString()
         assert name == "top_terms" or "text:string" not in scanned, name
+
+
+def test_a_month_of_system_messages_loads_nothing(spark, data_root, tmp_path):
+    joins = tables.chat_messages(spark, data_root).where("subtype = 'channel_join'")
+    assert loads.backfill(spark, joins, str(tmp_path / "lake")).isEmpty()
