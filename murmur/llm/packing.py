@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from murmur.llm.texts import batch_texts
+from murmur.llm.texts import batch_texts, small_batches
 from murmur.llm.token_files import word_encoder
 from murmur.session import staged
 
@@ -34,16 +34,14 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, text: str = "
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, before = word_encoder(tokenizer), TaskContext.get().partitionId(), 0
-        for batch in batches:
-            texts = batch_texts(batch, "text")
-            for at in range(0, len(texts), 500):
-                encoded = encoder.encode(texts[at : at + 500], end)
-                ends = np.cumsum([0, *(len(e) // 4 for e in encoded)])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(encoded), part, np.int32)), batch.column("doc_id").slice(at, 500), pa.array(before + ends[:-1]),
-                     pa.array(encoded)], ["part", "doc_id", "start", "ids"],
-                )
-                before += int(ends[-1])
+        for batch in small_batches(batches, 200):
+            encoded = encoder.encode(batch_texts(batch, "text"), end)
+            ends = np.cumsum([0, *(len(e) // 4 for e in encoded)])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(encoded), part, np.int32)), batch.column("doc_id"), pa.array(before + ends[:-1]), pa.array(encoded)],
+                ["part", "doc_id", "start", "ids"],
+            )
+            before += int(ends[-1])
 
     rows = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     return rows.mapInArrow(encode, "part int, doc_id bigint, start bigint, ids binary")
@@ -76,9 +74,7 @@ def write_sequences(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in small_batches(batches, 2000):
             ids = batch.column("ids").to_pylist()
             starts, lengths = batch.column("start").to_numpy(), np.array([len(i) // 4 for i in ids])
             breaks = np.flatnonzero(starts[1:] != starts[:-1] + lengths[:-1]) + 1

@@ -43,6 +43,13 @@ def measure_texts(
     return docs.select(*(F.col(f"`{c}`") for c in dict.fromkeys([*kept, *reads]))).mapInArrow(run, schema)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, at most ``rows`` at a time, so that only these are held as Python objects."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def batch_texts(batch: pa.RecordBatch, text: str) -> list[bytes]:
     return [x or b"" for x in batch.column(text).cast(pa.binary()).to_pylist()]
 

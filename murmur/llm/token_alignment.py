@@ -19,14 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from murmur.llm.texts import batch_texts
+from murmur.llm.texts import batch_texts, small_batches
 from murmur.session import materialize
 
 # Id pairs that every worker holds in memory, at most; the links of all others are joined.
 MEMORY_PAIRS = 1_000_000
-# Characters of text that are aligned at a time.
-CHUNK = 1 << 20
-
 ALIGNED = ["text_key", "copies", "n_a", "n_b", "n_groups", "n_links", "groups", "links"]
 ALIGNED_TYPES = list(zip(ALIGNED, ["binary", "bigint", "bigint", "bigint", "bigint", "bigint", "string", "binary"], strict=True))
 
@@ -211,16 +208,12 @@ def align_texts(docs: DataFrame, a: str, b: str, text: str = "text") -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = aligner(a, b)
-        for batch in batches:
-            texts = [t.decode(errors="replace") for t in batch_texts(batch, "text")]
-            chunk = np.cumsum(list(map(len, texts))) // CHUNK
-            starts = [0, *(np.flatnonzero(np.diff(chunk)) + 1).tolist(), len(texts)] if texts else []
-            for start, end in zip(starts, starts[1:]):
-                sizes, groups, links = pair.align(texts[start:end])
-                kept = [batch.column(c).slice(start, end - start) for c in ("text_key", "copies")]
-                yield pa.RecordBatch.from_arrays(
-                    [*kept, *map(pa.array, sizes.T), pa.array(groups, pa.binary()).cast(pa.string()), pa.array(links, pa.binary())], ALIGNED
-                )
+        for batch in small_batches(batches, 300):
+            sizes, groups, links = pair.align([t.decode(errors="replace") for t in batch_texts(batch, "text")])
+            kept = [batch.column(c) for c in ("text_key", "copies")]
+            yield pa.RecordBatch.from_arrays(
+                [*kept, *map(pa.array, sizes.T), pa.array(groups, pa.binary()).cast(pa.string()), pa.array(links, pa.binary())], ALIGNED
+            )
 
     whole = docs.select(F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     distinct = whole.groupBy("text").agg(F.count(F.lit(1)).alias("copies")).withColumn("text_key", text_key())
@@ -231,7 +224,7 @@ def count_pairs(aligned: DataFrame) -> DataFrame:
     """``(a, b, count, best)`` per linked id pair: its links in all copies of all texts, and whether no other ``a`` has more with ``b``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 2000):
             links = batch.column("links").to_pylist()
             keys, at = np.unique(np.frombuffer(b"".join(links), "<u8"), return_inverse=True)
             copies = np.repeat(batch.column("copies").to_numpy(), [len(x) // 8 for x in links])
@@ -258,7 +251,7 @@ def score_links(aligned: DataFrame, pairs: DataFrame, memory_pairs: int = MEMORY
     keys, counts, best = known["key"].to_numpy(np.int64), known["count"].to_numpy(np.int64), known["best"].to_numpy(bool)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 2000):
             links = batch.column("links").to_pylist()
             wanted = np.frombuffer(b"".join(links), "<i8")
             at = np.searchsorted(keys, wanted)

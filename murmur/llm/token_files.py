@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from murmur.llm.texts import batch_texts
+from murmur.llm.texts import batch_texts, small_batches
 
 BLOCK = 128
 # Of a block's differences, the share that must fit its width.
@@ -194,17 +194,14 @@ def write_token_files(
             return pa.RecordBatch.from_pylist([row], schema)
 
         size = 0
-        for batch in batches:
-            names = batch.column("doc_id").to_pylist()
-            texts = batch_texts(batch, "text")
-            for at in range(0, len(texts), 500):
-                for name, part in zip(names[at : at + 500], encoder.encode(texts[at : at + 500], end), strict=True):
-                    ids.append(name)
-                    parts.append(part)
-                    size += len(part) // 4
-                    if size >= SEGMENT_TOKENS:
-                        yield packed()
-                        ids, parts, segment, start, size = [], [], segment + 1, start + size, 0
+        for batch in small_batches(batches, 200):
+            for name, part in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch_texts(batch, "text"), end), strict=True):
+                ids.append(name)
+                parts.append(part)
+                size += len(part) // 4
+                if size >= SEGMENT_TOKENS:
+                    yield packed()
+                    ids, parts, segment, start, size = [], [], segment + 1, start + size, 0
         if parts:
             yield packed()
 
