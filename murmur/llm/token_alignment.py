@@ -86,7 +86,7 @@ class Aligner:
     as a whole.
     """
 
-    MOST = 300_000
+    MOST = 200_000
     cut = staticmethod(re.compile(r"(?<=\S) (?!\Z)").split)
     has_runs = staticmethod(re.compile(r"(?:\A|\s) | \Z").search)
 
@@ -224,7 +224,8 @@ def count_pairs(aligned: DataFrame) -> DataFrame:
     """``(a, b, count, best)`` per linked id pair: its links in all copies of all texts, and whether no other ``a`` has more with ``b``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 2000):
+        aligner.cache_clear()  # workers live on, and all texts are aligned by now
+        for batch in small_batches(batches, 1000):
             links = batch.column("links").to_pylist()
             keys, at = np.unique(np.frombuffer(b"".join(links), "<u8"), return_inverse=True)
             copies = np.repeat(batch.column("copies").to_numpy(), [len(x) // 8 for x in links])
@@ -251,7 +252,7 @@ def score_links(aligned: DataFrame, pairs: DataFrame, memory_pairs: int = MEMORY
     keys, counts, best = known["key"].to_numpy(np.int64), known["count"].to_numpy(np.int64), known["best"].to_numpy(bool)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 2000):
+        for batch in small_batches(batches, 1000):
             links = batch.column("links").to_pylist()
             wanted = np.frombuffer(b"".join(links), "<i8")
             at = np.searchsorted(keys, wanted)
