@@ -23,7 +23,7 @@ from murmur.llm.texts import batch_texts, small_batches
 from murmur.session import materialize
 
 # Id pairs that every worker holds in memory, at most; the links of all others are joined.
-MEMORY_PAIRS = 1_000_000
+MEMORY_PAIRS = 500_000
 ALIGNED = ["text_key", "copies", "n_a", "n_b", "n_groups", "n_links", "groups", "links"]
 ALIGNED_TYPES = list(zip(ALIGNED, ["binary", "bigint", "bigint", "bigint", "bigint", "bigint", "string", "binary"], strict=True))
 
@@ -249,17 +249,19 @@ def score_links(aligned: DataFrame, pairs: DataFrame, memory_pairs: int = MEMORY
     key = F.col("a") + F.shiftleft("b", 32)
     frequent = F.col("count") * memory_pairs >= total
     known = pairs.filter(frequent).select(key.alias("key"), "count", "best").toPandas().sort_values("key")
-    keys, counts, best = known["key"].to_numpy(np.int64), known["count"].to_numpy(np.int64), known["best"].to_numpy(bool)
+    # The last place stands for all other pairs.
+    keys = np.append(known["key"].to_numpy(np.int64), np.iinfo(np.int64).max)
+    counts, best = np.append(known["count"].to_numpy(np.int64), 0), np.append(known["best"].to_numpy(bool), False)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1000):
             links = batch.column("links").to_pylist()
             wanted = np.frombuffer(b"".join(links), "<i8")
             at = np.searchsorted(keys, wanted)
-            found = np.append(keys, -1)[at] == wanted
+            found = keys[at] == wanted
             ends = np.cumsum([len(x) // 8 for x in links])
             sums = []
-            for values in (np.append(best, False)[at] & found, np.where(found, np.append(counts, 0)[at], 0), ~found):
+            for values in (best[at] & found, np.where(found, counts[at], 0), ~found):
                 before = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[np.concatenate([[0], ends])]
                 sums.append(np.diff(before))
             yield pa.RecordBatch.from_arrays(
