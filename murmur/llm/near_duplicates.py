@@ -1,23 +1,24 @@
 """N-gram Jaccard join: documents whose word shingles overlap enough, by a prefix tree of ordered sets.
 
-Equal sets are one set from the start.  Two searches lead to small groups that
-contain every link; the similarity asked for decides which one runs:
+Equal sets are one set from the start.  Similar sets have a search key in
+common, and equal keys lead to small groups that contain every link.  The
+similarity asked for decides what the keys are:
 
 * From ``PARTS_FROM`` %, similar sets differ in few shingles.  Cut into more
   parts than that, by hash, they have a part in common, and its seven or so
   shingles tell texts apart.  At lower similarities the parts become too small.
-* Below, most of a set's shingles must still occur in other sets; a sample of
-  them, taken by hash, tells which sets can have a partner at all.  These are
-  put in one global order, rarest shingle first.  Similar ones then share a
-  shingle among their first few; passages that many texts quote come last.
+* Below, a sample of each set's shingles, taken by hash, is put in one global
+  order, rarest first.  Similar sets share one of their first few.  Most sets
+  have too many shingles to themselves to get any key at all, and passages that
+  many texts quote come last.  Sets of up to ``SAMPLE`` shingles are taken
+  whole; in larger ones a link is missed with a chance below ``MISSED``, which
+  is in the range of two different shingles having one 64-bit hash.
 
 A group's sets are stored in a tree, rarest shingle first; a search walks it with the
 misses so far and leaves a branch once they exceed what the sizes allow.  The
 members of a large group are dealt into blocks, and a task joins two blocks,
-so its memory has a bound.
-
-Links that would join what is joined already are not looked for: the result
-is every document's group, not its pairs.
+so its memory has a bound.  Every link is found and counted, but a task returns
+one row for each of its sets, not its pairs.
 """
 
 from __future__ import annotations
@@ -36,6 +37,9 @@ from murmur.session import materialize
 PARTS_FROM = 90
 # Sizes of one class differ by at most this factor; classes share their number of parts.
 CLASS_RATIO = 1.25
+# Least number of shingles in the sample of a larger set, and the chance to miss one of its links.
+SAMPLE = 64
+MISSED = 1e-12
 # Sets in a block.
 BLOCK = 2_000
 
@@ -90,25 +94,36 @@ def part_keys(shingles: np.ndarray, percent: int) -> list[int]:
     return keys
 
 
-def sampled(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """The shingles whose hash falls into a fixed share: half as many again as a similar set may miss."""
-    return shingles[(shingles >> np.uint64(20)) % np.uint64(1000) < max(15 * (100 - percent), 10)]
+def sampled(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The set's sample, and how many at its start are the sample to compare with larger sets.
+
+    Sizes of one class differ by at most as much as those of similar sets, and
+    sample the same range of hashes.  A set also takes part in the class below
+    its own, whose range is wider.
+    """
+    order, ratio = _mix(shingles) >> np.uint64(12), 100 / percent
+    own = int(np.log(len(shingles)) / np.log(ratio) + 1e-9)
+    narrow, wide = (int(min(1.0, SAMPLE / ratio**c) * 2**52) for c in (own, own - 1))
+    chosen = np.argsort(order)[: int((order < wide).sum())]
+    return shingles[chosen], int((order < narrow).sum())
 
 
-def similar_sets(names: list[int], sets: list[np.ndarray], percent: int, sides: list[int] | None = None) -> list[tuple[int, int]]:
-    """Links that connect all sets which similar pairs connect; between sides 0 and 1 only, where given."""
+def similar_sets(sets: list[np.ndarray], percent: int, copies: list[int], sides: list[int] | None = None) -> tuple[list[int], list[int]]:
+    """For each set, one that stands for all it is connected with, and the copies of the sets it is linked with.
+
+    Links are between sides 0 and 1 only, where given.
+    """
     every, place, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     rank = np.empty(len(every), np.int64)
     rank[np.lexsort((every, often))] = np.arange(len(every))
     bounds = np.cumsum([0] + [len(s) for s in sets])
-    root = list(range(len(sets)))
+    root, linked = list(range(len(sets))), [0] * len(sets)
 
     def find(i: int) -> int:
         while root[i] != i:
             root[i] = i = root[root[i]]
         return i
 
-    links: list[tuple[int, int]] = []
     tree: dict = {}
     members: dict[int, frozenset[int]] = {}
     paths: dict[int, list[int]] = {}
@@ -131,14 +146,15 @@ def similar_sets(names: list[int], sets: list[np.ndarray], percent: int, sides:
                     stack.append((below, misses))
                     continue
                 for j in below:
-                    if 100 * len(sets[j]) >= percent * size and (sides is None or sides[i] != sides[j]) and find(i) != find(j):
+                    if 100 * len(sets[j]) >= percent * size and (sides is None or sides[i] != sides[j]):
                         both = len(own & members[j])
                         if 100 * both >= percent * (size + len(sets[j]) - both):
                             root[find(i)] = find(j)
-                            links.append((names[i], names[j]))
+                            linked[i] += copies[j]
+                            linked[j] += copies[i]
         members[i], paths[i] = own, shared
         _insert(tree, shared, i, paths)
-    return links
+    return [find(i) for i in range(len(sets))], linked
 
 
 def _insert(tree: dict, path: list[int], i: int, paths: dict[int, list[int]]) -> None:
@@ -161,47 +177,64 @@ def _insert(tree: dict, path: list[int], i: int, paths: dict[int, list[int]]) ->
 
 
 def shingle_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", percent: int = 90, width: int = 3) -> DataFrame:
-    """``(row, doc_id, n_shingles, group)`` of every row; ``group`` is null for texts without words.
+    """``(row, doc_id, n_shingles, group, n_links)`` of every row.
 
     ``row`` is a hash of id and text.  Documents are linked if their shingles'
-    Jaccard similarity is at least ``percent`` %, and links join groups.
-    Repeated rows and equal texts are in one group; null ids are allowed.
+    Jaccard similarity is at least ``percent`` %, and links join groups;
+    ``n_links`` counts the other rows that a row is linked with.  Repeated rows
+    and equal texts are linked; null ids are allowed.  Texts that are null or
+    have no words get no shingles, a null ``group`` and no links.
     """
-
     by_parts = percent >= PARTS_FROM
 
     def sign(batch: pa.RecordBatch) -> list[list]:
-        sizes, names, keys, seen = [], [], [], set()
+        sizes, names, keys, narrow, seen = [], [], [], [], set()
         for t in batch_texts(batch, "_text"):
             shingles = shingle_set(t, width)
             name = int(_mix(np.add.reduce(_mix(shingles), keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0]) if len(shingles) else None
+            mine, n = [], None
+            if name is not None and name not in seen:
+                if by_parts:
+                    mine = part_keys(shingles, percent)
+                else:
+                    chosen, n = sampled(shingles, percent)
+                    mine = chosen.view(np.int64)
             sizes.append(len(shingles))
             names.append(name)
-            if by_parts:
-                keys.append([] if name is None or name in seen else part_keys(shingles, percent))
-            else:
-                keys.append(sampled(shingles, percent).view(np.int64))
+            keys.append(mine)
+            narrow.append(n)
             seen.add(name)
-        return [sizes, names, keys]
+        return [sizes, names, keys, narrow]
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("_text"), F.xxhash64(doc_id, text).alias("row"))
-    signed = materialize(measure_texts(rows, ["_text"], ["row", "doc_id"], "n_shingles bigint, name bigint, keys array<bigint>", lambda: sign))
-
-    if by_parts:
-        members = _in_blocks(_key_links(signed.select("name", F.explode("keys").alias("key"))))
-        one = signed.groupBy("name").agg(F.min("row").alias("row")).join(members, "name")
-        sets = _read_sets(rows, one, width)
-    else:
-        likely = _sets_with_partners(rows, signed, percent, width)
-        sets = likely.join(_in_blocks(_key_links(_rare_shingles(likely, percent))), "name")
-    groups = connected_components(materialize(_join_blocks(sets, percent))).select(F.col("id").alias("name"), "component")
-    return signed.join(groups, "name", "left").select("row", "doc_id", "n_shingles", F.coalesce("component", "name").alias("group"))
+    new = "n_shingles bigint, name bigint, keys array<bigint>, narrow int"
+    signed = materialize(measure_texts(rows, ["_text"], ["row", "doc_id"], new, lambda: sign))
+
+    keyed = signed.select("name", F.explode("keys").alias("key")) if by_parts else _rare_shingles(signed, percent)
+    named = signed.filter("name IS NOT NULL").groupBy("name").agg(F.min("row").alias("row"), F.count("*").alias("copies"))
+    chosen = materialize(named.join(_in_blocks(_key_links(keyed)), "name"))
+    joined = materialize(_join_blocks(_read_sets(rows, chosen, width), percent))
+    groups = connected_components(joined.filter("name <> lead").select(F.col("name").alias("a"), F.col("lead").alias("b")))
+    links = joined.groupBy("name").agg(F.sum("links").alias("links"))
+    found = (
+        named.join(links, "name", "left").join(groups.withColumnRenamed("id", "name"), "name", "left")
+        .select("name", "component", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")).filter("n_links > 0")
+    )
+    return signed.join(found, "name", "left").select(
+        "row", "doc_id", "n_shingles", F.coalesce("component", "name").alias("group"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+    )
 
 
 def _key_links(keyed: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` that connect all sets with an equal key, from ``(name, key)``."""
+    """Pairs ``(a, b)`` that connect all sets with an equal key, from ``(name, key)``.
+
+    The least set with a key leads it.  A set and all that lead its keys are
+    tied to the least of these, so sets with the same leads add one pair each.
+    """
     leads = keyed.groupBy("key").agg(F.min("name").alias("lead"), F.max("name").alias("last")).filter("lead < last")
-    return keyed.join(leads, "key").filter("name <> lead").select(F.col("name").alias("a"), F.col("lead").alias("b")).distinct()
+    led = keyed.join(leads, "key").groupBy("name").agg(F.collect_set("lead").alias("leads"))
+    tied = F.explode(F.array_union("leads", F.array("name")))
+    return led.select(tied.alias("a"), F.array_min("leads").alias("b")).filter("a <> b").distinct()
 
 
 def _in_blocks(maybe: DataFrame) -> DataFrame:
@@ -219,58 +252,59 @@ def _read_sets(rows: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _common_shingles(sets: DataFrame) -> DataFrame:
-    """``(name, shingle, often)`` of the shingles that several of the ``(name, shingles)`` have."""
-    each = sets.select("name", F.explode("shingles").alias("shingle"))
-    return each.join(each.groupBy("shingle").agg(F.count("*").alias("often")).filter("often > 1"), "shingle")
-
-
-def _misses(size: Column, percent: int) -> Column:
-    """How many of a set's shingles a similar set may lack."""
-    return F.floor(size * (100 - percent) / 100)
+def _rare_shingles(signed: DataFrame, percent: int) -> DataFrame:
+    """``(name, key)``: the rarest sampled shingles of each set, one more than it may miss, without those that it has alone."""
+    sets = signed.filter("narrow IS NOT NULL").select("name", "keys", "narrow", "n_shingles")
+    each = sets.select("name", F.posexplode("keys").alias("at", "shingle"))
+    often = each.groupBy("shingle").agg(F.count("*").alias("often"), F.min("name").alias("a"), F.max("name").alias("b"))
+    common = each.join(often.filter("a < b").select("shingle", "often"), "shingle")
+    common = common.groupBy("name").agg(F.sort_array(F.collect_set(F.struct("often", "shingle", "at"))).alias("common"))
 
+    def rarest(sample: Column, shared: Column, size_class: Column) -> Column:
+        share = (100 - percent) / 100
+        chance = F.floor(sample * share + F.sqrt(sample * float(-np.log(MISSED) / 2)))  # Hoeffding's bound
+        first = F.least(F.floor(F.col("n_shingles") * share + 1e-9), chance) + 1 - (sample - F.size(shared))
+        return F.transform(F.slice(shared, 1, F.greatest(first, F.lit(0)).cast("int")), lambda x: F.xxhash64(x["shingle"], size_class))
 
-def _sets_with_partners(rows: DataFrame, signed: DataFrame, percent: int, width: int) -> DataFrame:
-    """``(name, shingles)`` of the different sets whose sampled shingles do not rule out a similar one."""
-    samples = signed.filter("name IS NOT NULL").withColumnRenamed("keys", "shingles").dropDuplicates(["name"])
-    common = _common_shingles(samples).groupBy("name").agg(F.count("*").alias("common"))
-    lacking = F.size("shingles") - F.coalesce("common", F.lit(0))
-    likely = samples.join(common, "name", "left").filter(lacking <= _misses(F.col("n_shingles"), percent)).select("row", "name")
-    return materialize(_read_sets(rows, likely, width).dropDuplicates(["name"]))
-
-
-def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """``(name, key)``: the rarest shingles of each set, one more than it may miss, without those that it has alone."""
-    common = _common_shingles(sets).groupBy("name").agg(F.sort_array(F.collect_list(F.struct("often", "shingle"))).alias("common"))
-    size = F.size("shingles")
-    first = _misses(size, percent) + 1 - (size - F.size("common"))  # shingles of this set alone come before all others
-    rarest = F.slice("common", 1, F.greatest(first, F.lit(0)).cast("int"))["shingle"]
-    return sets.join(common, "name").select("name", F.explode(rarest).alias("key"))
+    own = F.floor(F.log("n_shingles") / float(np.log(100 / percent)) + 1e-9)
+    larger = rarest(F.col("narrow"), F.filter("common", lambda x: x["at"] < F.col("narrow")), own)
+    smaller = rarest(F.size("keys"), F.col("common"), own - 1)
+    return sets.join(common, "name").select("name", F.explode(F.concat(larger, smaller)).alias("key"))
 
 
 def _join_blocks(sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``(a, b)`` within the candidate groups, two blocks at a time."""
+    """``(name, lead, links)`` of the linked sets in the candidate groups, two blocks at a time."""
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     tasks = sets.withColumn("other", other).select(
-        "name", "shingles", "block", "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")
+        "name", "copies", "shingles", "block", "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")
     )
 
     def join(table: pa.Table) -> pa.Table:
         first = {name: k for k, name in enumerate(table["name"].to_pylist())}  # repeated rows count once
         chosen = table.take(list(first.values()))
-        sets = [s.values.to_numpy().view(np.uint64) for s in chosen["shingles"]]
+        sets, names = [s.values.to_numpy().view(np.uint64) for s in chosen["shingles"]], list(first)
         sides = None if table["i"][0] == table["j"][0] else [int(b == table["j"][0]) for b in chosen["block"]]
-        links = similar_sets(list(first), sets, percent, sides)
-        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+        leads, links = similar_sets(sets, percent, chosen["copies"].to_pylist(), sides)
+        found = [(names[k], names[leads[k]], n) for k, n in enumerate(links) if n]
+        return pa.Table.from_arrays([pa.array([f[c] for f in found], pa.int64()) for c in range(3)], ["name", "lead", "links"])
 
-    return tasks.groupBy("component", "i", "j").applyInArrow(join, "a bigint, b bigint")
+    return tasks.groupBy("component", "i", "j").applyInArrow(join, "name bigint, lead bigint, links bigint")
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", percent: int = 90, width: int = 3) -> DataFrame:
-    """``docs`` with one document of each group, the one with the smallest id; texts without words all stay."""
-    groups = shingle_groups(docs, text, doc_id, percent, width)
+    """``docs`` with one document of each group, the one with the smallest id.
+
+    Null texts and texts without words all stay, and null ids come last.
+    Repeated rows become one.  All columns, whatever their names, come through.
+    """
+    groups = shingle_groups(docs, text, doc_id, percent, width).withColumn("alone", F.when(F.col("group").isNull(), F.col("row")))
+    groups = materialize(groups.select("row", "doc_id", F.coalesce("group", "alone").alias("group"), F.col("group").isNull().alias("wordless")))
+    same = ["group", "wordless"]
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))["row"]
-    kept = groups.filter("group IS NOT NULL").groupBy("group").agg(first.alias("_row")).select("_row")
-    kept = kept.union(groups.filter("group IS NULL").select("row")).distinct()
-    keyed = docs.withColumn("_row", F.xxhash64(doc_id, text))
-    return keyed.join(kept, "_row").dropDuplicates(["_row"]).select(*(F.col(f"`{c}`") for c in docs.columns))
+    crowded = groups.groupBy(*same).agg(first.alias("first"), F.count("*").alias("size")).filter("size > 1")
+    seen = groups.join(crowded, same).groupBy("row").agg(F.max(F.col("row") == F.col("first")).alias("stays"), F.count("*").alias("times"))
+    seen = materialize(seen)  # few rows, so the texts need no shuffle
+    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.xxhash64(doc_id, text).alias("row"))
+    single = whole.join(seen.filter("NOT stays OR times > 1"), "row", "left_anti")
+    repeated = whole.join(seen.filter("stays AND times > 1"), "row", "left_semi").dropDuplicates(["row"])
+    return single.union(repeated).select("doc.*")

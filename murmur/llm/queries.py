@@ -107,10 +107,10 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
-    """Per document: how many shingles it has, and the smallest id that links lead to."""
+    """Per document: how many shingles and links it has, and the smallest id that links lead to."""
     groups = materialize(near_duplicates.shingle_groups(read_table(spark, root, "documents")))
     least = groups.filter("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("least"))
-    return groups.join(least, "group", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+    return groups.join(least, "group", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"), "n_links")
 
 
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -38,24 +38,28 @@ def folded(text):
     return (text or "").encode().lower().split()
 
 
-@pytest.mark.parametrize(("percent", "width"), [(90, 3), (80, 5)])
-def test_near_duplicates_match_all_pairs(docs, rows, percent, width):
+@pytest.mark.parametrize(("percent", "width", "block"), [(90, 3, 2000), (80, 5, 2000), (80, 3, 2), (60, 1, 2000)])
+def test_near_duplicates_match_all_pairs(docs, rows, monkeypatch, percent, width, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     sets = [{tuple(w[i : i + width]) for i in range(max(len(w) - width + 1, 1))} if (w := folded(r[1])) else set() for r in rows]
-    group = list(range(len(rows)))
+    group, links = list(range(len(rows))), [0] * len(rows)
     for i, j in itertools.combinations(range(len(rows)), 2):
         if sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
+            links[i] += 1
+            links[j] += 1
             old, new = group[j], group[i]
             group = [new if g == old else g for g in group]
     expected = collections.defaultdict(list)
-    for g, r, s in zip(group, rows, sets, strict=True):
+    for g, r, s, n in zip(group, rows, sets, links, strict=True):
         if s:
-            expected[g].append(str(r[0]))
+            expected[g].append((str(r[0]), n))
     found = collections.defaultdict(list)
     for r in near_duplicates.shingle_groups(docs, percent=percent, width=width).filter("group IS NOT NULL").collect():
-        found[r.group].append(str(r.doc_id))
+        found[r.group].append((str(r.doc_id), r.n_links))
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected.values()))
     kept = near_duplicates.drop_near_duplicates(docs, percent=percent, width=width)
     assert kept.columns == docs.columns
+    assert {r["_row"] for r in kept.collect()} <= {"kept", None}
     without_words = len({r[:2] for r, s in zip(rows, sets, strict=True) if not s})
     assert kept.count() == len(expected) + without_words
 
