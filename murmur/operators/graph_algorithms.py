@@ -53,6 +53,10 @@ def _warn_unsettled(what: str, rounds: int) -> None:
     warnings.warn(f"{what} had not settled after {rounds} rounds; the result is that of the last one", stacklevel=3)
 
 
+def _unsettled(what: str, rounds: int) -> RuntimeError:
+    return RuntimeError(f"{what} had not settled after {rounds} rounds; allow more with max_rounds")
+
+
 def _small(df: DataFrame, nodes: int) -> DataFrame:
     return F.broadcast(df) if nodes <= BROADCAST_NODES else df
 
@@ -63,7 +67,8 @@ def connected_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
     ``links`` holds undirected ``(a, b)`` pairs.  Each round every node takes
     the least label among itself and its neighbours, then jumps to its
     label's label (pointer jumping), which roughly halves the remaining
-    distance per round.
+    distance per round.  Raises an error rather than return unfinished
+    components after ``max_rounds``.
     """
     both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().persist()
     labels = _cut(both.select(F.col("a").alias("id")).distinct().withColumn("label", F.col("id")))
@@ -87,7 +92,7 @@ def connected_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
         if changed == 0:
             break
     else:
-        _warn_unsettled("connected components", max_rounds)
+        raise _unsettled("connected components", max_rounds)
     both.unpersist()
     return labels.select("id", F.col("label").alias("component"))
 
@@ -138,7 +143,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
     ``edges`` holds directed ``(source, target, weight)``.  rank(v) =
     (1 - d)/n + d * (sum over u->v of rank(u) * w(u,v) / out_weight(u)
     + sum of dangling ranks / n), from 1/n until no rank moves by more than
-    ``tol``.
+    ``tol``; an error is raised if that takes more than ``max_rounds``.
 
     Every node also gets a zero-weight edge to itself, which carries its
     previous rank and dangling flag through the same join and aggregate as
@@ -196,7 +201,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
         if stats["delta"] is not None and stats["delta"] <= tol:
             break
     else:
-        _warn_unsettled("PageRank", max_rounds)
+        raise _unsettled("PageRank", max_rounds)
     if held is not None:
         ranks = _cut(ranks, n)
         held.unpersist()
