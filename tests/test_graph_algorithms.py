@@ -86,12 +86,6 @@ def test_pagerank_without_edges_is_empty(spark):
     assert pagerank(spark.createDataFrame([], "source string, target string, weight long")).collect() == []
 
 
-def test_unsettled_labels_are_reported(spark):
-    path = spark.createDataFrame([(f"n{i}", f"n{i + 1}") for i in range(9)], "a string, b string")
-    with pytest.warns(UserWarning, match="not settled after 1 rounds"):
-        connected_components(path, max_rounds=1)
-
-
 def test_unfinished_components_and_ranks_are_errors(spark):
     chain = spark.createDataFrame([(i, i + 1, 1.0) for i in range(30)], "a long, b long, weight double")
     with pytest.raises(RuntimeError, match="not settled after 1 rounds"):
