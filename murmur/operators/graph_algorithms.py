@@ -36,13 +36,14 @@ def _cut(df: DataFrame, nodes: int | None = None) -> DataFrame:
 
     The values are computed once into memory and written from there to the
     shared checkpoint folder; the returned frame reads the checkpoint.  When
-    the node count is known the table is first packed into partitions of
-    about ``NODES_PER_PARTITION`` rows, so a small graph is not spread over
-    hundreds of near-empty partitions every round.
+    the node count is known the finished rows are first packed into partitions
+    of about ``NODES_PER_PARTITION`` rows, so a small graph is not spread over
+    hundreds of near-empty partitions every round.  Packing shuffles these few
+    rows once more; the joins and aggregates before it keep all their tasks.
     """
     shared_dir(df.sparkSession)
     if nodes is not None:
-        df = df.coalesce(max(1, -(-nodes // NODES_PER_PARTITION)))
+        df = df.repartition(max(1, -(-nodes // NODES_PER_PARTITION)))
     cached = df.persist()
     saved = cached.checkpoint(eager=True)
     cached.unpersist()

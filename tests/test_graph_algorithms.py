@@ -4,8 +4,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from murmur.operators.graph_algorithms import connected_components, label_propagation, pagerank
+from murmur.operators.graph_algorithms import _cut, connected_components, label_propagation, pagerank
 from murmur.operators.ranking import dense_index
 
 
@@ -92,3 +93,10 @@ def test_unfinished_components_and_ranks_are_errors(spark):
         connected_components(chain, max_rounds=1)
     with pytest.raises(RuntimeError, match="not settled after 1 rounds"):
         pagerank(chain.withColumnsRenamed({"a": "source", "b": "target"}), max_rounds=1)
+
+
+def test_packing_a_rounds_values_keeps_its_work_spread(spark):
+    work = spark.range(0, 1000, 1, 8).withColumn("task", F.spark_partition_id())
+    packed = _cut(work, 1000)
+    assert packed.rdd.getNumPartitions() == 1
+    assert packed.select("task").distinct().count() == 8
