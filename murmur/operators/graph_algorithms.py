@@ -153,35 +153,41 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
     checkpoint every ``PAGERANK_CHECKPOINT_EVERY`` rounds; in between, each
     round is held in memory, fully computed by the aggregate that measures
     convergence and the dangling mass.
+
+    Nodes are numbered first, and the edges are held by number, dealt by target:
+    a round that gets its ranks by broadcast moves no edge between tasks.
     """
+    edges = edges.select("source", "target", "weight").persist()
     out_w = edges.groupBy("source").agg(F.sum("weight").alias("out_w"))
-    weighted = edges.join(out_w, "source").select(
-        "source", "target", (F.col("weight") / F.col("out_w")).alias("p"), F.lit(False).alias("self")
-    )
     ends = edges.select(F.col("source").alias("id")).union(edges.select(F.col("target").alias("id"))).distinct()
-    nodes_df = ends.join(out_w.select(F.col("source").alias("id"), F.lit(False).alias("has_out")), "id", "left").select(
-        "id", F.col("has_out").isNull().alias("dangling")
+    nodes = _cut(
+        ends.join(out_w.withColumnRenamed("source", "id"), "id", "left").withColumn("node", F.monotonically_increasing_id())
     )
-    ranks = _cut(nodes_df)
-    n = ranks.count()
+    n = nodes.count()
     if n == 0:
-        return ranks.select("id", F.lit(0.0).alias("rank"))
-    loops = ranks.select(F.col("id").alias("source"), F.col("id").alias("target"), F.lit(0.0).alias("p"), F.lit(True).alias("self"))
-    links = _cut(weighted.unionByName(loops))
-    ranks = ranks.withColumn("rank", F.lit(1.0 / n))
+        edges.unpersist()
+        return nodes.select("id", F.lit(0.0).alias("rank"))
+    sources = nodes.select(F.col("id").alias("source"), F.col("node").alias("from"), "out_w")
+    targets = nodes.select(F.col("id").alias("target"), F.col("node").alias("to"))
+    weighted = edges.join(_small(sources, n), "source").join(_small(targets, n), "target").select(
+        "from", "to", (F.col("weight") / F.col("out_w")).alias("p"), F.lit(False).alias("self")
+    )
+    loops = nodes.select(F.col("node").alias("from"), F.col("node").alias("to"), F.lit(0.0).alias("p"), F.lit(True).alias("self"))
+    links = weighted.unionByName(loops).repartition("to").persist()
+    ranks = nodes.select("node", F.col("out_w").isNull().alias("dangling"), F.lit(1.0 / n).alias("rank"))
     dangling_mass = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
     base = (1 - damping) / n
     held = None
     for round_no in range(1, max_rounds + 1):
         flow = links.join(
-            _small(ranks.select(F.col("id").alias("source"), "rank", "dangling"), n), "source"
-        ).groupBy(F.col("target").alias("id")).agg(
+            _small(ranks.select(F.col("node").alias("from"), "rank", "dangling"), n), "from"
+        ).groupBy(F.col("to").alias("node")).agg(
             F.sum(F.when(~F.col("self"), F.col("rank") * F.col("p"))).alias("c"),
             F.max(F.when(F.col("self"), F.col("rank"))).alias("old"),
             F.max(F.when(F.col("self"), F.col("dangling"))).alias("dangling"),
         )
         new = flow.select(
-            "id",
+            "node",
             "dangling",
             "old",
             (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling_mass / n))).alias("rank"),
@@ -197,7 +203,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
         if held is not None:
             held.unpersist()
         held = new if round_no % PAGERANK_CHECKPOINT_EVERY else None
-        ranks = new.select("id", "dangling", "rank")
+        ranks = new.select("node", "dangling", "rank")
         dangling_mass = stats["dangling"]
         if stats["delta"] is not None and stats["delta"] <= tol:
             break
@@ -206,4 +212,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
     if held is not None:
         ranks = _cut(ranks, n)
         held.unpersist()
-    return ranks.select("id", "rank")
+    links.unpersist()
+    edges.unpersist()
+    return ranks.join(_small(nodes, n), "node").select("id", "rank")

@@ -100,3 +100,15 @@ def test_packing_a_rounds_values_keeps_its_work_spread(spark):
     packed = _cut(work, 1000)
     assert packed.rdd.getNumPartitions() == 1
     assert packed.select("task").distinct().count() == 8
+
+
+def test_pagerank_computes_its_edges_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(target):
+        seen.add(1)
+        return target
+
+    edges = spark.createDataFrame([("a", "b", 3), ("b", "c", 1), ("c", "a", 2)], "source string, target string, weight long")
+    assert pagerank(edges.withColumn("target", F.udf(count)("target"))).count() == 3
+    assert seen.value == 3
