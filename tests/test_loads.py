@@ -116,3 +116,12 @@ def test_dashboard_reads_text_for_terms_only(spark, data_root):
 def test_a_month_of_system_messages_loads_nothing(spark, data_root, tmp_path):
     joins = tables.chat_messages(spark, data_root).where("subtype = 'channel_join'")
     assert loads.backfill(spark, joins, str(tmp_path / "lake")).isEmpty()
+
+
+def test_written_partitions_are_read_where_they_lie(spark, data_root):
+    lake = _lake()
+    loads.backfill(spark, tables.chat_messages(spark, data_root), lake, first_month="2021-01", last_month="2021-02")
+    keys = [("general", "2021-01"), ("general", "1999-01")]
+    part = loads.read_partitions(spark, f"{lake}/messages", keys, loads.MESSAGES_TABLE_SCHEMA)
+    assert {(r.channel_name, r.month) for r in part.collect()} == {("general", "2021-01")}
+    assert "hashpartitioning" not in part._jdf.queryExecution().executedPlan().toString()
