@@ -125,3 +125,19 @@ def test_written_partitions_are_read_where_they_lie(spark, data_root):
     part = loads.read_partitions(spark, f"{lake}/messages", keys, loads.MESSAGES_TABLE_SCHEMA)
     assert {(r.channel_name, r.month) for r in part.collect()} == {("general", "2021-01")}
     assert "hashpartitioning" not in part._jdf.queryExecution().executedPlan().toString()
+
+
+def test_quarantine_loads_clean_messages_from_the_accepted_rows(spark, odd_root):
+    raw, seen = tables.chat_messages(spark, odd_root), spark.sparkContext.accumulator(0)
+
+    def count(text):
+        seen.add(1)
+        return text
+
+    lake = _lake()
+    curation.quarantine(spark, raw.withColumn("text", F.udf(count)("text")), lake)
+    assert seen.value <= 4 * raw.count()
+    accepted = curation.classify_messages(raw).where("reason IS NULL").drop("reason")
+    expected = loads.backfill(spark, accepted, _lake(), first_month="0000-00", last_month="9999-99")
+    clean = read_lake_table(spark, f"{lake}/clean/messages").select(*expected.columns)
+    assert clean.exceptAll(expected).isEmpty() and expected.exceptAll(clean).isEmpty() and not clean.isEmpty()
