@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from murmur.llm.texts import batch_texts, measure_texts
 from murmur.operators.graph_algorithms import connected_components
+from murmur.operators.marks import mapped
 from murmur.session import materialize
 
 # Least similarity in % for the search by equal parts.
@@ -42,8 +43,6 @@ SAMPLE = 64
 MISSED = 1e-12
 # Sets in a block.
 BLOCK = 2_000
-# Bits of the map that tells which rows a join can need: 8 MB, whatever the number of rows.
-MAP_BITS = 2**26
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -246,26 +245,10 @@ def _in_blocks(maybe: DataFrame) -> DataFrame:
     return candidates.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int"))
 
 
-def _mapped(rows: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
-    """``rows`` that a map of the hashes ``chosen.row`` marks (``left_semi``) or not (``left_anti``).
-
-    All chosen rows are marked, and few others as long as the map is not full.
-    Its size is fixed, so it is sent to every task, and only the marked rows'
-    texts need a shuffle in the join that follows.
-    """
-    place = F.pmod("row", F.lit(MAP_BITS))
-    marks = chosen.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
-    marks = marks.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
-    bit = F.bitmap_bit_position(place)
-    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    marked = byte.bitwiseAND(F.pow(F.lit(2), bit % 8).cast("int")) > 0
-    return rows.join(F.broadcast(marks), (F.bitmap_bucket_number(place) == F.col("bucket")) & marked, how)
-
-
 def _read_sets(rows: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
     """``chosen`` and the ``shingles`` of its rows, whose texts are read again."""
     return measure_texts(
-        _mapped(rows.select("row", "_text"), chosen, "left_semi").join(chosen, "row"), ["_text"], [c for c in chosen.columns if c != "row"], "shingles array<bigint>",
+        mapped(rows.select("row", "_text"), chosen, "left_semi").join(chosen, "row"), ["_text"], [c for c in chosen.columns if c != "row"], "shingles array<bigint>",
         lambda: lambda batch: [[shingle_set(t, width).view(np.int64) for t in batch_texts(batch, "_text")]],
     )
 
@@ -323,5 +306,5 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc
     seen = groups.join(crowded, same).groupBy("row").agg(F.max(F.col("row") == F.col("first")).alias("stays"), F.count("*").alias("times"))
     seen = materialize(seen.filter("NOT stays OR times > 1"))
     whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.xxhash64(doc_id, text).alias("row"))
-    marked = _mapped(whole, seen, "left_semi").join(seen, "row", "left").filter(F.coalesce("stays", F.lit(True))).dropDuplicates(["row"])
-    return _mapped(whole, seen, "left_anti").select("doc.*").union(marked.select("doc.*"))
+    marked = mapped(whole, seen, "left_semi").join(seen, "row", "left").filter(F.coalesce("stays", F.lit(True))).dropDuplicates(["row"])
+    return mapped(whole, seen, "left_anti").select("doc.*").union(marked.select("doc.*"))

@@ -141,3 +141,12 @@ def test_quarantine_loads_clean_messages_from_the_accepted_rows(spark, odd_root)
     expected = loads.backfill(spark, accepted, _lake(), first_month="0000-00", last_month="9999-99")
     clean = read_lake_table(spark, f"{lake}/clean/messages").select(*expected.columns)
     assert clean.exceptAll(expected).isEmpty() and expected.exceptAll(clean).isEmpty() and not clean.isEmpty()
+
+
+def test_merge_takes_over_rows_that_the_batch_lacks(spark, data_root, tmp_path):
+    raw = tables.chat_messages(spark, data_root)
+    curation.merge_messages(None, raw).write.parquet(str(tmp_path / "current"))
+    current = spark.read.parquet(str(tmp_path / "current"))
+    merged = curation.merge_messages(current, raw.limit(0))
+    assert "LeftAnti" in merged._jdf.queryExecution().executedPlan().toString()
+    assert merged.exceptAll(current).isEmpty() and merged.count() == current.count() > 0
