@@ -8,6 +8,7 @@ import random
 
 import pytest
 from oracle import assert_same, duck
+from pyspark.sql import functions as F
 
 from murmur.plans import questions, search
 from murmur.sources import tables
@@ -106,3 +107,20 @@ def test_a_late_reply_withdraws_an_alert(spark, tmp_path):
         watch_threads(export_messages(spark, str(tmp_path / "export")), str(tmp_path / "out"))
         left.append(unanswered_alerts(spark, str(tmp_path / "out")).count())
     assert left == [1, 0]
+
+
+def test_outlines_rule_out_no_similar_sets(spark):
+    rng = random.Random(4)
+    rows = []
+    for _ in range(400):
+        a = rng.sample(range(300), rng.randint(5, 60))
+        b = a[rng.randint(0, 3) :] + rng.sample(range(300, 600), rng.randint(0, 3))
+        rows += [(a, b), (a, rng.sample(range(300), len(a)))]
+    pairs = spark.createDataFrame([([f"t{x}" for x in a], [f"t{x}" for x in b]) for a, b in rows], "x array<string>, y array<string>")
+    for side in "xy":
+        outline = F.struct(F.size(side).alias("size"), F.expr(questions.TERM_BITS.replace("terms", side)).alias("bits"))
+        pairs = pairs.withColumn(f"_{side}", outline)
+    seen = pairs.select("x", "y", questions._may_be_similar("_x.", "_y.", 0.8).alias("maybe")).collect()
+    similar = [len({*r.x} & {*r.y}) >= 0.8 * len({*r.x} | {*r.y}) for r in seen]
+    assert all(r.maybe for r, s in zip(seen, similar, strict=True) if s) and sum(similar) > 100
+    assert sum(r.maybe for r in seen) < 2 * sum(similar)
