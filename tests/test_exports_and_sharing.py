@@ -45,7 +45,8 @@ def test_an_export_loads_month_by_month(spark, tmp_path):
     })
     export, lake, database = str(tmp_path / "export"), str(tmp_path / "lake"), f"test_{secrets.token_hex(4)}"
     assert exports.export_months(spark, export) == ["2021-01", "2021-02"]
-    exports.load_export_month(spark, export, "2021-01", lake, database)
+    records = exports.load_export_month(spark, export, "2021-01", lake, database)
+    assert {tuple(r) for r in records} == {("007", "2021-01", 4), ("general", "2021-01", 1)}
     assert spark.table(f"{database}.thread_replies").where("channel_name = '007'").count() == 2
     assert spark.table(f"{database}.root_messages").count() == 1
     wanted = {

@@ -147,6 +147,6 @@ def test_merge_takes_over_rows_that_the_batch_lacks(spark, data_root, tmp_path):
     raw = tables.chat_messages(spark, data_root)
     curation.merge_messages(None, raw).write.parquet(str(tmp_path / "current"))
     current = spark.read.parquet(str(tmp_path / "current"))
-    merged = curation.merge_messages(current, raw.limit(0))
+    merged = curation.merge_messages(current, raw.where("client_msg_id = 'none'"))
     assert "LeftAnti" in merged._jdf.queryExecution().executedPlan().toString()
     assert merged.exceptAll(current).isEmpty() and merged.count() == current.count() > 0
