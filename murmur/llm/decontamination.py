@@ -141,14 +141,15 @@ def item_blocks(items: DataFrame, item_id: str, text: str, block_words: int) ->
 
 def find_benchmark_text(
     docs: DataFrame, items: DataFrame, keep: list[str], text: str = "text", item_id: str = "item_id",
-    item_text: str = "text", window: int = 13, block_words: int = 200_000,
+    item_text: str = "text", window: int = 13, block_words: int = 200_000, cut: bool = False,
 ) -> DataFrame:
     """The ``keep`` columns with ``n_words``, the copied ``spans`` and the ``items`` they come from.
 
     A window is ``window`` consecutive words of an item, or a shorter item as
     a whole; spans are first and last word positions.  Null and empty texts
     have no words and items without words match nothing; repeated items count
-    once per id.
+    once per id.  With ``cut``, the column of that name has the texts without
+    their spans, null where nothing is copied.
     """
     found = docs.withColumns({"spans": F.array().cast(SPANS), "items": F.array().cast("array<string>")})
     block: list[tuple[str, list[bytes]]] = []
@@ -156,31 +157,35 @@ def find_benchmark_text(
         if block:
             found = _scan_block(found, block, docs.columns, text, window)
         block = following
-    return _scan_block(found, block, keep, text, window)
+    return _scan_block(found, block, keep, text, window, cut)
 
 
 def _scan_block(
-    found: DataFrame, block: list[tuple[str, list[bytes]]], keep: list[str], text: str, window: int
+    found: DataFrame, block: list[tuple[str, list[bytes]]], keep: list[str], text: str, window: int, cut: bool = False
 ) -> DataFrame:
-    """Adds what one block of items finds to the spans and items found so far."""
+    """Adds what one block of items finds to the spans and items found so far, and cuts the texts if asked to."""
 
     def make():
         automaton = SuffixAutomaton(window).build(block)
 
         def measure(batch):
-            sizes, spans, names = [], [], []
+            sizes, spans, names, rest = [], [], [], []
             before = zip(batch.column("spans").to_pylist(), batch.column("items").to_pylist(), strict=True)
             for t, (old_spans, old_names) in zip(batch_texts(batch, text), before, strict=True):
                 document = words(t)
                 new_spans, new_names = automaton.scan(document)
                 sizes.append(len(document))
-                spans.append(merge_spans([(s["first"], s["last"]) for s in old_spans] + new_spans))
+                merged = merge_spans([(s["first"], s["last"]) for s in old_spans] + new_spans)
+                spans.append([{"first": a, "last": b} for a, b in merged])
                 names.append(sorted({*old_names, *new_names}))
-            return [sizes, [[{"first": a, "last": b} for a, b in s] for s in spans], names]
+                if cut:
+                    rest.append(cut_spans(t, spans[-1]) if merged else None)
+            return [sizes, spans, names, *([rest] if cut else [])]
 
         return measure
 
-    return measure_texts(found, [text, "spans", "items"], keep, f"n_words bigint, spans {SPANS}, items array<string>", make)
+    new = f"n_words bigint, spans {SPANS}, items array<string>" + (", cut string" if cut else "")
+    return measure_texts(found, [text, "spans", "items"], keep, new, make)
 
 
 def n_hit() -> Column:
@@ -205,18 +210,9 @@ def decontaminate(
     columns = docs.columns
     found = find_benchmark_text(
         docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("row"), F.col(text).alias("text")),
-        items, ["row", "text"], window=window, **names,
+        items, ["row"], window=window, cut=True, **names,
     ).filter(~is_contaminated(percent))
-
-    def make():
-        def measure(batch):
-            spans = batch.column("spans").to_pylist()
-            return [[cut_spans(t, s) if s else None for t, s in zip(batch_texts(batch, "text"), spans, strict=True)]]
-
-        return measure
-
-    cut = measure_texts(found, ["text", "spans"], ["row"], "cut string", make)
-    return cut.select(
+    return found.select(
         *(F.coalesce("cut", F.col("row")[c]).alias(c) if c == text else F.col("row")[c].alias(c) for c in columns)
     )
 

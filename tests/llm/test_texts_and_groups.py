@@ -221,3 +221,12 @@ def test_quality_rules_count_and_keep(docs, rows):
     assert looped.n_repeat_words == 5000 and looped.base_failed and not looped.kept
     text = b"a b c d\na b c d\n x\n\n x"
     assert quality_rules.heuristic_counts(text, text.split()) == (10, 10, 0, 2, 8)
+
+
+def test_texts_pass_python_once_to_lose_benchmark_text(spark, capsys):
+    # Made-up document and benchmark item.
+    docs = spark.createDataFrame([(1, "a b c " + "x " * 60, 7)], "doc_id long, text string, items long")
+    clean = decontamination.decontaminate(docs, spark.createDataFrame([("i", "a b c")], "item_id string, text string"), percent=50)
+    clean.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert [(r.doc_id, r.text.split(), r["items"]) for r in clean.collect()] == [(1, ["x"] * 60, 7)]
