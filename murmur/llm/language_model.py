@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from murmur.llm.texts import batch_texts, measure_texts
+from murmur.llm.texts import batch_texts, measure_texts, small_batches
 from murmur.session import materialize
 
 ORDER = 6
@@ -71,11 +71,15 @@ def in_runs(texts: Iterable[bytes]) -> Iterator[list[list[bytes]]]:
 
 
 def add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Different keys with the sums of their counts."""
+    """Different keys with the sums of their counts.  Empties ``parts``, so that they are not held twice."""
     keys, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
+    parts.clear()
     order = np.argsort(keys)
-    found, starts = np.unique(keys[order], return_index=True)
-    return found, np.add.reduceat(counts[order], starts)
+    keys = keys[order]
+    counts = counts[order]
+    del order
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[starts], np.add.reduceat(counts, starts)
 
 
 def count_corpus(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -90,7 +94,7 @@ def count_corpus(docs: DataFrame, text: str = "text") -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: Counter[bytes] = Counter()
         parts: list[tuple[np.ndarray, np.ndarray]] = []
-        for some in in_runs(t for batch in batches for t in batch_texts(batch, text)):
+        for some in in_runs(t for batch in small_batches(batches, 500) for t in batch_texts(batch, text)):
             for split in some:
                 words.update(split)
             words[b""] += len(some)

@@ -5,6 +5,7 @@ import itertools
 import math
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -230,3 +231,14 @@ def test_texts_pass_python_once_to_lose_benchmark_text(spark, capsys):
     clean.explain()
     assert capsys.readouterr().out.count("MapInArrow") == 1
     assert [(r.doc_id, r.text.split(), r["items"]) for r in clean.collect()] == [(1, ["x"] * 60, 7)]
+
+
+def test_sums_of_windows_take_little_memory():
+    parts = [(np.arange(k, 300_000 + k), np.ones(300_000, np.int64)) for k in range(4)]
+    size = sum(k.nbytes + n.nbytes for k, n in parts)
+    tracemalloc.start()
+    keys, counts = language_model.add_up(parts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert keys.tolist() == list(range(300_003)) and counts.sum() == 1_200_000
+    assert most < 2.3 * size
