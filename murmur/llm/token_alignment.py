@@ -82,11 +82,13 @@ class Aligner:
 
     A space after a mark or letter always starts a new token on both sides, so
     a text is cut there, and every distinct word is aligned once.  When the store
-    is full, only the words of the texts at hand stay.  Where a tokenizer changes a word, the text is aligned
-    as a whole.
+    is full, only words met again since it last was, and those of the texts at
+    hand, stay.  Where a tokenizer changes a word, the text is aligned as a whole.
     """
 
-    MOST = 200_000
+    MOST = 100_000
+    # Words aligned at once.
+    RUN = 10_000
     cut = staticmethod(re.compile(r"(?<=\S) (?!\Z)").split)
     has_runs = staticmethod(re.compile(r"(?:\A|\s) | \Z").search)
 
@@ -98,7 +100,8 @@ class Aligner:
         self.names = [b"%s%d" % (mark, i) for mark in (b",", b";", b"|") for i in range(most)]
         self.most = most
         self.places: dict[str, int] = {}
-        self.groups: dict[str, bytes] = {}
+        self.met: set[str] = set()
+        self.groups: list[bytes] = []
         self.sizes = np.zeros((0, 4), np.int64)  # tokens of both sides, groups and links of each word
         self.starts = np.zeros(0, np.int64)
         self.links = np.zeros(0, "<u8")
@@ -106,7 +109,7 @@ class Aligner:
     def keep(self, words: list[str]) -> None:
         """Forgets all other words."""
         at = np.array([self.places[w] for w in words], np.int64)
-        self.places, self.groups = dict(zip(words, range(len(words)))), {w: self.groups[w] for w in words}
+        self.places, self.groups = dict(zip(words, range(len(words)))), [self.groups[i] for i in at]
         self.links = self.links[_spread(self.sizes[at, 3], self.starts[at])]
         self.sizes = self.sizes[at]
         self.starts = np.cumsum(self.sizes[:, 3]) - self.sizes[:, 3]
@@ -135,6 +138,10 @@ class Aligner:
         return flat, sizes[order]
 
     def learn(self, words: list[str]) -> None:
+        for i in range(0, len(words), self.RUN):
+            self._learn(words[i : i + self.RUN])
+
+    def _learn(self, words: list[str]) -> None:
         flat, sizes = self.encode(words)
         ids, word_ends = [np.array(f, np.int64) for f in flat], np.cumsum(sizes)
         ends = np.zeros((2, int(word_ends[-1])), bool)
@@ -158,7 +165,7 @@ class Aligner:
         new = np.diff(totals, axis=0, prepend=[[0] * 4])
         name_ends = totals[:, 0] + totals[:, 1]
         self.places.update(zip(words, range(len(self.sizes), len(self.sizes) + len(words)), strict=True))
-        self.groups.update((w, b"".join(names[s:e])) for w, s, e in zip(words, [0, *name_ends.tolist()], name_ends.tolist()))
+        self.groups += [b"".join(names[s:e]) for s, e in zip([0, *name_ends.tolist()], name_ends.tolist())]
         self.sizes = np.concatenate([self.sizes, new])
         self.starts = np.concatenate([self.starts, before + totals[:, 3] - new[:, 3]])
         self.links = np.concatenate([self.links, (link[0] | link[1] << 32).astype("<u8")])
@@ -168,7 +175,9 @@ class Aligner:
         split = [self.cut(t) if self.has_runs(t) else t.split(" ") for t in texts]
         seen = set().union(*split)
         if len(self.places) > self.MOST:
-            self.keep(list(seen.intersection(self.places)))
+            self.keep(list(self.met.union(seen).intersection(self.places)))
+            self.met = set()
+        self.met |= seen.intersection(self.places)
         if new := list(seen.difference(self.places)):
             self.learn(new)
         place = self.places.__getitem__
@@ -178,13 +187,13 @@ class Aligner:
             if new := list({texts[i] for i in changed}.difference(self.places)):
                 self.learn(new)
             for i in changed:
-                split[i], words[i] = [texts[i]], np.array([place(texts[i])])
+                words[i] = np.array([place(texts[i])])
         every = np.concatenate(words)
         ends = np.cumsum(list(map(len, words)))
         totals = np.concatenate([[[0] * 4], np.cumsum(self.sizes[every], axis=0)])[np.concatenate([[0], ends])]
         links = self.links[_spread(self.sizes[every, 3], self.starts[every])].tobytes()
         to = (8 * totals[:, 3]).tolist()
-        shown = [b"".join(map(self.groups.__getitem__, s))[1:] for s in split]
+        shown = [b"".join(map(self.groups.__getitem__, w.tolist()))[1:] for w in words]
         return np.diff(totals, axis=0), shown, [links[s:e] for s, e in zip(to, to[1:])]
 
 

@@ -216,3 +216,16 @@ def test_embeddings_are_fitted_on_distinct_vectors(spark, tmp_path):
         assert abs(r.whitened) == pytest.approx(abs(value), abs=1e-9)
         assert r.explained == pytest.approx(values[-r.component] / values.sum())
     assert found.identity_error.max() < 1e-9
+
+
+@pytest.mark.parametrize("kind", ["alignment"])
+def test_usual_words_stay_when_the_store_is_full(monkeypatch, kind):
+    made = token_files.WordEncoder if kind == "ids" else token_alignment.Aligner
+    monkeypatch.setattr(made, "MOST", 5)
+    store, learned = made(WORDS) if kind == "ids" else made(BYTES, PIECES), []
+    learn = store.learn
+    monkeypatch.setattr(store, "learn", lambda words: (learned.extend(words), learn(words)))
+    # Made-up texts: the word "usual" is in every other one.
+    for text in ("usual a b", "usual c", "d e f", "usual g", "h i", "usual j"):
+        store.encode([text.encode()], b"") if kind == "ids" else store.align([text])
+    assert [w for w in learned if w in ("usual", b"usual")] in (["usual"], [b"usual"])
