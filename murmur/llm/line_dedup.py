@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from murmur.llm.texts import batch_texts, measure_texts
+from murmur.operators.marks import mapped
 from murmur.session import materialize
 
 BITS = 26  # log2 of the bit table's size: 8 MB
@@ -93,10 +94,13 @@ def repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     at = F.struct(F.col("_doc").isNull().alias("unnamed"), "_doc", "row", "line")
     each = hashed.select("_doc", "row", F.inline("lines")).select("row", "line", "hash", "variants", at.alias("at"))
     first = each.groupBy("hash").agg(F.min("at").alias("at"), F.first("variants").alias("variants"))
-    near = materialize(first.filter(F.size("variants") > 0).select("hash", "at", F.inline("variants")))
-    earliest = near.groupBy("key").agg(*(F.min(F.when(F.col("role") == r, F.col("at"))).alias(f"at{r}") for r in range(3)))
+    every = materialize(first.filter(F.size("variants") > 0).select("hash", "at", F.inline("variants").alias("row", "role")))
+    # Most variants are those of one line.  Only the others are shuffled with their places.
+    same, longer, whole = (F.count_if(F.col("role") == r) for r in range(3))
+    near = materialize(mapped(every, every.groupBy("row").agg(((same > 1) | (longer > 0) & (whole > 0)).alias("met")).filter("met"), "left_semi"))
+    earliest = near.groupBy("row").agg(*(F.min(F.when(F.col("role") == r, F.col("at"))).alias(f"at{r}") for r in range(3)))
     before = F.when(F.col("role") == SAME_LENGTH, F.col("at0")).when(F.col("role") == LONGER, F.col("at2")).otherwise(F.col("at1"))
-    redundant = near.join(earliest, "key").filter(before < F.col("at")).select("hash").distinct().withColumn("near", F.lit(True))
+    redundant = near.join(earliest, "row").filter(before < F.col("at")).select("hash").distinct().withColumn("near", F.lit(True))
 
     repeated = first.select("hash", F.col("at").alias("first")).join(redundant, "hash", "left")
     out = each.select("row", "line", "hash", "at").join(repeated, "hash").filter(F.col("near") | (F.col("at") > F.col("first")))

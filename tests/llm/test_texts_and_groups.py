@@ -242,3 +242,14 @@ def test_sums_of_windows_take_little_memory():
     tracemalloc.stop()
     assert keys.tolist() == list(range(300_003)) and counts.sum() == 1_200_000
     assert most < 2.3 * size
+
+
+def test_places_of_lone_line_variants_are_not_joined(spark, monkeypatch):
+    written = []
+    keep = line_dedup.materialize
+    monkeypatch.setattr(line_dedup, "materialize", lambda df: written.append(keep(df)) or written[-1])
+    # Made-up lines: the first two differ in one word; the third shares a half with them, but no variant.
+    lines = ["a b c d e f", "a b c d e x", "a b c p q r"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert [r.dropped_lines for r in line_dedup.drop_repeated_lines(docs).sort("doc_id").collect()] == [0, 1, 0]
+    assert written[-1].count() == 2
