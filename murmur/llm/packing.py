@@ -74,6 +74,7 @@ def write_sequences(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_encoder.cache_clear()  # workers live on, and all texts are encoded by now
         for batch in small_batches(batches, 2000):
             ids = batch.column("ids").to_pylist()
             starts, lengths = batch.column("start").to_numpy(), np.array([len(i) // 4 for i in ids])

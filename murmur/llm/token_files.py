@@ -113,11 +113,11 @@ class WordEncoder:
     pattern and mark the last token of each piece, so that a text's ids are
     those of its pieces in turn.  New words are cut together, and only new
     pieces go through the merges.  Words with other than Latin-1 characters,
-    or with the name of a special token, are encoded whole.  When the stores
-    are full, only the words of the texts at hand stay.
+    or with the name of a special token, are encoded whole.  A full store is
+    kept until the next one is full, and its words move on when they are met again.
     """
 
-    MOST = 200_000
+    MOST = 150_000
     BREAK = b"\xff" * 4
 
     def __init__(self, path: str) -> None:
@@ -134,6 +134,7 @@ class WordEncoder:
         rules["normalizer"], steps[0] = None, {"type": "WhitespaceSplit"}
         self.merges = Tokenizer.from_str(json.dumps(rules))
         self.words: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
     def learn(self, words: list[bytes]) -> None:
@@ -145,7 +146,7 @@ class WordEncoder:
             shown[i] = ""
         found = self.cut(("\n".join(shown) if odd else text).lower())
         self.pieces["\n"] = self.BREAK
-        new = sorted(set(found).difference(self.pieces))
+        new = list(set(found).difference(self.pieces))
         if new:
             ids = np.array(self.merges.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, "<u4")
             data, ends = ids.tobytes(), (4 * np.flatnonzero(self.is_last[ids]) + 4).tolist()
@@ -158,10 +159,15 @@ class WordEncoder:
         split = [t.split() for t in texts]
         words = set().union(*split)
         if len(self.words) > self.MOST:
-            self.words = {w: self.words[w] for w in words.intersection(self.words)}
+            self.older, self.words = self.words, {}
             self.pieces.clear()
-        if new := list(words.difference(self.words)):
-            self.learn(new)
+        new = words.difference(self.words)
+        if self.older:
+            met = new.intersection(self.older)
+            self.words.update(zip(met, map(self.older.__getitem__, met)))
+            new -= met
+        if new:
+            self.learn(list(new))
         return [b"".join(map(self.words.__getitem__, words)) + end for words in split]
 
 
@@ -225,6 +231,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_encoder.cache_clear()  # workers live on, and all texts are encoded by now
         for batch in batches:
             for row in batch.to_pylist():
                 ids, ends = unpack_ids(row["packed"]), np.cumsum(row["lengths"])

@@ -218,7 +218,7 @@ def test_embeddings_are_fitted_on_distinct_vectors(spark, tmp_path):
     assert found.identity_error.max() < 1e-9
 
 
-@pytest.mark.parametrize("kind", ["alignment"])
+@pytest.mark.parametrize("kind", ["ids", "alignment"])
 def test_usual_words_stay_when_the_store_is_full(monkeypatch, kind):
     made = token_files.WordEncoder if kind == "ids" else token_alignment.Aligner
     monkeypatch.setattr(made, "MOST", 5)
