@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,6 +52,18 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.R
             yield batch.slice(at, rows)
 
 
+def batches_by_size(batches: Iterator[pa.RecordBatch], text: str, most: int = 3 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows, in runs of at most ``most`` bytes of text, or of one longer text."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(), dtype=np.int64)
+        at = 0
+        while at < batch.num_rows:
+            before = ends[at - 1] if at else 0
+            last = max(int(np.searchsorted(ends, before + most, "right")), at + 1)
+            yield batch.slice(at, last - at)
+            at = last
+
+
 def batch_texts(batch: pa.RecordBatch, text: str) -> list[bytes]:
     return [x or b"" for x in batch.column(text).cast(pa.binary()).to_pylist()]
 

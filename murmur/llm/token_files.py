@@ -15,23 +15,23 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from murmur.llm.texts import batch_texts, small_batches
+from murmur.llm.texts import batch_texts, batches_by_size
 
 BLOCK = 128
 # Of a block's differences, the share that must fit its width.
 FIT = 0.95
-SEGMENT_TOKENS = 1 << 20
+SEGMENT_TOKENS = 1 << 18
 
 SEGMENTS = "shard int, segment int, start bigint, doc_ids array<bigint>, lengths array<int>, packed binary"
 
@@ -106,69 +106,90 @@ def unpack_ids(packed: bytes, first: int = 0, last: int | None = None) -> np.nda
     return flat[: int(n) - first * BLOCK]
 
 
+class KnownIds:
+    """Ids of strings, as bytes, in Arrow arrays, which take a fraction of the time and memory of Python objects.
+
+    When more than ``most`` strings were met since the store was last cleaned, all others are forgotten.
+    """
+
+    def __init__(self, most: int) -> None:
+        # The empty string has no ids.
+        self.most, self.strings, self.ids, self.met = most, pa.array([""]), pa.array([b""], pa.large_binary()), np.ones(1, bool)
+
+    def add(self, strings: pa.Array, ids: pa.Array) -> None:
+        self.strings, self.ids = pa.concat_arrays([self.strings, strings]), pa.concat_arrays([self.ids, ids])
+        self.met = np.append(self.met, np.ones(len(strings), bool))
+
+    def runs(self, lists: pa.ListArray, learn: Callable[[list[str]], object]) -> pa.Array:
+        """The ids of each list's strings, one after the other; ``learn`` adds strings that are not known, in their order."""
+        asked = lists.flatten().dictionary_encode()
+        at = np.array(pc.fill_null(pc.index_in(asked.dictionary, self.strings), -1))
+        if (at < 0).any():
+            new = asked.dictionary.filter(pa.array(at < 0))
+            at[at < 0] = np.arange(len(self.strings), len(self.strings) + len(new))
+            learn(new.to_pylist())
+        self.met[at] = True
+        each = self.ids.take(pa.array(at)).take(asked.indices)
+        if self.met.sum() > self.most:
+            self.strings, self.ids = (x.filter(pa.array(self.met)) for x in (self.strings, self.ids))
+            self.met = np.arange(len(self.strings)) == 0
+        ends = np.frombuffer(each.buffers()[1], np.int64, len(each) + 1)[lists.offsets.to_numpy()]
+        return pa.Array.from_buffers(each.type, len(lists), [None, pa.py_buffer(ends), each.buffers()[2]])
+
+
 class WordEncoder:
     """Ids of each text's words, as bytes; every distinct word is worked out once.
 
     For BPE tokenizers that drop white space, fold case, cut words by one
     pattern and mark the last token of each piece, so that a text's ids are
-    those of its pieces in turn.  New words are cut together, and only new
-    pieces go through the merges.  Words with other than Latin-1 characters,
-    or with the name of a special token, are encoded whole.  A full store is
-    kept until the next one is full, and its words move on when they are met again.
+    those of its pieces in turn.  Only new pieces of new words go through the
+    merges.  Words with other than Latin-1 characters, or with the name of a
+    special token, are encoded whole.
     """
 
-    MOST = 150_000
-    BREAK = b"\xff" * 4
+    MOST = 100_000
+    # Pieces merged at once.
+    RUN = 2_000
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.whole = Tokenizer.from_file(path)
-        rules = json.loads(self.whole.to_str())
-        steps = rules["pre_tokenizer"]["pretokenizers"]
-        self.cut = regex.compile(steps[0]["pattern"]["Regex"] + "|\n").findall
-        self.is_odd = re.compile("|".join(["[^\n!-~\xa1-\xff]", *(re.escape(t["content"]) for t in rules["added_tokens"])])).search
+        with open(path, encoding="utf-8") as file:
+            rules = json.load(file)
+        self.pattern = rules["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.odd = "|".join([r"[^!-~\x{a1}-\x{ff}]", *(re.escape(t["content"]) for t in rules["added_tokens"])])
         vocabulary = self.whole.get_vocab()
         self.is_last = np.array([t.endswith(rules["model"]["end_of_word_suffix"]) for t in sorted(vocabulary, key=vocabulary.get)])
-        rules["normalizer"], steps[0] = None, {"type": "WhitespaceSplit"}
-        self.merges = Tokenizer.from_str(json.dumps(rules))
-        self.words: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
-
-    def learn(self, words: list[bytes]) -> None:
-        text = b"\n".join(words).decode()
-        shown = text.split("\n")
-        odd = [i for i, w in enumerate(shown) if self.is_odd(w)] if self.is_odd(text) else []
-        whole = self.whole.encode_batch_fast([shown[i] for i in odd], add_special_tokens=False)
-        for i in odd:
-            shown[i] = ""
-        found = self.cut(("\n".join(shown) if odd else text).lower())
-        self.pieces["\n"] = self.BREAK
-        new = list(set(found).difference(self.pieces))
-        if new:
-            ids = np.array(self.merges.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, "<u4")
-            data, ends = ids.tobytes(), (4 * np.flatnonzero(self.is_last[ids]) + 4).tolist()
-            self.pieces.update(zip(new, [data[a:b] for a, b in zip([0, *ends], ends)], strict=True))
-        self.words.update(zip(words, b"".join(map(self.pieces.__getitem__, found)).split(self.BREAK), strict=True))
-        self.words.update((words[i], np.array(e.ids, "<u4").tobytes()) for i, e in zip(odd, whole, strict=True))
+        self.merges = Tokenizer(self.whole.model)
+        self.merges.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.pieces, self.words = KnownIds(self.MOST), KnownIds(self.MOST)
+
+    def merge(self, pieces: list[str]) -> None:
+        runs = (" ".join(pieces[at : at + self.RUN]) for at in range(0, len(pieces), self.RUN))
+        ids = np.concatenate([np.array(self.merges.encode_batch_fast([run], add_special_tokens=False)[0].ids, "<u4") for run in runs])
+        ends = np.append(0, 4 * np.flatnonzero(self.is_last[ids]) + 4)
+        self.pieces.add(pa.array(pieces, pa.string()), pa.Array.from_buffers(pa.large_binary(), len(pieces), [None, pa.py_buffer(ends), pa.py_buffer(ids)]))
+
+    def learn(self, new: list[str]) -> None:
+        words = pa.array(new, pa.string())
+        odd = pc.match_substring_regex(words, self.odd)
+        plain = pc.utf8_lower(pc.if_else(odd, "", words))
+        mixed = pc.match_substring_regex(plain, r"\PL")
+        cut = pc.replace_substring_regex(plain.filter(mixed), self.pattern, r"\0 ")
+        ids = self.pieces.runs(pc.split_pattern(pc.replace_with_mask(plain, mixed, cut), " "), self.merge)
+        whole = self.whole.encode_batch_fast(words.filter(odd).to_pylist(), add_special_tokens=False)
+        self.words.add(words, pc.replace_with_mask(ids, odd, pa.array([np.array(e.ids, "<u4").tobytes() for e in whole], ids.type)))
 
     def encode(self, texts: list[bytes], end: bytes) -> list[bytes]:
         """The ids of every text, little-endian u32, each followed by ``end``."""
-        split = [t.split() for t in texts]
-        words = set().union(*split)
-        if len(self.words) > self.MOST:
-            self.older, self.words = self.words, {}
-            self.pieces.clear()
-        new = words.difference(self.words)
-        if self.older:
-            met = new.intersection(self.older)
-            self.words.update(zip(met, map(self.older.__getitem__, met)))
-            new -= met
-        if new:
-            self.learn(list(new))
-        return [b"".join(map(self.words.__getitem__, words)) + end for words in split]
+        ids = self.words.runs(pc.ascii_split_whitespace(pa.array(texts, pa.string())), self.learn)
+        found = [i + end for i in ids.to_pylist()]
+        del ids
+        pa.default_memory_pool().release_unused()  # workers live on, and share their machine's memory
+        return found
 
 
 @cache
@@ -200,7 +221,7 @@ def write_token_files(
             return pa.RecordBatch.from_pylist([row], schema)
 
         size = 0
-        for batch in small_batches(batches, 200):
+        for batch in batches_by_size(batches, "text"):
             for name, part in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch_texts(batch, "text"), end), strict=True):
                 ids.append(name)
                 parts.append(part)

@@ -6,11 +6,13 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from murmur.llm import packing, queries, token_alignment, token_files, whitening
+from murmur.llm.texts import batches_by_size
 from murmur.sources.tables import read_table
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -229,3 +231,19 @@ def test_usual_words_stay_when_the_store_is_full(monkeypatch, kind):
     for text in ("usual a b", "usual c", "d e f", "usual g", "h i", "usual j"):
         store.encode([text.encode()], b"") if kind == "ids" else store.align([text])
     assert [w for w in learned if w in ("usual", b"usual")] in (["usual"], [b"usual"])
+
+
+def test_runs_of_texts_are_bounded_by_their_size():
+    texts = ["a" * 5, None, "", "é" * 3, "long" * 9, "b", "c"]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    runs = [part.column("text").to_pylist() for part in batches_by_size(iter([batch, batch.slice(0, 0), batch]), "text", 10)]
+    assert runs == [texts[:3], texts[3:4], texts[4:5], texts[5:]] * 2
+
+
+def test_encoding_keeps_only_the_store_in_memory(monkeypatch):
+    monkeypatch.setattr(token_files.WordEncoder, "MOST", 1000)
+    encoder, before = token_files.WordEncoder(WORDS), pa.total_allocated_bytes()
+    for at in range(20):
+        encoder.encode([" ".join(f"w{i}x" for i in range(at * 2000, at * 2000 + 2000)).encode()], b"")
+    assert len(encoder.words.strings) <= 4001
+    assert pa.total_allocated_bytes() - before < 1_000_000
