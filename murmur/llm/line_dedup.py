@@ -35,22 +35,25 @@ SAME_LENGTH, LONGER, WHOLE = range(3)
 LINES = "array<struct<line:int,hash:bigint,variants:array<struct<key:bigint,role:int>>>>"
 
 
-def _hash(words: list[bytes], seed: int = 0) -> int:
-    value = xxhash.xxh3_64_intdigest(b" ".join(words), seed)
+def _hash(words: bytes, seed: int = 0) -> int:
+    value = xxhash.xxh3_64_intdigest(words, seed)
     return value - (1 << 64) if value >> 63 else value
 
 
 def halves(words: list[bytes]) -> set[int]:
     """Hashes of first and last halves, of both lengths that a neighbour's half may have."""
     sizes = {len(words) // 2, (len(words) - 1) // 2}
-    return {h for k in sizes for h in (_hash(words[:k], 2 * k), _hash(words[len(words) - k :], 2 * k + 1))}
+    return {h for k in sizes for h in (_hash(b" ".join(words[:k]), 2 * k), _hash(b" ".join(words[len(words) - k :]), 2 * k + 1))}
 
 
 def variants(words: list[bytes]) -> list[tuple[int, int]]:
-    found = [(_hash(words, 1), WHOLE)]
-    for i in range(len(words)):
-        rest = words[:i] + words[i + 1 :]
+    line, start = b" ".join(words), 0
+    found = [(_hash(line, 1), WHOLE)]
+    for i, word in enumerate(words):
+        end = start + len(word) + 1
+        rest = line[:start] + line[end:] if end <= len(line) else line[: max(start - 1, 0)]
         found += [(_hash(rest, i + 2), SAME_LENGTH), (_hash(rest, 1), LONGER)]
+        start = end
     return list(dict.fromkeys(found))
 
 
@@ -72,7 +75,7 @@ def repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         seen: dict[tuple[bytes, ...], None] = {}
         for t in batch_texts(batch, "_text"):
             seen.update(dict.fromkeys(tuple(words) for _, words in lines_with_words(t) if len(words) >= least_words))
-        pairs = [{"half": h, "hash": _hash(words)} for words in seen for h in halves(list(words))]
+        pairs = [{"half": h, "hash": _hash(b" ".join(words))} for words in seen for h in halves(list(words))]
         return [[pairs] + [None] * (batch.num_rows - 1)]
 
     halved = measure_texts(rows, ["_text"], [], "pairs array<struct<half:bigint,hash:bigint>>", lambda: half_keys)
@@ -86,7 +89,7 @@ def repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     def lines(batch: pa.RecordBatch) -> list[list]:
         has = lambda h: int(table[(h % (1 << BITS)) >> 6]) >> (h % 64) & 1
         return [[
-            [(i, _hash(words), variants(words) if len(words) >= least_words and any(map(has, halves(words))) else []) for i, words in lines_with_words(t)]
+            [(i, _hash(b" ".join(words)), variants(words) if len(words) >= least_words and any(map(has, halves(words))) else []) for i, words in lines_with_words(t)]
             for t in batch_texts(batch, "_text")
         ]]
 

@@ -253,3 +253,20 @@ def test_places_of_lone_line_variants_are_not_joined(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     assert [r.dropped_lines for r in line_dedup.drop_repeated_lines(docs).sort("doc_id").collect()] == [0, 1, 0]
     assert written[-1].count() == 2
+
+
+def test_variants_lack_one_word_each_and_join_the_line_once():
+    class Words(list):
+        """A list that can't be cut up, as copying it for every word costs the square of its length."""
+
+        def __getitem__(self, at):
+            assert not isinstance(at, slice)
+            return super().__getitem__(at)
+
+    for line in (b"one", b"a bb a bb ccc", b"x x x"):
+        words = line.split()
+        rest = [b" ".join(words[:i] + words[i + 1 :]) for i in range(len(words))]
+        wanted = {(line_dedup._hash(line, 1), line_dedup.WHOLE)}
+        wanted |= {(line_dedup._hash(r, i + 2), line_dedup.SAME_LENGTH) for i, r in enumerate(rest)}
+        wanted |= {(line_dedup._hash(r, 1), line_dedup.LONGER) for r in rest}
+        assert set(line_dedup.variants(Words(words))) == wanted
