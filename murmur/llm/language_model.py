@@ -37,6 +37,8 @@ MARK = b"\xff"
 FREQUENT, FREQUENT_WINDOW = 4_000_000, 16_000_000
 # Different words and windows held at once while counting, and bytes cut up at once.
 MOST_WORDS, MOST_WINDOWS, RUN_BYTES = 400_000, 3_000_000, 1_000_000
+# A text's number in its run fits the byte that a window leaves free.
+RUN_TEXTS = 256
 
 
 def word_keys(words: list[bytes]) -> np.ndarray:
@@ -58,12 +60,12 @@ def byte_windows(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def in_runs(texts: Iterable[bytes]) -> Iterator[list[list[bytes]]]:
-    """The texts' words, A-Z folded, in lists of about ``RUN_BYTES`` bytes."""
+    """The texts' words, A-Z folded, in lists of about ``RUN_BYTES`` bytes and at most ``RUN_TEXTS`` texts."""
     run, size = [], 0
     for t in texts:
         run.append(t.lower().split())
         size += len(t)
-        if size >= RUN_BYTES:
+        if size >= RUN_BYTES or len(run) == RUN_TEXTS:
             yield run
             run, size = [], 0
     if run:
@@ -215,22 +217,31 @@ def score_texts(docs: DataFrame, model: LanguageModel, counted: DataFrame, keep:
     words, windows, chances = model.words, model.windows, model.chances
     word_scores = np.log10((model.counts + 0.5) / (model.tokens + 0.5 * (model.kinds + 1)))
 
-    def look_up(keys: np.ndarray, lengths: np.ndarray, known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        """Per text: how many of its keys are known, the sum of their values, and the other keys."""
+    def look_up_words(keys: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """Per text: how many of its words are known, the sum of their values, and the other words."""
         different, place = np.unique(keys, return_inverse=True)
-        found, at = places(known, different)
+        found, at = places(words, different)
         value = np.zeros(len(different))
-        value[found] = values[at]
+        value[found] = word_scores[at]
         starts, hit = np.cumsum(lengths) - lengths, found[place]
         n = np.add.reduceat(hit.astype(np.int64), starts)
         return n, np.add.reduceat(value[place], starts), np.split(keys[~hit], np.cumsum(lengths - n)[:-1])
 
+    def look_up_windows(keys: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Per text: the sum of its known windows' values, and its other windows."""
+        asked = np.sort(keys.view(np.uint64) << 8 | np.repeat(np.arange(len(lengths), dtype=np.uint64), lengths))
+        text, keys = asked.astype(np.uint8), (asked >> 8).view(np.int64)
+        found, at = places(windows, keys)
+        sums = np.bincount(text[found], chances[at], len(lengths))
+        text, keys = text[~found], keys[~found]
+        return sums, np.split(keys[np.argsort(text, kind="stable")], np.cumsum(np.bincount(text, minlength=len(lengths)))[:-1])
+
     def measure(batch: pa.RecordBatch) -> list[list]:
         columns: tuple[list, ...] = ([], [], [], [], [], [])
         for run in in_runs(batch_texts(batch, "_text")):
             n_tokens = np.fromiter(map(len, run), np.int64, len(run)) + 1
-            n_known, base, rare = look_up(word_keys([w for split in run for w in (*split, b"")]), n_tokens, words, word_scores)
-            _, score, rare_windows = look_up(*byte_windows(run), windows, chances)
+            n_known, base, rare = look_up_words(word_keys([w for split in run for w in (*split, b"")]), n_tokens)
+            score, rare_windows = look_up_windows(*byte_windows(run))
             for column, values in zip(columns, (n_tokens, n_known, base, score, rare, rare_windows), strict=True):
                 column.extend(values)
         return list(columns)

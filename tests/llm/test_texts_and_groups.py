@@ -270,3 +270,9 @@ def test_variants_lack_one_word_each_and_join_the_line_once():
         wanted |= {(line_dedup._hash(r, i + 2), line_dedup.SAME_LENGTH) for i, r in enumerate(rest)}
         wanted |= {(line_dedup._hash(r, 1), line_dedup.LONGER) for r in rest}
         assert set(line_dedup.variants(Words(words))) == wanted
+
+
+def test_runs_hold_no_more_texts_than_a_byte_can_number():
+    runs = list(language_model.in_runs([b"A b"] * 600))
+    assert [len(run) for run in runs] == [256, 256, 88]
+    assert runs[0][0] == [b"a", b"b"]
