@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from murmur.llm.texts import batch_texts, small_batches
+from murmur.llm.texts import batch_texts, batches_by_size, small_batches
 from murmur.llm.token_files import word_encoder
 from murmur.session import staged
 
@@ -34,7 +34,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, text: str = "
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, before = word_encoder(tokenizer), TaskContext.get().partitionId(), 0
-        for batch in small_batches(batches, 200):
+        for batch in batches_by_size(batches, "text"):
             encoded = encoder.encode(batch_texts(batch, "text"), end)
             ends = np.cumsum([0, *(len(e) // 4 for e in encoded)])
             yield pa.RecordBatch.from_arrays(
