@@ -11,19 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.llm import decontamination, mixing, near_duplicates, quality_classifier, queries
+from murmur.operators.marks import mapped
 from murmur.session import materialize
 from murmur.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier gives 0.3 or more."""
-    columns = docs.columns
-    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("row"), "doc_id", "text")
+    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text")
     labels = queries.training_labels(spark, sf_dir, "quality")
-    measured = materialize(quality_classifier.with_statistics(docs.join(labels, "doc_id", "left_semi"), ["doc_id"]))
+    measured = materialize(quality_classifier.with_statistics(labelled_texts(docs, labels), ["doc_id"]))
     model = quality_classifier.fit_quality(measured.join(labels, "doc_id"))
-    scored = quality_classifier.score_quality(quality_classifier.with_statistics(whole, ["row"]), model, ["row"])
-    return scored.filter("score >= 0.3").select("row.*")
+    return quality_classifier.score_texts(whole, model, ["row"]).filter("score >= 0.3").select("row.*")
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(row, doc_id, text)`` of all documents with a label, and of a few others: no text is shuffled to find them."""
+    row = F.xxhash64(F.col("doc_id").cast("string")).alias("row")
+    return mapped(docs.select(row, "doc_id", "text"), labels.select(row), "left_semi")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

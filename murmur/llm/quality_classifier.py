@@ -133,3 +133,13 @@ def score_quality(measured: DataFrame, model: KernelRidge, keep: list[str]) -> D
         measured, ["statistics"], keep, "score double",
         lambda: lambda batch: [pa.array(model.scores(_matrix(batch)))],
     )
+
+
+def score_texts(docs: DataFrame, model: KernelRidge, keep: list[str], text: str = "text") -> DataFrame:
+    """As ``score_quality`` of ``with_statistics``, in one pass, so a task keeps one Python worker instead of two."""
+
+    def score(batch: pa.RecordBatch) -> list[pa.Array]:
+        statistics = np.array([document_statistics(t) for t in batch_texts(batch, text)], np.float64)
+        return [pa.array(model.scores(statistics.reshape(-1, STATISTICS)))]
+
+    return measure_texts(docs, [text], keep, "score double", lambda: score)

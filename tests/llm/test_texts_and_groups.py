@@ -10,7 +10,8 @@ import tracemalloc
 import numpy as np
 import pytest
 
-from murmur.llm import decontamination, language_model, line_dedup, mixing, near_duplicates, pii, quality_rules, token_files
+import corpus_pipeline
+from murmur.llm import decontamination, language_model, line_dedup, mixing, near_duplicates, pii, quality_classifier, quality_rules, token_files
 
 DOCS = "doc_id bigint, text string, lang string, source string, _row string"
 WORDS = [f"w{i}" for i in range(40)]
@@ -276,3 +277,26 @@ def test_runs_hold_no_more_texts_than_a_byte_can_number():
     runs = list(language_model.in_runs([b"A b"] * 600))
     assert [len(run) for run in runs] == [256, 256, 88]
     assert runs[0][0] == [b"a", b"b"]
+
+
+def test_good_texts_are_kept_without_a_shuffle_and_pass_python_once(spark, docs, tmp_path, monkeypatch, capsys):
+    # Made-up labels of half of the documents and of one that does not exist.
+    labels = [(i, i // 2 % 2, 0) for i in [*range(0, 80, 2), 999]]
+    spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    measured, write = [], corpus_pipeline.materialize
+    monkeypatch.setattr(corpus_pipeline, "materialize", lambda df: measured.append(df) or write(df))
+    monkeypatch.setattr(quality_classifier, "fit_quality", lambda rows, fit=quality_classifier.fit_quality: measured.append(fit(rows)) or measured[-1])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        kept = corpus_pipeline.keep_good(spark, docs, str(tmp_path))
+        measured[0].explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        kept.explain()
+        assert capsys.readouterr().out.count("MapInArrow") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    scored = quality_classifier.score_quality(quality_classifier.with_statistics(docs, docs.columns), measured[1], docs.columns)
+    expected = scored.filter("score >= 0.3").select(*docs.columns)
+    assert 0 < kept.count() < docs.count()
+    assert kept.exceptAll(expected).isEmpty() and expected.exceptAll(kept).isEmpty()
